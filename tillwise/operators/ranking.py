@@ -58,3 +58,78 @@ def quintile_of_rank(rank: Column, n: Column) -> Column:
     """
     score = F.greatest(F.lit(1), F.ceil((F.lit(5) * (rank - 1)) / (n - 1)).cast("int"))
     return F.when(n <= 1, F.lit(1)).otherwise(score).cast("int")
+
+
+def running_sum(df: DataFrame, order: list[Column], values: list[str], prefix: str = "cum_") -> DataFrame:
+    """Add ``cum_<v>``: the sum of ``v`` over all rows up to and including this
+    one in ``order`` (a total order), computed without a single-task window.
+
+    Rows are range-partitioned and sorted, each partition's totals (one row
+    per partition) give its starting offsets, and the sum inside a partition is
+    a window over that partition alone.
+    """
+    ordered = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
+    ordered = ordered.checkpoint(eager=True).withColumn("_part", F.shiftright("_mid", _ROW_BITS))
+    totals = ordered.groupBy("_part").agg(*[F.sum(v).alias(f"_t_{v}") for v in values])
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = totals.select(
+        "_part", *[F.coalesce(F.sum(f"_t_{v}").over(before), F.lit(0)).alias(f"_s_{v}") for v in values]
+    )
+    inside = Window.partitionBy("_part").orderBy("_mid").rowsBetween(Window.unboundedPreceding, 0)
+    joined = ordered.join(F.broadcast(starts), "_part")
+    for v in values:
+        joined = joined.withColumn(f"{prefix}{v}", F.col(f"_s_{v}") + F.sum(v).over(inside))
+    return joined.drop("_mid", "_part", *[f"_s_{v}" for v in values])
+
+
+def exact_quantiles(
+    df: DataFrame, group: str, value: str, probs: list[float], names: list[str]
+) -> DataFrame:
+    """Exact quantiles of ``value`` per ``group``, linear between sorted values
+    at position p(n-1), without gathering a group's values into one task.
+
+    Rows are ranked by (group, value) with ``global_position``; the few
+    positions each quantile needs are looked up with a broadcast join against a
+    table of (group, position) pairs whose size is groups x quantiles x 2.
+    """
+    keyed = df.select(group, value).withColumn("_tie", F.monotonically_increasing_id())
+    ranked = global_position(keyed, [F.col(group), F.col(value), F.col("_tie")], "_pos")
+    counts = ranked.groupBy(group).agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
+    wanted = counts.select(
+        group,
+        "_n",
+        "_first",
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(i).alias("_q"),
+                        (F.lit(p) * (F.col("_n") - 1)).alias("_at"),
+                    )
+                    for i, p in enumerate(probs)
+                ]
+            )
+        ),
+    ).select(
+        group,
+        "_q",
+        "_at",
+        (F.col("_first") + F.floor("_at")).alias("_lo"),
+        (F.col("_first") + F.ceil("_at")).alias("_hi"),
+    )
+    needed = wanted.select(group, F.explode(F.array("_lo", "_hi")).alias("_pos")).distinct()
+    picked = ranked.join(F.broadcast(needed), [group, "_pos"]).select(group, "_pos", F.col(value).alias("_v"))
+    lo = picked.select(group, F.col("_pos").alias("_lo"), F.col("_v").alias("_vlo"))
+    hi = picked.select(group, F.col("_pos").alias("_hi"), F.col("_v").alias("_vhi"))
+    interp = (
+        wanted.join(lo, [group, "_lo"])
+        .join(hi, [group, "_hi"])
+        .select(
+            group,
+            "_q",
+            (F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * (F.col("_at") - F.floor("_at"))).alias("_val"),
+        )
+    )
+    return interp.groupBy(group).pivot("_q", list(range(len(probs)))).agg(F.first("_val")).select(
+        group, *[F.col(str(i)).alias(n) for i, n in enumerate(names)]
+    )
