@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.churn import models as M
+from tillwise.churn import explain as X
 from tillwise.churn import prepare as P
 from tillwise.churn.scaling import collect_parameters, scaling_parameters
 from tillwise.churn.smote import smote_balance
@@ -84,9 +85,12 @@ class ChurnRun:
         return self._scaler
 
     # models ------------------------------------------------------------------
+    def model_path(self, name: str) -> str:
+        return self.location(f"model_{self.tag}_{name.replace(' ', '_').lower()}")
+
     def model(self, name: str) -> PipelineModel:
         if name not in self._models:
-            path = self.location(f"model_{self.tag}_{name.replace(' ', '_').lower()}")
+            path = self.model_path(name)
             balanced = self.balanced()
             if name == M.LOGISTIC:
                 pipe = M.logistic_pipeline(self.features, self.scaler(), balanced.count(), self.settings)
@@ -144,6 +148,38 @@ class ChurnRun:
 
         return self._stage(f"churn_predictions_{self.tag}", build)
 
+    # attributions ----------------------------------------------------------------
+    def linear_attributions(self) -> DataFrame:
+        """Long attribution rows of the linear model over the test customers."""
+        def build() -> DataFrame:
+            model = self.model(M.LOGISTIC)
+            means = X.scaled_means(model, self.balanced(), self.features)
+            return X.linear_attribution(model, means, self.features, self.test())
+
+        return self._stage(f"linear_attribution_{self.tag}", build)
+
+    def best_tree_name(self) -> str:
+        trees = self.metrics().filter(F.col("model") != M.LOGISTIC)
+        return M.pick_best(trees).first()["model"]
+
+    def tree_attributions(self, name: str | None = None) -> DataFrame:
+        """Long attribution rows of a tree model (the better tree model by default)."""
+        name = name or self.best_tree_name()
+        key = f"tree_attribution_{self.tag}_{name.replace(' ', '_').lower()}"
+
+        def build() -> DataFrame:
+            tables = X.tree_tables(self.spark, self.model(name), self.model_path(name))
+            return X.tree_attribution(self.test(), self.features, tables)
+
+        return self._stage(key, build)
+
+    def chosen_attributions(self) -> DataFrame:
+        """Attributions of the best model: linear when it wins, else its trees."""
+        name = self.best_name()
+        if name == M.LOGISTIC:
+            return self.linear_attributions()
+        return self.tree_attributions(name)
+
     def bundle_path(self) -> str:
         return self.location(f"churn_model_{self.tag}")
 
@@ -270,3 +306,23 @@ def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return MT.class_report(churn_predictions(spark, data_dir))
+
+
+def linear_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return churn_run(spark, data_dir).linear_attributions().select("customer_id", "feature", "value", "attribution")
+
+
+def tree_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return churn_run(spark, data_dir).tree_attributions().select("customer_id", "feature", "value", "attribution")
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return X.feature_importance(churn_run(spark, data_dir).chosen_attributions())
+
+
+def attribution_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    return X.attribution_spread(churn_run(spark, data_dir).chosen_attributions())
+
+
+def top_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    return X.top_reasons(churn_run(spark, data_dir).chosen_attributions())
