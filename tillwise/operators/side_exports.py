@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions import parse_decimal, parse_mdy_date, parse_number, title_case, trim_space
+from tillwise.operators.cleaning import sql_amount, sql_date, sql_number, sql_title, sql_trim
 
 # Header texts that mark a header line repeated inside the wholesale data.
 INTL_HEADER_DATE = "DATE"
@@ -65,12 +66,13 @@ def stock_snapshot(stock: DataFrame) -> DataFrame:
     )
 
 
-def rate_card(rates: DataFrame, head: str, providers: list[str]) -> DataFrame:
+def rate_card(rates: DataFrame, head: str, prices: list[str], providers: list[str]) -> DataFrame:
     """One row per fee head and provider with a price.
 
-    ``head`` is the fee-head column and ``providers`` the price columns; each
-    provider is named by its column header.  The second header row and rows
-    without a fee head are skipped, and so are empty prices.
+    ``head`` is the fee-head column, ``prices`` the price columns and
+    ``providers`` the provider names in the same order (the export names
+    provider one in the header of the fee-head column).  The second header row
+    and rows without a fee head are skipped, and so are empty prices.
     """
     fee_head = trim_space(head)
     rows = rates.filter(
@@ -81,8 +83,8 @@ def rate_card(rates: DataFrame, head: str, providers: list[str]) -> DataFrame:
         F.explode(
             F.array(
                 *[
-                    F.struct(F.lit(p).alias("provider"), trim_space(p).alias("price_text"))
-                    for p in providers
+                    F.struct(F.lit(name).alias("provider"), trim_space(price).alias("price_text"))
+                    for price, name in zip(prices, providers)
                 ]
             )
         ).alias("offer"),
@@ -123,3 +125,42 @@ def expense_summary(
         F.col("stated_spent").cast(MONEY).alias("stated_spent"),
         (F.coalesce("total_received", F.lit(0)) - F.coalesce("total_spent", F.lit(0))).cast(MONEY).alias("balance"),
     )
+
+
+# --- Reference SQL (DuckDB dialect), over the raw export views ---
+
+_amount, _date, _number, _title, _trim = sql_amount, sql_date, sql_number, sql_title, sql_trim
+
+INTL_SALES_SQL = f"""
+SELECT index, {_date('date')} AS date, customer, style, sku, size, {_number('pcs')} AS pcs,
+       {_amount('rate')} AS rate, {_amount('gross_amt')} AS gross_amount
+FROM intl_report WHERE NOT COALESCE(date = 'DATE' AND pcs = 'PCS', false)"""
+
+STOCK_SNAPSHOT_SQL = f"""
+SELECT index, sku_code AS sku, design_no, {_number('stock')} AS stock,
+       CASE WHEN category IS NULL THEN NULL ELSE {_title('category')} END AS category, size, color
+FROM stock_report"""
+
+RATE_CARD_SQL = f"""
+WITH r AS (SELECT index, {_trim('shipnest')} AS fee_head, {_trim('unnamed_1')} AS p1, {_trim('storeline')} AS p2
+           FROM warehouse_rates),
+k AS (SELECT * FROM r WHERE fee_head IS NOT NULL AND fee_head <> '' AND fee_head <> 'Fee head')
+SELECT index, fee_head, 'shipnest' AS provider, p1 AS price_text FROM k WHERE p1 IS NOT NULL AND p1 <> ''
+UNION ALL
+SELECT index, fee_head, 'storeline' AS provider, p2 AS price_text FROM k WHERE p2 IS NOT NULL AND p2 <> ''"""
+
+EXPENSE_SUMMARY_SQL = f"""
+WITH t AS (SELECT *, COALESCE(expance = 'Total', false) AS is_total,
+                  (COALESCE({_trim('expance')}, '') IN ('Detail', 'Rupees')
+                   OR COALESCE({_trim('unnamed_1')}, '') IN ('Detail', 'Rupees')
+                   OR COALESCE({_trim('unnamed_3')}, '') IN ('Detail', 'Rupees')) AS is_header,
+                  {_amount('unnamed_1')} AS got, {_amount('unnamed_3')} AS paid
+           FROM expense_ledger)
+SELECT CAST(COUNT(*) FILTER (WHERE NOT is_total AND NOT is_header) AS BIGINT) AS entries,
+       CAST(COALESCE(SUM(got) FILTER (WHERE NOT is_total AND NOT is_header), 0) AS DECIMAL(18,2)) AS total_received,
+       CAST(COALESCE(SUM(paid) FILTER (WHERE NOT is_total AND NOT is_header), 0) AS DECIMAL(18,2)) AS total_spent,
+       CAST(MAX(got) FILTER (WHERE is_total) AS DECIMAL(18,2)) AS stated_received,
+       CAST(MAX(paid) FILTER (WHERE is_total) AS DECIMAL(18,2)) AS stated_spent,
+       CAST(COALESCE(SUM(got) FILTER (WHERE NOT is_total AND NOT is_header), 0)
+            - COALESCE(SUM(paid) FILTER (WHERE NOT is_total AND NOT is_header), 0) AS DECIMAL(18,2)) AS balance
+FROM t"""

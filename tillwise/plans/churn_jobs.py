@@ -18,11 +18,14 @@ from pyspark.sql import functions as F
 from tillwise.churn import models as M
 from tillwise.churn import explain as X
 from tillwise.churn import prepare as P
+from tillwise.churn import scoring as S
 from tillwise.churn.scaling import collect_parameters, scaling_parameters
 from tillwise.churn.smote import smote_balance
 from tillwise.operators import metrics as MT
 from tillwise.plans.reports import customer_segments
-from tillwise.plans.store import materialise, table_location
+from tillwise.plans.store import materialise, table_location, write_table
+from tillwise.sources import read_score_requests, table_path
+from tillwise.streaming.scoring_stream import run_scoring_stream, scored_output
 
 _RUNS: dict[tuple[str, str, bool], "ChurnRun"] = {}
 
@@ -326,3 +329,42 @@ def attribution_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.top_reasons(churn_run(spark, data_dir).chosen_attributions())
+
+
+# scoring ------------------------------------------------------------------------
+
+def score_requests_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_score_requests(spark, table_path(data_dir, "score_requests"))
+
+
+def score_request_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.rejected_requests(score_requests_table(spark, data_dir))
+
+
+def churn_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the request table with the saved model; the quarantine and the
+    scores are written as tables and the scores read back."""
+    bundle = saved_bundle(spark, data_dir)
+    requests = score_requests_table(spark, data_dir)
+    write_table(S.rejected_requests(requests), table_location(spark, data_dir, "score_quarantine"))
+    scored = table_location(spark, data_dir, "churn_scores")
+    write_table(S.score_requests(bundle, requests), scored)
+    return spark.read.parquet(scored)
+
+
+def churn_score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the scoring stream over the request files until all have been read
+    and return everything it has scored.  Progress is kept below the shared
+    checkpoint folder, so a second call resumes instead of repeating."""
+    bundle = saved_bundle(spark, data_dir)
+    out = table_location(spark, data_dir, "churn_score_stream")
+    query = run_scoring_stream(
+        spark,
+        # A file stream reads a folder or a glob; the glob also matches one file.
+        table_path(data_dir, "score_requests*"),
+        bundle,
+        out,
+        table_location(spark, data_dir, "churn_score_stream_progress"),
+    )
+    query.awaitTermination()
+    return scored_output(spark, out)
