@@ -23,6 +23,7 @@ from tillwise.churn.scaling import collect_parameters, scaling_parameters
 from tillwise.churn.smote import smote_balance
 from tillwise.operators import metrics as MT
 from tillwise.plans.reports import customer_segments
+from tillwise.session import ship_package
 from tillwise.plans.store import materialise, table_location, write_table
 from tillwise.sources import read_score_requests, table_path
 from tillwise.streaming.scoring_stream import run_scoring_stream, scored_output
@@ -211,6 +212,7 @@ class ChurnRun:
 
 
 def churn_run(spark: SparkSession, data_dir: str, drop_leaky: bool = False) -> ChurnRun:
+    ship_package(spark)
     key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), drop_leaky)
     if key not in _RUNS:
         _RUNS[key] = ChurnRun(spark, data_dir, drop_leaky)

@@ -80,3 +80,32 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     # The SparkContext appends a random sub-folder to the checkpoint dir; keep
     # outputs next to it so reruns of the same session find them again.
     return os.path.join(os.path.dirname(base.rstrip("/")), "tillwise", *parts)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of the session.
+
+    Jobs that run Python on the executors (``mapInPandas``) need the package
+    there.  An installed package (a wheel on every node) is used as it is;
+    when the package runs from a source checkout it is zipped once per
+    application and added with ``addPyFile``, which Spark copies to every
+    executor.
+    """
+    import tillwise
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(tillwise.__file__))
+    if "site-packages" not in package_dir:
+        import shutil
+
+        archive_dir = tempfile.mkdtemp(prefix="tillwise-pyfiles-")
+        archive = shutil.make_archive(
+            os.path.join(archive_dir, "tillwise"), "zip", os.path.dirname(package_dir), "tillwise"
+        )
+        spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
