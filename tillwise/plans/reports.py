@@ -19,8 +19,12 @@ def order_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned, typed order lines (computed from the export, not stored)."""
-    return cleaning.clean_order_lines(order_export(spark, data_dir))
+    """The cleaned, typed order-lines table ``order_lines``, written once per
+    session; every sales and customer report reads the stored table instead of
+    parsing the export again."""
+    return materialise(
+        spark, data_dir, "order_lines", lambda: cleaning.clean_order_lines(order_export(spark, data_dir))
+    )
 
 
 def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
