@@ -21,6 +21,7 @@ from tillwise.functions import (
     trim_upper,
     week_key,
 )
+from tillwise.operators.scalars import with_scalars
 
 # Export columns that carry no analytic value and are dropped.
 DROPPED_COLUMNS = ("index", "unnamed_22", "promotion_ids", "asin")
@@ -193,7 +194,7 @@ def dataset_profile(lines: DataFrame, raw: DataFrame) -> DataFrame:
         F.count_distinct("category").alias("num_categories"),
     )
     inputs = raw.agg(F.count(F.lit(1)).alias("input_rows"))
-    return kept.crossJoin(inputs).select(
+    return with_scalars(kept, inputs).select(
         "row_count",
         F.lit(len(lines.columns)).cast("int").alias("column_count"),
         "min_date",

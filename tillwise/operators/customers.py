@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.exact import half_up_percent, mean_cents
 from tillwise.operators.cleaning import sql_cents, sql_half_up, sql_half_up_cents
 from tillwise.operators.rfm import RFM_SEGMENTS_CTE
+from tillwise.operators.scalars import with_scalars
 
 HISTOGRAM_BINS = 10
 FREQUENCY_CAP = 10
@@ -72,10 +73,10 @@ def frequency_histogram(segments: DataFrame, bins: int = HISTOGRAM_BINS, cap: in
         .when((raw_bin < bins) & (F.col("x") >= start(raw_bin + 1)), raw_bin + 1)
         .otherwise(raw_bin)
     )
-    binned = x.crossJoin(F.broadcast(bounds)).select(F.greatest(F.lit(1), fixed).alias("bin"))
+    binned = with_scalars(x, bounds).select(F.greatest(F.lit(1), fixed).alias("bin"))
     counted = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("customers"))
     all_bins = segments.sparkSession.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
-    frame = all_bins.crossJoin(F.broadcast(bounds))
+    frame = with_scalars(all_bins, bounds)
     return (
         frame.join(F.broadcast(counted), "bin", "left")
         .select(

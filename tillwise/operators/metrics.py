@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators.ranking import running_sum
+from tillwise.operators.scalars import with_scalars
 
 ACTUAL = "actual_churn"
 PREDICTED = "predicted_churn"
@@ -98,7 +99,7 @@ def roc_curve(scored: DataFrame, actual: str = ACTUAL, score: str = SCORE) -> Da
     groups = _per_score(scored, actual, score)
     cum = running_sum(groups, [F.col("score").desc()], ["pos", "neg"])
     totals = groups.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    points = cum.crossJoin(F.broadcast(totals)).select(
+    points = with_scalars(cum, totals).select(
         F.col("score").cast("double").alias("threshold"),
         (F.col("cum_neg") / F.col("N")).cast("double").alias("fpr"),
         (F.col("cum_pos") / F.col("P")).cast("double").alias("tpr"),

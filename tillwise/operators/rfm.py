@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillwise.operators.cleaning import ORDER_LINES_SQL
 from tillwise.operators.ranking import global_position, quintile_of_rank
+from tillwise.operators.scalars import with_scalars
 
 CHURN_DAYS = 60
 # Segment names by summed score: at least 13, 10, 7, 4, else (3).
@@ -64,7 +65,7 @@ def customer_features(lines: DataFrame, churn_days: int = CHURN_DAYS) -> DataFra
         F.min("ship_state").alias("state"),
     )
     recency = F.datediff(F.col("ref_date"), F.col("last_date"))
-    return per_customer.crossJoin(F.broadcast(ref)).select(
+    return with_scalars(per_customer, ref).select(
         "customer_id",
         recency.alias("recency"),
         "frequency",

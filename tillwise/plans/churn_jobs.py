@@ -22,6 +22,7 @@ from tillwise.churn import scoring as S
 from tillwise.churn.scaling import collect_parameters, scaling_parameters
 from tillwise.churn.smote import smote_balance
 from tillwise.operators import metrics as MT
+from tillwise.operators.scalars import with_scalars
 from tillwise.plans.reports import customer_segments
 from tillwise.session import ship_package
 from tillwise.plans.store import materialise, table_location, write_table
@@ -116,7 +117,7 @@ class ChurnRun:
             parts = []
             for name in M.MODEL_ORDER:
                 s = self.scores(name)
-                m = MT.binary_metrics(s).crossJoin(MT.roc_auc(s).select("roc_auc"))
+                m = with_scalars(MT.binary_metrics(s), MT.roc_auc(s).select("roc_auc"))
                 parts.append(
                     m.select(
                         F.lit(name).alias("model"),
@@ -206,7 +207,7 @@ class ChurnRun:
         balanced = self.balanced().agg(F.count(F.lit(1)).alias("balanced_rows"))
         best = self.best().select(F.col("model").alias("best_model"))
         chosen = self.metrics().join(best, F.col("model") == F.col("best_model")).drop("model")
-        return chosen.crossJoin(counts).crossJoin(balanced).select(
+        return with_scalars(chosen, counts, balanced).select(
             "best_model", "accuracy", "precision", "recall", "f1", "roc_auc", "train_rows", "test_rows", "balanced_rows"
         )
 
