@@ -14,7 +14,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions import parse_decimal, parse_mdy_date, parse_number, title_case, trim_space
-from tillwise.operators.cleaning import sql_amount, sql_date, sql_number, sql_title, sql_trim
+from tillwise.functions.calendar import month_key
+from tillwise.functions.exact import cents, half_up_percent
+from tillwise.operators.cleaning import (
+    ORDER_LINES_SQL,
+    sql_amount,
+    sql_cents,
+    sql_date,
+    sql_half_up,
+    sql_number,
+    sql_title,
+    sql_trim,
+)
+from tillwise.operators.sales import sold_lines
+from tillwise.operators.scalars import with_scalars
 
 # Header texts that mark a header line repeated inside the wholesale data.
 INTL_HEADER_DATE = "DATE"
@@ -26,6 +39,7 @@ LEDGER_HEADER_TEXTS = ["Detail", "Rupees"]
 LEDGER_TOTAL = "Total"
 
 MONEY = "decimal(18,2)"
+MONEY_TOTAL = "decimal(22,2)"
 
 
 def _is_repeated_header(intl: DataFrame) -> F.Column:
@@ -66,6 +80,98 @@ def stock_snapshot(stock: DataFrame) -> DataFrame:
     )
 
 
+def buyer_monthly_revenue(sales: DataFrame) -> DataFrame:
+    """Wholesale revenue, pieces and lines per buyer firm and month, with the
+    buyer's percentage of that month's wholesale revenue, pieces and lines.
+
+    ``sales`` are the typed wholesale lines (``intl_sales``); lines without a
+    date or a buyer are left out.  The per-buyer aggregation is two-phase, so
+    the buyer holding a tenth of all lines is combined on the map side before
+    the shuffle.  The month totals are summed from the per-buyer rows over all
+    three measures, so both sides of the join read the same aggregated
+    exchange (one scan, one shuffle); the totals hold one row per month and
+    adaptive execution broadcasts them when they are small.
+    """
+    dated = sales.filter(F.col("date").isNotNull() & F.col("customer").isNotNull()).select(
+        month_key("date").alias("month"), "customer", "pcs", "gross_amount"
+    )
+    per_buyer = dated.groupBy("month", "customer").agg(
+        F.sum("gross_amount").cast(MONEY_TOTAL).alias("revenue"),
+        F.sum("pcs").alias("pieces"),
+        F.count(F.lit(1)).alias("lines"),
+    )
+    per_month = per_buyer.groupBy("month").agg(
+        F.sum("revenue").alias("_month_revenue"),
+        F.sum("pieces").alias("_month_pieces"),
+        F.sum("lines").alias("_month_lines"),
+    )
+    joined = per_buyer.join(per_month, "month")
+    revenue_share = F.when(
+        F.col("_month_revenue") > 0, half_up_percent(cents(F.col("revenue")), cents(F.col("_month_revenue")), 2)
+    )
+    piece_share = F.when(F.col("_month_pieces") > 0, F.col("pieces") * 100.0 / F.col("_month_pieces"))
+    line_share = half_up_percent(F.col("lines"), F.col("_month_lines"), 2)
+    return joined.select(
+        "month",
+        "customer",
+        "revenue",
+        "pieces",
+        "lines",
+        revenue_share.alias("revenue_share_pct"),
+        piece_share.alias("pieces_share_pct"),
+        line_share.alias("lines_share_pct"),
+    )
+
+
+def latest_stock(stock: DataFrame) -> DataFrame:
+    """Units in stock per SKU.  A SKU listed twice keeps its later row (the
+    higher row number, compared as a number), the last count written to the
+    sheet; rows without a SKU are left out.  One two-phase hash aggregation,
+    no window."""
+    row_number = F.col("index").try_cast("bigint")
+    return (
+        stock.filter(F.col("sku").isNotNull())
+        .groupBy("sku")
+        .agg(F.max_by("stock", row_number).alias("stock"))
+    )
+
+
+def stock_cover(stock: DataFrame, lines: DataFrame) -> DataFrame:
+    """Units in stock per SKU against units sold per SKU over the order span.
+
+    ``stock`` is the typed snapshot (``stock_snapshot``), ``lines`` the cleaned
+    order lines.  Units sold count sales lines only (not cancelled, positive
+    revenue).  The order span is the number of days from the first to the last
+    dated order line, both ends included; it is one whole-table scalar attached
+    as a literal.  ``daily_units`` is units sold per day of the span and
+    ``days_cover`` the days the stock lasts at that rate (null for SKUs with no
+    sales).  Every SKU of the snapshot is kept, sold or not; both sides are
+    aggregated to one row per SKU before they are joined.
+    """
+    on_hand = latest_stock(stock)
+    sold = (
+        sold_lines(lines)
+        .filter(F.col("sku").isNotNull())
+        .groupBy("sku")
+        .agg(F.sum("qty").cast("bigint").alias("units_sold"))
+    )
+    span = lines.filter(F.col("date").isNotNull()).agg(
+        (F.datediff(F.max("date"), F.min("date")) + 1).alias("_span_days")
+    )
+    joined = with_scalars(on_hand.join(sold, "sku", "left"), span)
+    units = F.coalesce(F.col("units_sold"), F.lit(0).cast("bigint"))
+    daily = units.cast("double") / F.col("_span_days").cast("double")
+    cover = F.when(units > 0, F.col("stock") * F.col("_span_days").cast("double") / units.cast("double"))
+    return joined.select(
+        "sku",
+        "stock",
+        units.alias("units_sold"),
+        F.col("_span_days").cast("int").alias("span_days"),
+        daily.alias("daily_units"),
+        cover.alias("days_cover"),
+    )
+
+
 def rate_card(rates: DataFrame, head: str, prices: list[str], providers: list[str]) -> DataFrame:
     """One row per fee head and provider with a price.
 
@@ -164,3 +270,30 @@ SELECT CAST(COUNT(*) FILTER (WHERE NOT is_total AND NOT is_header) AS BIGINT) AS
        CAST(COALESCE(SUM(got) FILTER (WHERE NOT is_total AND NOT is_header), 0)
             - COALESCE(SUM(paid) FILTER (WHERE NOT is_total AND NOT is_header), 0) AS DECIMAL(18,2)) AS balance
 FROM t"""
+
+BUYER_MONTHLY_REVENUE_SQL = f"""
+WITH s AS ({INTL_SALES_SQL}),
+b AS (SELECT strftime(date, '%Y-%m') AS month, customer,
+             CAST(SUM(gross_amount) AS DECIMAL(22,2)) AS revenue, SUM(pcs) AS pieces, COUNT(*) AS lines
+      FROM s WHERE date IS NOT NULL AND customer IS NOT NULL GROUP BY 1, 2),
+m AS (SELECT month, SUM(revenue) AS month_revenue, SUM(pieces) AS month_pieces, SUM(lines) AS month_lines
+      FROM b GROUP BY 1)
+SELECT b.month, customer, revenue, pieces, lines,
+       CASE WHEN month_revenue > 0 THEN {sql_half_up(sql_cents('revenue') + ' * 100', sql_cents('month_revenue'), 2)} END
+         AS revenue_share_pct,
+       CASE WHEN month_pieces > 0 THEN pieces * 100.0 / month_pieces END AS pieces_share_pct,
+       {sql_half_up('lines * 100', 'month_lines', 2)} AS lines_share_pct
+FROM b JOIN m ON b.month = m.month"""
+
+STOCK_COVER_SQL = f"""
+WITH st AS ({STOCK_SNAPSHOT_SQL}),
+k AS (SELECT sku, arg_max(stock, TRY_CAST(index AS BIGINT)) AS stock FROM st WHERE sku IS NOT NULL GROUP BY 1),
+l AS ({ORDER_LINES_SQL}),
+u AS (SELECT sku, CAST(SUM(qty) AS BIGINT) AS units_sold FROM l
+      WHERE is_cancelled = 0 AND revenue > 0 AND sku IS NOT NULL GROUP BY 1),
+d AS (SELECT date_diff('day', MIN(date), MAX(date)) + 1 AS span_days FROM l WHERE date IS NOT NULL)
+SELECT k.sku, k.stock, COALESCE(u.units_sold, 0) AS units_sold, CAST(d.span_days AS INTEGER) AS span_days,
+       CAST(COALESCE(u.units_sold, 0) AS DOUBLE) / CAST(d.span_days AS DOUBLE) AS daily_units,
+       CASE WHEN COALESCE(u.units_sold, 0) > 0
+            THEN k.stock * CAST(d.span_days AS DOUBLE) / CAST(u.units_sold AS DOUBLE) END AS days_cover
+FROM k LEFT JOIN u ON k.sku = u.sku CROSS JOIN d"""

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators import side_exports
+from tillwise.plans.reports import order_lines
 from tillwise.sources import (
     EXPENSE_LEDGER_COLUMNS,
     INTL_REPORT_COLUMNS,
@@ -37,3 +38,13 @@ def warehouse_rate_card(spark: SparkSession, data_dir: str) -> DataFrame:
 def expense_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_export(spark, table_path(data_dir, "expense_ledger"), EXPENSE_LEDGER_COLUMNS)
     return side_exports.expense_summary(raw)
+
+
+def intl_buyer_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wholesale revenue per buyer firm and month with each buyer's share."""
+    return side_exports.buyer_monthly_revenue(intl_sales_clean(spark, data_dir))
+
+
+def stock_cover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock on hand per SKU against the pace it sells at in the order lines."""
+    return side_exports.stock_cover(stock_snapshot(spark, data_dir), order_lines(spark, data_dir))
