@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tillwise.churn import explain as X
 from tillwise.churn import models as M
 from tillwise.churn import scoring as Q
+from tillwise.churn import smote as S
 from tillwise.operators import metrics as MT
 from tillwise.plans import churn_jobs
 from tillwise.sources import read_score_requests, table_path
@@ -61,6 +62,36 @@ def test_smote_balances_with_rows_inside_the_minority_range(run):
         assert out == 0, f
 
 
+def _neighbour_lists(df) -> dict:
+    return {r["customer_id"]: [tuple(v) for v in r["neighbours"]] for r in df.collect()}
+
+
+def test_chunked_neighbour_search_equals_brute_force(spark, tmp_path):
+    # Made-up points with repeated coordinates, so many distances tie and the
+    # neighbour id must break the tie.
+    rng = np.random.default_rng(7)
+    pts = rng.integers(0, 4, size=(60, 2)).astype(float)
+    ids = [f"c{i:03d}" for i in range(len(pts))]
+    rows = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in zip(ids, pts)], "customer_id string, x double, y double")
+    k = 5
+    want = {}
+    for i, q in enumerate(pts):
+        order = sorted((float(((pts[j] - q) ** 2).sum()), ids[j], j) for j in range(len(pts)) if j != i)
+        want[ids[i]] = [tuple(pts[j]) for _, _, j in order[:k]]
+    chunked = S.chunked_exact_neighbours(rows, ["x", "y"], str(tmp_path / "chunks"), len(pts), 13, k)
+    whole = S.exact_neighbours(rows, ["x", "y"], str(tmp_path / "whole"), k)
+    assert _neighbour_lists(chunked) == want
+    assert _neighbour_lists(whole) == want
+
+
+def test_smote_is_the_same_with_the_minority_in_chunks(run, tmp_path):
+    train = run.train()
+    whole = S.smote_balance(train, run.features, str(tmp_path / "whole"))
+    n_min = min(r["count"] for r in train.groupBy("churned").count().collect())
+    chunked = S.smote_balance(train, run.features, str(tmp_path / "chunked"), exact_limit=max(S.NEIGHBOURS + 1, n_min // 3))
+    assert sorted(map(tuple, whole.collect())) == sorted(map(tuple, chunked.collect()))
+
+
 def test_metrics_match_sql(spark, run, small_dir):
     scored = run.predictions()
     con = duck(small_dir)

@@ -13,6 +13,12 @@ Nearest neighbours:
   a ``mapInPandas`` pass reads them (size-checked against ``exact_limit``) and
   finds the neighbours of its own rows with blocked NumPy distance
   computations.  No pair of rows is ever materialised as a Spark row.
+* exact, chunked (minority class above ``exact_limit``): the stored rows are
+  cut into hash chunks of at most about ``exact_limit`` rows and the queries
+  into slices of the same size; one ``applyInPandas`` group per (chunk,
+  slice) keeps the k best rows of its chunk for each query, and the k best of
+  all chunks are kept per query.  Ordering is by exact squared distance, then
+  neighbour id, as in the one-chunk search, so the result is the same.
 * approximate (``smote_balance_approx``): rows are ordered along seeded random
   projections and cut into blocks of bounded size; neighbours are searched in
   a block and its two adjacent blocks with ``applyInPandas``, and the best
@@ -110,6 +116,68 @@ def exact_neighbours(minority: DataFrame, features: list[str], reference_path: s
     return minority.select(*cols).mapInPandas(search, _neighbour_schema(features))
 
 
+def _top_k_per_query(candidates: DataFrame, k: int) -> DataFrame:
+    """The k best (distance, then neighbour id) candidates of every query, as
+    feature arrays in that order.  A query has at most k candidates per chunk
+    or projection, so every group here is small."""
+    from pyspark.sql import Window
+
+    rank = F.row_number().over(Window.partitionBy("customer_id").orderBy("dist", "nbr_id"))
+    top = candidates.withColumn("_r", rank).filter(F.col("_r") <= k)
+    return top.groupBy("customer_id").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("_r", "nbr"))), lambda s: s["nbr"]).alias("neighbours")
+    )
+
+
+def chunked_exact_neighbours(
+    minority: DataFrame,
+    features: list[str],
+    reference_path: str,
+    n_rows: int,
+    chunk_rows: int,
+    k: int = NEIGHBOURS,
+) -> DataFrame:
+    """Exact k nearest other minority rows for a minority class of any size.
+
+    Reference rows go to ``ceil(n_rows / chunk_rows)`` hash chunks stored as
+    separate folders; query rows are cut into the same number of slices and
+    copied once per chunk.  Each (chunk, slice) group holds about
+    ``chunk_rows`` queries and reads about ``chunk_rows`` reference rows, so
+    memory per task stays bounded however large the class is.
+    """
+    chunks = max(1, -(-n_rows // chunk_rows))
+    cols = ["customer_id", *features]
+    bucket = F.pmod(F.xxhash64(F.lit(SEED), F.col("customer_id")), F.lit(chunks)).cast("int")
+    minority.select(*cols, bucket.alias("_chunk")).write.mode("overwrite").partitionBy("_chunk").parquet(reference_path)
+    queries = minority.select(
+        *cols,
+        bucket.alias("_slice"),
+        F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))).alias("_chunk"),
+    )
+
+    def search(pdf: pd.DataFrame) -> pd.DataFrame:
+        import pyarrow.parquet as pq
+
+        chunk = int(pdf["_chunk"].iloc[0])
+        fs, p = _arrow_path(f"{reference_path.rstrip('/')}/_chunk={chunk}")
+        ref = pq.read_table(p, filesystem=fs, columns=cols).to_pandas().sort_values("customer_id", kind="stable")
+        r = ref[features].to_numpy(dtype=float)
+        rids = ref["customer_id"].to_numpy()
+        q = pdf[features].to_numpy(dtype=float)
+        qids = pdf["customer_id"].to_numpy()
+        idx = knn_block(q, qids, r, rids, k)
+        rows = []
+        for i, nb in enumerate(idx):
+            for j in nb:
+                rows.append((qids[i], rids[j], float(((r[j] - q[i]) ** 2).sum()), r[j].tolist()))
+        return pd.DataFrame(rows, columns=["customer_id", "nbr_id", "dist", "nbr"])
+
+    found = queries.groupBy("_chunk", "_slice").applyInPandas(
+        search, "customer_id string, nbr_id string, dist double, nbr array<double>"
+    )
+    return minority.select(*cols).join(_top_k_per_query(found, k), "customer_id")
+
+
 def approx_neighbours(
     minority: DataFrame,
     features: list[str],
@@ -153,14 +221,7 @@ def approx_neighbours(
     for c in candidates[1:]:
         union = union.unionByName(c)
     best = union.dropDuplicates(["customer_id", "nbr_id"])
-    from pyspark.sql import Window
-
-    rank = F.row_number().over(Window.partitionBy("customer_id").orderBy("dist", "nbr_id"))
-    top = best.withColumn("_r", rank).filter(F.col("_r") <= k)
-    grouped = top.groupBy("customer_id").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("_r", "nbr"))), lambda s: s["nbr"]).alias("neighbours")
-    )
-    return base.join(grouped, "customer_id")
+    return base.join(_top_k_per_query(best, k), "customer_id")
 
 
 def _synthesise(with_neighbours: DataFrame, features: list[str], gap: int, n_min: int, label: str, minority_class: int, seed: int, k: int) -> DataFrame:
@@ -201,8 +262,9 @@ def smote_balance(
     """Train rows (``is_synthetic`` false) plus synthetic minority rows until
     both classes are equal.
 
-    ``approximate=None`` searches exactly while the minority class has at most
-    ``exact_limit`` rows and approximately beyond.
+    The neighbour search is exact unless ``approximate`` is true: every task
+    reads the whole minority class while it has at most ``exact_limit`` rows,
+    and the chunked exact search takes over beyond that.
     """
     counts = {int(r[label]): int(r["n"]) for r in train.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
     original = train.select(*[F.col(f).cast("double").alias(f) for f in features], F.col(label).cast("int").alias(label), F.lit(False).alias("is_synthetic"))
@@ -216,9 +278,10 @@ def smote_balance(
     minority = train.filter(F.col(label) == minority_class).select(
         "customer_id", *[F.col(f).cast("double").alias(f) for f in features]
     )
-    use_approx = approximate if approximate is not None else n_min > exact_limit
-    if use_approx:
+    if approximate:
         nb = approx_neighbours(minority, features, k, block_rows=block_rows, seed=seed)
+    elif n_min > exact_limit:
+        nb = chunked_exact_neighbours(minority, features, reference_path, n_min, exact_limit, k)
     else:
         nb = exact_neighbours(minority, features, reference_path, k)
     synthetic = _synthesise(nb, features, n_maj - n_min, n_min, label, minority_class, seed, k)
