@@ -91,8 +91,8 @@ def ship_package(spark: SparkSession) -> None:
     Jobs that run Python on the executors (``mapInPandas``) need the package
     there.  An installed package (a wheel on every node) is used as it is;
     when the package runs from a source checkout it is zipped once per
-    application and added with ``addPyFile``, which Spark copies to every
-    executor.
+    application below the shared work folder and added with ``addPyFile``,
+    which Spark copies to every executor.
     """
     import tillwise
 
@@ -103,7 +103,12 @@ def ship_package(spark: SparkSession) -> None:
     if "site-packages" not in package_dir:
         import shutil
 
-        archive_dir = tempfile.mkdtemp(prefix="tillwise-pyfiles-")
+        archive_dir = work_path(spark, "pyfiles", app)
+        if "://" in archive_dir:
+            # A remote store is not writable with local file calls; the zip is
+            # made on the driver and addPyFile serves it to the executors.
+            archive_dir = tempfile.mkdtemp(prefix="tillwise-pyfiles-")
+        os.makedirs(archive_dir, exist_ok=True)
         archive = shutil.make_archive(
             os.path.join(archive_dir, "tillwise"), "zip", os.path.dirname(package_dir), "tillwise"
         )
