@@ -13,9 +13,9 @@ from tillwise.plans.store import materialise
 from tillwise.sources import ORDER_REPORT_COLUMNS, read_export, table_path
 
 
-def order_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_export(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
     """The raw order export, all text, normalised column names."""
-    return read_export(spark, table_path(data_dir, "order_report"), ORDER_REPORT_COLUMNS)
+    return read_export(spark, table_path(data_dir, "order_report", fmt), ORDER_REPORT_COLUMNS, fmt)
 
 
 def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,8 +43,9 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # cleaning ---------------------------------------------------------------------
 
-def scan_order_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return order_export(spark, data_dir)
+def scan_order_report(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    """The order export as read: ``parquet`` tables or ``csv`` exports."""
+    return order_export(spark, data_dir, fmt)
 
 
 def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,12 @@
 Parquet exports carry their column names in the file footer, so only the
 footer is read to learn them; names are normalised and the declared columns
 selected as STRING, which lets the scan read just the columns a query uses.
-CSV exports are read positionally against the declared schema, so no pass
-over the data is spent on type inference.
+CSV exports are read as text (no inference pass), their header names are
+normalised the same way and the declared columns are picked by name, so the
+column order of the file does not matter.  The texts that the common CSV
+tools read as a missing value (``NA``, ``null``, ``None``, empty, ...) become
+nulls, so a CSV export means the same as the table it was exported from with
+those values missing.
 """
 
 from __future__ import annotations
@@ -64,6 +68,14 @@ SCORE_REQUEST_SCHEMA = StructType(
 )
 
 
+# Texts read as a missing value from CSV exports: the default missing-value
+# list of pandas.read_csv, with which these exports are usually read.
+MISSING_VALUE_TOKENS = (
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+)
+
+
 def normalise_column_name(name: str) -> str:
     """Export header to column name: trim, lower-case, every run of other
     characters becomes one ``_`` (``Sales Channel `` -> ``sales_channel``,
@@ -75,9 +87,18 @@ def text_schema(columns: list[str]) -> StructType:
     return StructType([StructField(c, StringType()) for c in columns])
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Location of a table called ``name`` in a folder of parquet tables."""
-    return os.path.join(data_dir, f"{name}.parquet")
+def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
+    """Location of a table called ``name`` in a folder of exports
+    (``<name>.parquet`` or ``<name>.csv``, a file or a folder of parts)."""
+    return os.path.join(data_dir, f"{name}.{fmt}")
+
+
+def _select_declared(raw: DataFrame, path: str, columns: list[str]) -> DataFrame:
+    renamed = {normalise_column_name(c): c for c in raw.columns}
+    missing = [c for c in columns if c not in renamed]
+    if missing:
+        raise ValueError(f"{path}: missing columns {missing}")
+    return raw.select([F.col(f"`{renamed[c]}`").cast("string").alias(c) for c in columns])
 
 
 def read_export(
@@ -85,27 +106,35 @@ def read_export(
     path: str,
     columns: list[str],
     fmt: str = "parquet",
+    missing_tokens: tuple[str, ...] = MISSING_VALUE_TOKENS,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Read an export as text with normalised column names.
 
     Returns exactly ``columns``, all STRING, values unchanged (no trimming, nulls
     kept).  A declared column that is missing from the export is an error.
+
+    For ``fmt="csv"`` the header names the columns; a value that equals one of
+    ``missing_tokens`` exactly becomes null.  ``multi_line`` allows line breaks
+    inside quoted values, which makes each file one task; exports known to be
+    single-line can pass ``False`` so that large files are split.
     """
-    if fmt == "csv":
-        return (
-            spark.read.schema(text_schema(columns))
-            .option("header", True)
-            .option("multiLine", True)
-            .option("escape", '"')
-            .option("enforceSchema", True)
-            .csv(path)
-        )
-    raw = spark.read.format(fmt).load(path)
-    renamed = {normalise_column_name(c): c for c in raw.columns}
-    missing = [c for c in columns if c not in renamed]
-    if missing:
-        raise ValueError(f"{path}: missing columns {missing}")
-    return raw.select([F.col(f"`{renamed[c]}`").cast("string").alias(c) for c in columns])
+    if fmt != "csv":
+        return _select_declared(spark.read.format(fmt).load(path), path, columns)
+    raw = (
+        spark.read.option("header", True)
+        .option("multiLine", multi_line)
+        .option("escape", '"')
+        .option("inferSchema", False)
+        .csv(path)
+    )
+    picked = _select_declared(raw, path, columns)
+    if not missing_tokens:
+        return picked
+    tokens = list(missing_tokens)
+    return picked.select(
+        [F.when(~F.col(c).isin(*tokens), F.col(c)).alias(c) for c in columns]
+    )
 
 
 def read_score_requests(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
