@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillwise.operators import cleaning, customers, rfm, sales
 from tillwise.plans.reports import order_export
-from tillwise.plans.store import table_location, write_table
+from tillwise.plans.store import read_table, table_location, write_table
 
 # Columns of the order-lines table that the round trip returns.
 ROUNDTRIP_COLUMNS = [
@@ -38,35 +38,44 @@ CHART_TABLES = [
 ]
 
 
-def _store(df: DataFrame, path: str) -> tuple[DataFrame, int]:
+def _store(df: DataFrame, path: str, fmt: str = "parquet") -> tuple[DataFrame, int]:
     """Write ``df`` (replacing an earlier copy), read it back and count it."""
-    write_table(df, path)
-    stored = df.sparkSession.read.parquet(path)
+    write_table(df, path, fmt)
+    stored = read_table(df.sparkSession, path, df.schema, fmt)
     return stored, stored.count()
 
 
-def write_cleaned_and_customers(spark: SparkSession, raw: DataFrame, base: str) -> dict[str, tuple[DataFrame, int]]:
+def write_cleaned_and_customers(
+    spark: SparkSession, raw: DataFrame, base: str, fmt: str = "parquet"
+) -> dict[str, tuple[DataFrame, int]]:
     """Write ``order_lines`` and ``rfm`` below ``base``; return the stored tables
     with their row counts.
 
     The recency quintile edges are checked before the customer table is
     written, so a failed check leaves no customer table of this run behind.
     """
-    lines, n_lines = _store(cleaning.clean_order_lines(raw), f"{base}/order_lines")
+    lines, n_lines = _store(cleaning.clean_order_lines(raw), f"{base}/order_lines", fmt)
     features = rfm.customer_features(lines)
     segments = rfm.rfm_segments(features)  # raises when the recency edges repeat
-    cust, n_cust = _store(segments, f"{base}/rfm")
+    cust, n_cust = _store(segments, f"{base}/rfm", fmt)
     return {"order_lines": (lines, n_lines), "rfm": (cust, n_cust)}
 
 
-def order_analytics_batch(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
-    """Run the nightly job and return (table_name, rows) per table written."""
+def order_analytics_batch(
+    spark: SparkSession, data_dir: str, base: str | None = None, fmt: str = "parquet"
+) -> DataFrame:
+    """Run the nightly job and return (table_name, rows) per table written.
+
+    ``fmt="csv"`` writes every table as CSV (with a header line) for tools
+    that take CSV files; each later step reads the stored CSV back with the
+    schema it was written with.
+    """
     base = base or table_location(spark, data_dir, "analytics")
-    stored = write_cleaned_and_customers(spark, order_export(spark, data_dir), base)
+    stored = write_cleaned_and_customers(spark, order_export(spark, data_dir), base, fmt)
     lines, cust = stored["order_lines"][0], stored["rfm"][0]
     counts = [("order_lines", stored["order_lines"][1]), ("rfm", stored["rfm"][1])]
     for name, build in CHART_TABLES:
-        counts.append((name, _store(build(lines, cust), f"{base}/{name}")[1]))
+        counts.append((name, _store(build(lines, cust), f"{base}/{name}", fmt)[1]))
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 
 

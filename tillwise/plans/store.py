@@ -12,6 +12,7 @@ import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillwise.session import work_path
 
@@ -27,9 +28,36 @@ def table_location(spark: SparkSession, data_dir: str, name: str) -> str:
     return work_path(spark, dataset_key(data_dir), name)
 
 
-def write_table(df: DataFrame, path: str) -> None:
-    """Write (replacing an earlier copy) as parquet."""
-    df.write.mode("overwrite").parquet(path)
+# CSV layout of written tables: a header line, values kept with their edge
+# spaces, quotes doubled inside quoted values, ISO dates and timestamps.
+CSV_WRITE_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "dateFormat": "yyyy-MM-dd",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
+
+def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Write (replacing an earlier copy) as parquet, or as CSV for tools that
+    take CSV files.  CSV keeps the values but not the types; read it back with
+    ``read_table`` and the schema of the written DataFrame.  In CSV an empty
+    text and a null are both an empty field and read back as null."""
+    if fmt == "csv":
+        df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+    else:
+        df.write.mode("overwrite").format(fmt).save(path)
+
+
+def read_table(spark: SparkSession, path: str, schema: StructType | None = None, fmt: str = "parquet") -> DataFrame:
+    """Read a table written by ``write_table``; CSV needs the table's schema."""
+    if fmt == "csv":
+        if schema is None:
+            raise ValueError("reading a CSV table needs its schema")
+        return spark.read.options(**CSV_WRITE_OPTIONS).option("multiLine", True).schema(schema).csv(path)
+    return spark.read.format(fmt).load(path)
 
 
 def materialise(
