@@ -33,3 +33,29 @@ def test_csv_missing_texts_can_be_kept(spark, tmp_path):
     path.write_text("order_id,ship_state\nA-1,NA\n")
     got = read_export(spark, str(path), ["order_id", "ship_state"], fmt="csv", missing_tokens=())
     assert [tuple(r) for r in got.collect()] == [("A-1", "NA")]
+
+
+def test_reports_run_over_csv_exports(spark, small_dir, tmp_path):
+    from tillwise.plans import reports, side_reports
+    from tillwise.sources import EXPORT_FORMAT_SETTING
+
+    folder = tmp_path / "exports"
+    for name in ("order_report", "stock_report"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").write.option("header", True).option(
+            "escape", '"'
+        ).option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(
+            str(folder / f"{name}.csv")
+        )
+    from_parquet = {
+        "stock": sorted(map(tuple, side_reports.stock_snapshot(spark, small_dir).collect()), key=repr),
+        "months": sorted(map(tuple, reports.monthly_revenue(spark, small_dir).collect())),
+    }
+    spark.conf.set(EXPORT_FORMAT_SETTING, "csv")
+    try:
+        from_csv = {
+            "stock": sorted(map(tuple, side_reports.stock_snapshot(spark, str(folder)).collect()), key=repr),
+            "months": sorted(map(tuple, reports.monthly_revenue(spark, str(folder)).collect())),
+        }
+    finally:
+        spark.conf.unset(EXPORT_FORMAT_SETTING)
+    assert from_csv == from_parquet

@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators import cleaning, customers, rfm, sales
 from tillwise.plans.store import materialise
-from tillwise.sources import ORDER_REPORT_COLUMNS, read_export, table_path
+from tillwise.sources import ORDER_REPORT_COLUMNS, load_export
 
 
-def order_export(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
-    """The raw order export, all text, normalised column names."""
-    return read_export(spark, table_path(data_dir, "order_report", fmt), ORDER_REPORT_COLUMNS, fmt)
+def order_export(spark: SparkSession, data_dir: str, fmt: str | None = None) -> DataFrame:
+    """The raw order export, all text, normalised column names; parquet or CSV
+    as ``fmt`` or the session's export format says."""
+    return load_export(spark, data_dir, "order_report", ORDER_REPORT_COLUMNS, fmt)
 
 
 def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +44,7 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # cleaning ---------------------------------------------------------------------
 
-def scan_order_report(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+def scan_order_report(spark: SparkSession, data_dir: str, fmt: str | None = None) -> DataFrame:
     """The order export as read: ``parquet`` tables or ``csv`` exports."""
     return order_export(spark, data_dir, fmt)
 

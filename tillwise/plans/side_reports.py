@@ -12,23 +12,22 @@ from tillwise.sources import (
     INTL_REPORT_COLUMNS,
     STOCK_REPORT_COLUMNS,
     WAREHOUSE_RATES_COLUMNS,
-    read_export,
-    table_path,
+    load_export,
 )
 
 
 def intl_sales_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = read_export(spark, table_path(data_dir, "intl_report"), INTL_REPORT_COLUMNS)
+    raw = load_export(spark, data_dir, "intl_report", INTL_REPORT_COLUMNS)
     return side_exports.intl_sales(raw)
 
 
 def stock_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = read_export(spark, table_path(data_dir, "stock_report"), STOCK_REPORT_COLUMNS)
+    raw = load_export(spark, data_dir, "stock_report", STOCK_REPORT_COLUMNS)
     return side_exports.stock_snapshot(raw)
 
 
 def warehouse_rate_card(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = read_export(spark, table_path(data_dir, "warehouse_rates"), WAREHOUSE_RATES_COLUMNS)
+    raw = load_export(spark, data_dir, "warehouse_rates", WAREHOUSE_RATES_COLUMNS)
     # Columns after the row number: fee head (headed by provider one's name),
     # provider one's price, provider two's price (headed by its name).
     head, first_price, second = WAREHOUSE_RATES_COLUMNS[1:4]
@@ -36,7 +35,7 @@ def warehouse_rate_card(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def expense_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = read_export(spark, table_path(data_dir, "expense_ledger"), EXPENSE_LEDGER_COLUMNS)
+    raw = load_export(spark, data_dir, "expense_ledger", EXPENSE_LEDGER_COLUMNS)
     return side_exports.expense_summary(raw)
 
 

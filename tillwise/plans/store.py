@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillwise.session import work_path
+from tillwise.sources import export_format
 
 _BUILT: dict[tuple[str, str], str] = {}
 
@@ -24,8 +25,15 @@ def dataset_key(data_dir: str) -> str:
     return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
 
 
+def _source_key(spark: SparkSession, data_dir: str) -> str:
+    """The data folder, and the export format when it is not the default, so
+    tables built from CSV and from parquet exports never share a location."""
+    fmt = export_format(spark)
+    return data_dir if fmt == "parquet" else f"{data_dir}|{fmt}"
+
+
 def table_location(spark: SparkSession, data_dir: str, name: str) -> str:
-    return work_path(spark, dataset_key(data_dir), name)
+    return work_path(spark, dataset_key(_source_key(spark, data_dir)), name)
 
 
 # CSV layout of written tables: a header line, values kept with their edge
@@ -64,7 +72,7 @@ def materialise(
     spark: SparkSession, data_dir: str, name: str, build: Callable[[], DataFrame]
 ) -> DataFrame:
     """Build ``name`` once per session, store it, and return the stored table."""
-    key = (spark.sparkContext.applicationId, f"{data_dir}::{name}")
+    key = (spark.sparkContext.applicationId, f"{_source_key(spark, data_dir)}::{name}")
     path = _BUILT.get(key)
     if path is None:
         path = table_location(spark, data_dir, name)

@@ -137,6 +137,27 @@ def read_export(
     )
 
 
+# Session setting naming the format of the export tables in a data folder.
+EXPORT_FORMAT_SETTING = "spark.tillwise.exportFormat"
+
+
+def export_format(spark: SparkSession) -> str:
+    """``parquet`` (the default) or ``csv``, from the session setting."""
+    fmt = (spark.conf.get(EXPORT_FORMAT_SETTING, None) or "parquet").lower()
+    if fmt not in ("parquet", "csv"):
+        raise ValueError(f"{EXPORT_FORMAT_SETTING} must be parquet or csv, not {fmt}")
+    return fmt
+
+
+def load_export(
+    spark: SparkSession, data_dir: str, name: str, columns: list[str], fmt: str | None = None
+) -> DataFrame:
+    """The export table ``name`` of a data folder, as text with the declared
+    columns.  The format is ``fmt``, or else the session's export format."""
+    fmt = fmt or export_format(spark)
+    return read_export(spark, table_path(data_dir, name, fmt), columns, fmt)
+
+
 def read_score_requests(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Churn-scoring requests with their declared types."""
     raw = spark.read.format(fmt).load(path)
