@@ -182,7 +182,10 @@ def test_scoring_reproduces_test_predictions(spark, run):
     assert joined.filter(F.abs(F.col("churn_probability") - F.col("p")) > 1e-12).count() == 0
 
 
-def test_stream_scores_each_request_once_across_restarts(spark, small_dir):
+@pytest.mark.parametrize("horizon", [None, "3650 days"])
+def test_stream_scores_each_request_once_across_restarts(spark, small_dir, horizon):
+    """Unbounded dedupe, and a horizon longer than any resend delay in the
+    data, both score every request once."""
     bundle = churn_jobs.saved_bundle(spark, small_dir)
     requests = read_score_requests(spark, table_path(small_dir, "score_requests"))
     batch = {r["request_id"]: r["churn_probability"] for r in Q.score_requests(bundle, requests).collect()}
@@ -195,10 +198,10 @@ def test_stream_scores_each_request_once_across_restarts(spark, small_dir):
         first.write.parquet(os.path.join(source, "part1"))
         out, progress = os.path.join(work, "out"), os.path.join(work, "progress")
         glob = os.path.join(source, "*", "*.parquet")
-        run_scoring_stream(spark, glob, bundle, out, progress).awaitTermination()
+        run_scoring_stream(spark, glob, bundle, out, progress, dedupe_horizon=horizon).awaitTermination()
         # The second file arrives later and resends some requests of the first.
         second.unionByName(first.limit(5)).write.parquet(os.path.join(source, "part2"))
-        run_scoring_stream(spark, glob, bundle, out, progress).awaitTermination()
+        run_scoring_stream(spark, glob, bundle, out, progress, dedupe_horizon=horizon).awaitTermination()
         streamed = scored_output(spark, out)
         got = {r["request_id"]: r["churn_probability"] for r in streamed.collect()}
         assert streamed.count() == len(got)

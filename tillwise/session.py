@@ -14,13 +14,18 @@ from pyspark.sql import SparkSession
 
 # Settings that matter at scale: adaptive execution re-plans joins and
 # coalesces small shuffle partitions at run time and splits skewed join
-# partitions; dates are computed in UTC so day boundaries do not move.
+# partitions; dates are computed in UTC so day boundaries do not move; the
+# streaming state (request ids seen) lives in RocksDB on local disk instead of
+# the JVM heap, so it can grow past executor memory.
 SCALE_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.filterPushdown": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.ui.enabled": "false",
 }
 
