@@ -14,11 +14,10 @@ Nearest neighbours:
   finds the neighbours of its own rows with blocked NumPy distance
   computations.  No pair of rows is ever materialised as a Spark row.
 * exact, chunked (minority class above ``exact_limit``): the stored rows are
-  cut into hash chunks of at most about ``exact_limit`` rows and the queries
-  into slices of the same size; one ``applyInPandas`` group per (chunk,
-  slice) keeps the k best rows of its chunk for each query, and the k best of
-  all chunks are kept per query.  Ordering is by exact squared distance, then
-  neighbour id, as in the one-chunk search, so the result is the same.
+  cut into hash chunks of about ``exact_limit`` rows; every task reads the
+  chunks one at a time and keeps a running k best per query row, ordered by
+  exact squared distance, then neighbour id, as in the one-chunk search, so
+  the result is the same.  No rows are copied or shuffled.
 * approximate (``smote_balance_approx``): rows are ordered along seeded random
   projections and cut into blocks of bounded size; neighbours are searched in
   a block and its two adjacent blocks with ``applyInPandas``, and the best
@@ -139,43 +138,82 @@ def chunked_exact_neighbours(
 ) -> DataFrame:
     """Exact k nearest other minority rows for a minority class of any size.
 
-    Reference rows go to ``ceil(n_rows / chunk_rows)`` hash chunks stored as
-    separate folders; query rows are cut into the same number of slices and
-    copied once per chunk.  Each (chunk, slice) group holds about
-    ``chunk_rows`` queries and reads about ``chunk_rows`` reference rows, so
-    memory per task stays bounded however large the class is.
+    The minority rows are stored in ``ceil(n_rows / chunk_rows)`` hash chunks
+    (one folder each).  Every task of a ``mapInPandas`` pass reads the chunks
+    one after another and keeps, per query row, the k best of the rows seen so
+    far, ordered by exact squared distance and then neighbour id, as the
+    one-chunk search orders them.  Memory per task is one chunk; no query row
+    is copied and nothing is shuffled.
     """
     chunks = max(1, -(-n_rows // chunk_rows))
     cols = ["customer_id", *features]
     bucket = F.pmod(F.xxhash64(F.lit(SEED), F.col("customer_id")), F.lit(chunks)).cast("int")
     minority.select(*cols, bucket.alias("_chunk")).write.mode("overwrite").partitionBy("_chunk").parquet(reference_path)
-    queries = minority.select(
-        *cols,
-        bucket.alias("_slice"),
-        F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))).alias("_chunk"),
-    )
+    dim = len(features)
 
-    def search(pdf: pd.DataFrame) -> pd.DataFrame:
+    def chunk(c: int):
         import pyarrow.parquet as pq
 
-        chunk = int(pdf["_chunk"].iloc[0])
-        fs, p = _arrow_path(f"{reference_path.rstrip('/')}/_chunk={chunk}")
-        ref = pq.read_table(p, filesystem=fs, columns=cols).to_pandas().sort_values("customer_id", kind="stable")
-        r = ref[features].to_numpy(dtype=float)
-        rids = ref["customer_id"].to_numpy()
+        fs, p = _arrow_path(f"{reference_path.rstrip('/')}/_chunk={c}")
+        try:
+            ref = pq.read_table(p, filesystem=fs, columns=cols).to_pandas()
+        except OSError:  # an empty chunk has no folder
+            return None
+        return ref.sort_values("customer_id", kind="stable")
+
+    def nearest(pdf: pd.DataFrame) -> pd.DataFrame:
         q = pdf[features].to_numpy(dtype=float)
         qids = pdf["customer_id"].to_numpy()
-        idx = knn_block(q, qids, r, rids, k)
-        rows = []
-        for i, nb in enumerate(idx):
-            for j in nb:
-                rows.append((qids[i], rids[j], float(((r[j] - q[i]) ** 2).sum()), r[j].tolist()))
-        return pd.DataFrame(rows, columns=["customer_id", "nbr_id", "dist", "nbr"])
-
-    found = queries.groupBy("_chunk", "_slice").applyInPandas(
-        search, "customer_id string, nbr_id string, dist double, nbr array<double>"
-    )
-    return minority.select(*cols).join(_top_k_per_query(found, k), "customer_id")
+        best_d = np.full((len(q), 0), np.inf)
+        best_id = np.empty((len(q), 0), dtype=object)
+        best_v = np.empty((len(q), 0, dim))
+        for c in range(chunks):
+            ref = chunk(c)
+            if ref is None or len(ref) == 0:
+                continue
+            r = ref[features].to_numpy(dtype=float)
+            rids = ref["customer_id"].to_numpy()
+            idx = knn_block(q, qids, r, rids, k)
+            width = max((len(nb) for nb in idx), default=0)
+            cd = np.full((len(q), width), np.inf)
+            cid = np.full((len(q), width), "", dtype=object)
+            cv = np.zeros((len(q), width, dim))
+            for i, nb in enumerate(idx):
+                for slot, j in enumerate(nb):
+                    cd[i, slot] = float(((r[j] - q[i]) ** 2).sum())
+                    cid[i, slot] = rids[j]
+                    cv[i, slot] = r[j]
+            all_d = np.concatenate([best_d, cd], axis=1)
+            all_id = np.concatenate([best_id, cid], axis=1)
+            all_v = np.concatenate([best_v, cv], axis=1)
+            keep = [
+                sorted(range(all_d.shape[1]), key=lambda t, i=i: (all_d[i, t], all_id[i, t]))[:k]
+                for i in range(len(q))
+            ]
+            best_d = np.array([all_d[i, o] for i, o in enumerate(keep)]).reshape(len(q), -1)
+            best_id = np.array([all_id[i, o] for i, o in enumerate(keep)], dtype=object).reshape(len(q), -1)
+            best_v = np.array([all_v[i, o] for i, o in enumerate(keep)]).reshape(len(q), -1, dim)
+        out = pdf[cols].copy()
+        out["neighbours"] = [
+            [best_v[i, t].tolist() for t in range(best_d.shape[1]) if np.isfinite(best_d[i, t])]
+            for i in range(len(q))
+        ]
+        return out
+
+    def search(batches):
+        # Queries are gathered up to ``chunk_rows`` rows, so the chunks are read
+        # once per gathered group and memory stays at two chunks' worth.
+        group, size = [], 0
+        for pdf in batches:
+            group.append(pdf)
+            size += len(pdf)
+            if size >= chunk_rows:
+                yield nearest(pd.concat(group, ignore_index=True))
+                group, size = [], 0
+        if group:
+            yield nearest(pd.concat(group, ignore_index=True))
+
+    return minority.select(*cols).mapInPandas(search, _neighbour_schema(features))
 
 
 def approx_neighbours(
