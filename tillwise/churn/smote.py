@@ -117,8 +117,8 @@ def exact_neighbours(minority: DataFrame, features: list[str], reference_path: s
 
 def _top_k_per_query(candidates: DataFrame, k: int) -> DataFrame:
     """The k best (distance, then neighbour id) candidates of every query, as
-    feature arrays in that order.  A query has at most k candidates per chunk
-    or projection, so every group here is small."""
+    feature arrays in that order.  A query has at most k candidates per
+    projection, so every group here is small."""
     from pyspark.sql import Window
 
     rank = F.row_number().over(Window.partitionBy("customer_id").orderBy("dist", "nbr_id"))
