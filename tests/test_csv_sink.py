@@ -30,3 +30,21 @@ def test_nightly_job_counts_are_the_same_in_csv(spark, small_dir, tmp_path):
     as_parquet = batch.order_analytics_batch(spark, small_dir, base=str(tmp_path / "p"))
     as_csv = batch.order_analytics_batch(spark, small_dir, base=str(tmp_path / "c"), fmt="csv")
     assert sorted(map(tuple, as_parquet.collect())) == sorted(map(tuple, as_csv.collect()))
+
+
+def test_nightly_job_replaces_only_its_own_tables(spark, small_dir, tmp_path):
+    import pytest
+
+    base = tmp_path / "tables"
+    batch.order_analytics_batch(spark, small_dir, base=str(base))
+    # A rerun replaces the job's own tables.
+    again = batch.order_analytics_batch(spark, small_dir, base=str(base))
+    assert again.count() == 12
+    # A folder the job did not write is left alone.
+    other = tmp_path / "mine"
+    (other / "rev_by_category").mkdir(parents=True)
+    (other / "rev_by_category" / "notes.txt").write_text("not a table of the job\n")
+    with pytest.raises(FileExistsError):
+        batch.order_analytics_batch(spark, small_dir, base=str(other))
+    assert (other / "rev_by_category" / "notes.txt").read_text() == "not a table of the job\n"
+    assert sorted(p.name for p in other.iterdir()) == ["rev_by_category"]

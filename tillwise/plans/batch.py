@@ -3,13 +3,15 @@
 The job cleans the order export once, writes the cleaned lines as table
 ``order_lines``, builds the customer table ``rfm`` from the stored lines and
 computes every chart table from stored data.  Each table is written with
-overwrite, so a rerun replaces the earlier tables instead of adding to them,
+overwrite, so a rerun replaces the earlier tables instead of adding to them
+(only tables this job wrote: a folder without its mark is left alone),
 and every later step reads the stored table, so a lost executor costs a
 re-read of one table, not a rebuild of the lineage.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,10 +40,36 @@ CHART_TABLES = [
 ]
 
 
+# Folder written inside every table this job writes; readers skip folders
+# whose names start with an underscore, so it is never read as data.
+OWNER_MARK = "_tillwise_table"
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.format("text").load(path)
+    except AnalysisException:
+        return False
+    return True
+
+
+def _check_replaceable(spark: SparkSession, paths: list[str]) -> None:
+    for path in paths:
+        if _exists(spark, path) and not _exists(spark, f"{path}/{OWNER_MARK}"):
+            raise FileExistsError(f"{path} holds data this job did not write; not replacing it")
+
+
 def _store(df: DataFrame, path: str, fmt: str = "parquet") -> tuple[DataFrame, int]:
-    """Write ``df`` (replacing an earlier copy), read it back and count it."""
+    """Write ``df`` (replacing a copy this job wrote before), read it back and
+    count it.  A folder at ``path`` that this job did not write is never
+    replaced: the write stops with an error instead."""
+    spark = df.sparkSession
+    _check_replaceable(spark, [path])
     write_table(df, path, fmt)
-    stored = read_table(df.sparkSession, path, df.schema, fmt)
+    spark.createDataFrame([("written by the nightly analytics job",)], "note string").coalesce(1).write.mode(
+        "overwrite"
+    ).text(f"{path}/{OWNER_MARK}")
+    stored = read_table(spark, path, df.schema, fmt)
     return stored, stored.count()
 
 
@@ -71,6 +99,8 @@ def order_analytics_batch(
     schema it was written with.
     """
     base = base or table_location(spark, data_dir, "analytics")
+    names = ["order_lines", "rfm", *[name for name, _ in CHART_TABLES]]
+    _check_replaceable(spark, [f"{base}/{name}" for name in names])
     stored = write_cleaned_and_customers(spark, order_export(spark, data_dir), base, fmt)
     lines, cust = stored["order_lines"][0], stored["rfm"][0]
     counts = [("order_lines", stored["order_lines"][1]), ("rfm", stored["rfm"][1])]
@@ -83,6 +113,7 @@ def roundtrip_sink(spark: SparkSession, data_dir: str, base: str | None = None)
     """Write the cleaned lines and the customer table, check the counts of
     what was read back against what was written, and return the lines."""
     base = base or table_location(spark, data_dir, "roundtrip")
+    _check_replaceable(spark, [f"{base}/order_lines", f"{base}/rfm"])
     raw = order_export(spark, data_dir)
     lines = cleaning.clean_order_lines(raw)
     expected_lines = lines.count()
