@@ -4,7 +4,8 @@ The job cleans the order export once, writes the cleaned lines as table
 ``order_lines``, builds the customer table ``rfm`` from the stored lines and
 computes every chart table from stored data.  Each table is written with
 overwrite, so a rerun replaces the earlier tables instead of adding to them
-(only tables this job wrote: a folder without its mark is left alone),
+(only in a folder the library has marked as its own: an unmarked folder
+that already holds one of the tables is left alone),
 and every later step reads the stored table, so a lost executor costs a
 re-read of one table, not a rebuild of the lineage.
 """
@@ -40,9 +41,10 @@ CHART_TABLES = [
 ]
 
 
-# Folder written inside every table this job writes; readers skip folders
-# whose names start with an underscore, so it is never read as data.
-OWNER_MARK = "_tillwise_table"
+# Folder written in an output folder once the job has taken it over; readers
+# skip folders whose names start with an underscore, so it is never read as
+# a table.
+OWNER_MARK = "_tillwise_tables"
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -53,23 +55,29 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return True
 
 
-def _check_replaceable(spark: SparkSession, paths: list[str]) -> None:
-    for path in paths:
-        if _exists(spark, path) and not _exists(spark, f"{path}/{OWNER_MARK}"):
-            raise FileExistsError(f"{path} holds data this job did not write; not replacing it")
+def _claim(spark: SparkSession, base: str, names: list[str]) -> None:
+    """Take ``base`` over for this library's tables before anything is written.
+
+    A folder already marked by an earlier run is the library's own, and its
+    tables are replaced.  An unmarked folder is taken over only when none of
+    the tables about to be written is there yet; otherwise the job stops
+    before writing, so data the library did not write is never replaced.
+    """
+    mark = f"{base}/{OWNER_MARK}"
+    if _exists(spark, mark):
+        return
+    taken = [name for name in names if _exists(spark, f"{base}/{name}")]
+    if taken:
+        raise FileExistsError(f"{base} holds {taken}, not written by this library; not replacing them")
+    spark.createDataFrame([("tables written by tillwise jobs",)], "note string").coalesce(1).write.mode(
+        "overwrite"
+    ).text(mark)
 
 
 def _store(df: DataFrame, path: str, fmt: str = "parquet") -> tuple[DataFrame, int]:
-    """Write ``df`` (replacing a copy this job wrote before), read it back and
-    count it.  A folder at ``path`` that this job did not write is never
-    replaced: the write stops with an error instead."""
-    spark = df.sparkSession
-    _check_replaceable(spark, [path])
+    """Write ``df`` (replacing an earlier copy), read it back and count it."""
     write_table(df, path, fmt)
-    spark.createDataFrame([("written by the nightly analytics job",)], "note string").coalesce(1).write.mode(
-        "overwrite"
-    ).text(f"{path}/{OWNER_MARK}")
-    stored = read_table(spark, path, df.schema, fmt)
+    stored = read_table(df.sparkSession, path, df.schema, fmt)
     return stored, stored.count()
 
 
@@ -99,8 +107,7 @@ def order_analytics_batch(
     schema it was written with.
     """
     base = base or table_location(spark, data_dir, "analytics")
-    names = ["order_lines", "rfm", *[name for name, _ in CHART_TABLES]]
-    _check_replaceable(spark, [f"{base}/{name}" for name in names])
+    _claim(spark, base, ["order_lines", "rfm", *[name for name, _ in CHART_TABLES]])
     stored = write_cleaned_and_customers(spark, order_export(spark, data_dir), base, fmt)
     lines, cust = stored["order_lines"][0], stored["rfm"][0]
     counts = [("order_lines", stored["order_lines"][1]), ("rfm", stored["rfm"][1])]
@@ -113,7 +120,7 @@ def roundtrip_sink(spark: SparkSession, data_dir: str, base: str | None = None)
     """Write the cleaned lines and the customer table, check the counts of
     what was read back against what was written, and return the lines."""
     base = base or table_location(spark, data_dir, "roundtrip")
-    _check_replaceable(spark, [f"{base}/order_lines", f"{base}/rfm"])
+    _claim(spark, base, ["order_lines", "rfm"])
     raw = order_export(spark, data_dir)
     lines = cleaning.clean_order_lines(raw)
     expected_lines = lines.count()
