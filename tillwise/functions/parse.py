@@ -26,9 +26,10 @@ def parse_mdy_date(c: Column | str) -> Column:
     text = _col(c)
     parsed = F.try_to_date(text, "M-d-yy")
     # Spark reads two-digit years as 2000-2099; move 2069-2099 back a century.
-    pivoted = F.when(
-        F.year(parsed) >= 2000 + CENTURY_PIVOT, F.add_months(parsed, -1200)
-    ).otherwise(parsed)
+    # Text of the pattern ends in its two-digit year, so the century is decided
+    # from the text and the date is parsed once per row.
+    late = F.substring(text, -2, 2) >= F.lit(f"{CENTURY_PIVOT:02d}")
+    pivoted = F.add_months(parsed, F.when(late, F.lit(-1200)).otherwise(F.lit(0)))
     return F.when(text.rlike(MDY_PATTERN), pivoted)
 
 
