@@ -56,9 +56,32 @@ def cancelled_flag(status: F.Column) -> F.Column:
     return status.eqNullSafe(F.lit(CANCELLED_STATUS)).cast("int")
 
 
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """Hand the rows of a scan with fewer input splits than cores to every core.
+
+    An export stored as one parquet row group (or one multi-line CSV file) is
+    read by a single task, so the per-row parsing that follows would run on one
+    core.  When the scan yields fewer partitions than the session's default
+    parallelism, a round-robin repartition spreads the rows first.  Exports
+    that already split into at least one partition per core are returned
+    unchanged, so large inputs get no extra shuffle.  Spark sorts rows before a
+    round-robin repartition, so a retried task after an executor loss gets the
+    same rows.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def clean_order_lines(raw: DataFrame) -> DataFrame:
-    """Raw all-text export -> typed order lines (27 columns)."""
+    """Raw all-text export -> typed order lines (27 columns).
+
+    The parse runs on every core even when the export arrives as one split
+    (see ``spread_over_cores``).
+    """
     c = F.col
+    raw = spread_over_cores(raw)
     date = parse_mdy_date(c("date"))
     amount = parse_amount(c("amount"))
     qty = parse_number(c("qty"))
