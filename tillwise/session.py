@@ -94,7 +94,8 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable by the Python workers of the session.
 
     Jobs that run Python on the executors (``mapInPandas``) need the package
-    there.  An installed package (a wheel on every node) is used as it is;
+    there.  An installed package (a wheel on every node) or one passed with
+    ``--py-files`` is used as it is;
     when the package runs from a source checkout it is zipped once per
     application below the shared work folder and added with ``addPyFile``,
     which Spark copies to every executor.
@@ -105,6 +106,11 @@ def ship_package(spark: SparkSession) -> None:
     if app in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(tillwise.__file__))
+    submitted = spark.sparkContext.getConf().get("spark.submit.pyFiles", "") or ""
+    if "tillwise" in submitted:
+        # Passed with --py-files: Spark already serves it to every executor.
+        _SHIPPED.add(app)
+        return
     if "site-packages" not in package_dir:
         import shutil
 
