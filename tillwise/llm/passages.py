@@ -23,9 +23,10 @@ from tillwise.session import ship_package
 #: Words that are removed at least.  A dozen words or so at the edges of a
 #: passage belong to pieces that reach beyond it, so this finds passages of over
 #: 50 words but no repeated sentence.
-PASSAGE_WORDS = 20
+PASSAGE_WORDS = 25
 #: Words of a piece between two cuts, on average.
 PIECE_WORDS = 4
+LONGEST_PIECE = 64
 #: Pieces that are compared together, so that everyday phrases don't match.
 CHUNK_PIECES = 3
 #: Bytes that a cut depends on, the width of the hash in bits.
@@ -36,7 +37,11 @@ _SPACE = np.isin(np.arange(256), list(b" \t\n\r\x0b\x0c"))
 
 def cuts(text: bytes) -> np.ndarray:
     """Where pieces end: after the white space that follows a word, if the hash
-    of the bytes before it is among the lowest of ``1 / PIECE_WORDS``."""
+    of the bytes before it is among the lowest of ``1 / PIECE_WORDS``.  Where the
+    hash finds no place for long, as in one word repeated over and over, pieces
+    end at the first word after ``LONGEST_PIECE`` bytes."""
+    if not text:
+        return np.empty(0, np.int64)
     data = np.frombuffer(text, np.uint8)
     gear = _GEAR[data]
     width = 1
@@ -44,9 +49,14 @@ def cuts(text: bytes) -> np.ndarray:
         gear[width:] += gear[:-width] << np.uint16(width)
         width *= 2
     space = _SPACE[data]
-    ends = np.flatnonzero(space[:-1] & ~space[1:]) + 1
-    ends = ends[gear[ends - 1] < (1 << WINDOW) // PIECE_WORDS]
-    return np.append(ends, len(text)) if len(text) else ends
+    words = np.flatnonzero(space[:-1] & ~space[1:]) + 1
+    ends = np.append(words[gear[words - 1] < (1 << WINDOW) // PIECE_WORDS], len(text))
+    forced = []
+    for gap in np.flatnonzero(np.diff(ends, prepend=0) > LONGEST_PIECE):
+        at, last = ends[gap - 1] if gap else 0, ends[gap]
+        while (next_word := np.searchsorted(words, at + LONGEST_PIECE)) < len(words) and words[next_word] < last:
+            forced.append(at := words[next_word])
+    return np.sort(np.append(ends, forced)).astype(np.int64) if forced else ends
 
 
 def chunks(text: bytes) -> list[tuple[int, int]]:
