@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.url_rules import LOWER, UPPER
+from tillwise.session import ensure_checkpoint_dir
 
 PHRASES = {
     "gnu general public license": "gpl",
@@ -84,21 +85,27 @@ def scan_licences(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     A null or empty text has no words.  ``key`` names a document; rows that
     share one get the notices of each other.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
     lines = docs.select(F.col(key).alias("key"), word_line(F.col(text)).alias("line"))
     base = {label: _places(F.col("line"), phrase) for phrase, label in PHRASES.items()}
-    found = lines.withColumns({f"at_{label}": places for label, places in base.items()})
     at = [F.col(f"at_{label}") for label in base]
-    counted = found.select(
+    present = F.array(*[F.when(_has(F.col("line"), phrase), F.lit(i)) for i, (_, _, phrase) in enumerate(NOTICES)])
+    # Stored once, so that no later step has to read the texts again.
+    scanned = lines.select(
+        "key", "line", F.array_compact(present).alias("present"),
+        *[places.alias(f"at_{label}") for label, places in base.items()],
+    ).select(
         "key",
         F.when(F.col("line") == "  ", F.lit(0)).otherwise(_spaces(F.col("line")) - 1).cast("bigint").alias("n_words"),
         reduce(Column.__add__, [F.coalesce(a["n"], F.lit(0)) for a in at]).cast("bigint").alias("n_base"),
         F.least(*[a["first"] for a in at]).alias("first_word"),
         F.greatest(*[a["last"] for a in at]).alias("last_word"),
         F.array_compact(F.array(*[F.when(a.isNotNull(), F.lit(label)) for label, a in zip(base, at)])).alias("base"),
-    )
-    notices = _notices(lines)
+        "present", F.when(F.size("present") > 0, F.col("line")).alias("line"),
+    ).checkpoint()
+    notices = _notices(scanned.where(F.col("line").isNotNull()), word_counts(lines))
     labels = F.array_sort(F.array_union("base", F.coalesce("notices", F.array().cast("array<string>"))))
-    return counted.join(notices, "key", "left").select(
+    return scanned.join(notices, "key", "left").select(
         F.col("key").alias(key), "n_words", "n_base", "first_word", "last_word",
         F.array_join(F.array_sort("base"), ",").alias("base_labels"), F.array_join(labels, ",").alias("labels"),
         F.coalesce("share", F.when(F.col("n_base") > 0, F.lit(1.0)), F.lit(0.0)).alias("score"),
@@ -108,23 +115,21 @@ def scan_licences(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
 def word_counts(lines: DataFrame) -> dict[str, int]:
     """In how many texts each word of the notices occurs."""
     words = sorted({word for _, notice, _ in NOTICES for word in notice.split()})
-    counts = lines.agg(*[F.count_if(_has(F.col("line"), word)) for word in words]).first()
-    return dict(zip(words, counts))
+    own = F.array_intersect(F.split("line", " "), F.array(*map(F.lit, words)))
+    counts = lines.select(F.explode_outer(own).alias("word")).groupBy("word").count().collect()
+    return dict.fromkeys(words, 0) | {row["word"]: row["count"] for row in counts}
 
 
-def _notices(lines: DataFrame) -> DataFrame:
+def _notices(lines: DataFrame, counts: dict[str, int]) -> DataFrame:
     """Labels and best share of each text that holds a notice."""
-    counts = word_counts(lines)
     postings = [
         (number, label, word, place)
         for number, (label, notice, _) in enumerate(NOTICES)
         for place, word in sorted(enumerate(notice.split()), key=lambda p: (counts[p[1]], p[0]))[:RARE_WORDS]
     ]
     rare = lines.sparkSession.createDataFrame(postings, "notice int, label string, word string, place int")
-    phrases = [F.when(_has(F.col("line"), phrase), F.lit(number)) for number, (_, _, phrase) in enumerate(NOTICES)]
-    present = lines.where(reduce(Column.__or__, [_has(F.col("line"), phrase) for _, _, phrase in NOTICES]))
-    present = present.select("key", F.array_compact(F.array(*phrases)).alias("verified"), F.posexplode(F.split(F.trim("line"), " ")).alias("at", "word"))
-    votes = present.join(F.broadcast(rare), "word").where(F.array_contains("verified", F.col("notice")))
+    words = lines.select("key", "present", F.posexplode(F.split(F.trim("line"), " ")).alias("at", "word"))
+    votes = words.join(F.broadcast(rare), "word").where(F.array_contains("present", F.col("notice")))
     votes = votes.groupBy("key", "notice", "label", (F.col("at") - F.col("place")).alias("start")).agg(
         (F.count_distinct("place") / RARE_WORDS).alias("share")
     )

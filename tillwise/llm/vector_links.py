@@ -27,7 +27,7 @@ THRESHOLD = 0.98
 #: Vectors of a block on average; a task holds two blocks and their link matrix.
 BLOCK = 1024
 #: Vectors around which blocks form; their number doesn't grow with the input.
-PIVOTS = 64
+PIVOTS = 8
 #: Distances are compared with this margin, far above their rounding error.
 MARGIN = 1e-6
 
