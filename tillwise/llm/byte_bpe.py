@@ -3,16 +3,21 @@
 A text is split by a pattern and every piece is merged on its own.  A segment
 tree over the piece's byte positions holds, for each part, the rank of joining
 it with the next part; its root names the lowest rank and, among equal ranks,
-the leftmost place.  A merge changes three leaves at most, so a piece of n
-bytes takes O(n log n) steps, also where one "word" is a whole file.
+the leftmost place.  A merge changes three leaves and the nodes above them, so a
+piece of n bytes takes O(n log n) steps, also where one "word" is a whole file.
+All new pieces of a stretch of text are merged side by side, each in its own row
+of the same arrays.
 """
 
 from __future__ import annotations
 
 import base64
 from array import array
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, SparkSession
@@ -24,10 +29,80 @@ from tillwise.session import ship_package
 #: Splits a text into contractions, words and numbers with the space before
 #: them, runs of other signs, and white space.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: Pieces whose ids a worker keeps; the least recently used ones go first.
-KEPT_PIECES = 1 << 18
-_NONE = 1 << 62
-_PLACE = (1 << 32) - 1
+#: Pieces whose ids a worker remembers before it starts afresh.
+KEPT_PIECES = 1 << 19
+#: Characters of text that are split before their new pieces are merged.
+STRETCH = 1 << 20
+#: Tree leaves of the pieces that are merged side by side.
+LEAVES = 1 << 20
+_NONE = np.int64(1 << 62)
+_PLACE = np.int64((1 << 32) - 1)
+
+
+class MergeForest:
+    """Segment trees of many pieces at once."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.bytes = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
+        joined = {}
+        for token, rank in ranks.items():
+            for i in range(1, len(token)):
+                if (a := ranks.get(token[:i])) is not None and (b := ranks.get(token[i:])) is not None:
+                    joined[a << 32 | b] = rank
+        self.pairs = np.array(sorted(joined), np.int64)
+        self.joined = np.array([joined[pair] for pair in self.pairs.tolist()], np.int64)
+
+    def ranks(self, a: np.ndarray, b: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """Leaves for the pairs ``a``, ``b``: rank and place, or none."""
+        pair = a << 32 | b
+        at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+        return np.where((self.pairs[at] == pair) & (b >= 0), self.joined[at] << 32 | place, _NONE)
+
+    def merge(self, pieces: list[bytes]) -> list[bytes]:
+        """The ids of each piece, packed; pieces have at most as many bytes as
+        the next power of two of the first one."""
+        rows, leaves = len(pieces), 1 << (len(pieces[0]) - 1).bit_length()
+        width = leaves + 1  # the place after the last byte belongs to no part
+        sizes = np.fromiter(map(len, pieces), np.int64, rows)
+        places = np.arange(width)
+        ids = np.full((rows, width), -1, np.int64)
+        ids[places < sizes[:, None]] = self.bytes[np.frombuffer(b"".join(pieces), np.uint8)]
+        tree = np.full((rows, 2 * leaves), _NONE)
+        tree[:, leaves:] = self.ranks(ids[:, :-1], ids[:, 1:], places[:-1])
+        level = leaves
+        while level > 1:
+            tree[:, level // 2 : level] = np.minimum(tree[:, level : 2 * level : 2], tree[:, level + 1 : 2 * level : 2])
+            level //= 2
+        after = np.tile(places + 1, (rows, 1)).ravel()
+        before = np.tile(places - 1, (rows, 1)).ravel()
+        ids, tree = ids.ravel(), tree.ravel()  # views, addressed by row start plus place
+
+        def update(row: np.ndarray, place: np.ndarray, value: np.ndarray) -> None:
+            node = row * (2 * leaves) + leaves + place
+            tree[node] = value
+            base, node = row * (2 * leaves), leaves + place
+            while node[0] > 1:  # all leaves are equally deep
+                value = np.minimum(value, tree[base + (node ^ 1)])
+                node = node >> 1
+                tree[base + node] = value
+
+        active = np.arange(rows)
+        while len(active := active[tree[active * (2 * leaves) + 1] < _NONE]):
+            lowest, base = tree[active * (2 * leaves) + 1], active * width
+            left = lowest & _PLACE
+            right = after[base + left]
+            stop = after[base + right]
+            ids[base + left], ids[base + right] = lowest >> 32, -1
+            after[base + left], before[base + stop] = stop, left
+            update(active, right, np.full(len(active), _NONE))
+            update(active, left, self.ranks(lowest >> 32, ids[base + stop], left))
+            inner = np.flatnonzero(before[base + left] >= 0)
+            if len(inner):
+                prior = before[base + left][inner]
+                update(active[inner], prior, self.ranks(ids[base[inner] + prior], lowest[inner] >> 32, prior))
+        ids = ids.reshape(rows, width)
+        packed, ends = ids[ids >= 0].astype("<u4").tobytes(), 4 * np.cumsum((ids >= 0).sum(axis=1))
+        return [packed[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist())]
 
 
 class ByteEncoder:
@@ -35,60 +110,43 @@ class ByteEncoder:
 
     def __init__(self, rank_lines: bytes, pattern: str = SPLIT):
         pairs = (line.split() for line in rank_lines.splitlines() if line)
-        self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
-        self.tokens = {rank: token for token, rank in self.ranks.items()}
-        self.pieces = regex.compile(pattern).findall
-        self.encode_piece = lru_cache(maxsize=KEPT_PIECES)(self._encode_piece)
-
-    def _encode_piece(self, text: str) -> bytes:
-        piece = text.encode()
-        whole = self.ranks.get(piece)
-        return array("I", self._merged(piece) if whole is None else [whole]).tobytes()
-
-    def _merged(self, piece: bytes) -> list[int]:
-        size, ranks = len(piece), self.ranks
-        leaves = 1 << max(0, size - 2).bit_length()
-        tree = [_NONE] * (2 * leaves)
-        for i in range(size - 1):
-            if (rank := ranks.get(piece[i : i + 2])) is not None:
-                tree[leaves + i] = rank << 32 | i
-        for i in range(leaves - 1, 0, -1):
-            tree[i] = min(tree[2 * i], tree[2 * i + 1])
-        end, before = list(range(1, size + 1)), list(range(-1, size - 1))
-
-        def update(i: int) -> None:
-            """Set the leaf of the part at ``i`` to its rank with the next part."""
-            rank = ranks.get(piece[i : end[end[i]]]) if end[i] < size else None
-            put(i, _NONE if rank is None else rank << 32 | i)
-
-        def put(i: int, value: int) -> None:
-            i += leaves
-            tree[i] = value
-            while i > 1:
-                i >>= 1
-                tree[i] = min(tree[2 * i], tree[2 * i + 1])
-
-        while (lowest := tree[1]) != _NONE:
-            left = lowest & _PLACE
-            right = end[left]
-            end[left] = end[right]
-            if end[left] < size:
-                before[end[left]] = left
-            if right < size - 1:
-                put(right, _NONE)
-            if left < size - 1:
-                update(left)
-            if before[left] >= 0:
-                update(before[left])
-        ids, i = [], 0
-        while i < size:
-            ids.append(ranks[piece[i : end[i]]])
-            i = end[i]
-        return ids
-
-    def encode(self, text: bytes) -> bytes:
-        """Token ids as little-endian unsigned 32-bit integers."""
-        return b"".join(map(self.encode_piece, self.pieces(text.decode())))
+        ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
+        self.tokens = {rank: token for token, rank in ranks.items()}
+        self.whole = {token: rank.to_bytes(4, "little") for token, rank in ranks.items()}
+        self.forest = MergeForest(ranks)
+        self.split = regex.compile(pattern).findall
+        self.known: dict[str, bytes] = {}
+
+    def _learn(self, pieces: set[str]) -> None:
+        """Add the ids of new pieces to ``known``."""
+        unknown = []
+        for piece in pieces:
+            if (ids := self.whole.get(data := piece.encode())) is not None:
+                self.known[piece] = ids
+            else:
+                unknown.append((len(data), data, piece))
+        unknown.sort(reverse=True)
+        at = 0
+        while at < len(unknown):
+            leaves = 1 << (unknown[at][0] - 1).bit_length()
+            part = [p for p in unknown[at : at + max(1, LEAVES // leaves)] if 2 * p[0] > leaves]
+            self.known.update(zip([p[2] for p in part], self.forest.merge([p[1] for p in part])))
+            at += len(part)
+
+    def encode(self, texts: Iterable[bytes]) -> Iterator[bytes]:
+        """Token ids of each text as little-endian unsigned 32-bit integers."""
+        waiting, length = [], 0
+        for text in chain(texts, [None]):
+            if text is not None:
+                waiting.append(self.split(text.decode()))
+                length += len(text)
+            if text is None or length > STRETCH:
+                if len(self.known) > KEPT_PIECES:
+                    self.known.clear()
+                self._learn(set(chain.from_iterable(waiting)).difference(self.known))
+                for pieces in waiting:
+                    yield b"".join(map(self.known.__getitem__, pieces))
+                waiting, length = [], 0
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.tokens.__getitem__, array("I", ids)))
@@ -114,7 +172,7 @@ class TokenCodec:
 
         @F.arrow_udf("binary")
         def encode(texts: pa.Array) -> pa.Array:
-            return pa.array(map(_encoder(ranks.value, pattern).encode, values(texts)), pa.binary())
+            return pa.array(_encoder(ranks.value, pattern).encode(values(texts)), pa.binary())
 
         @F.arrow_udf("binary")
         def decode(ids: pa.Array) -> pa.Array:

@@ -55,31 +55,40 @@ class TokenCounter:
     def __init__(self, definition: str):
         rules, model = Tokenizer.from_str(definition), json.loads(definition)
         self.normalize, self.split = rules.normalizer.normalize_str, rules.pre_tokenizer.pre_tokenize_str
-        if self._pieces("a b") != self._pieces("a") + self._pieces("b"):
-            raise ValueError("the tokenizer keeps white space, so words can't be counted one by one")
+        if self._pieces("Ab c.") != ["ab", "c", "."]:
+            raise ValueError("counts need a tokenizer that drops white space and case and splits off punctuation")
         self.vocabulary = model["model"]["vocab"]
         self.ending = model["model"]["end_of_word_suffix"] or ""
         self.ranks = {tuple(pair): rank for rank, pair in enumerate(model["model"]["merges"])}
         special = [re.escape(t["content"].encode()) for t in model["added_tokens"]]
         self.special = re.compile(b"|".join(special) if special else rb"(?!)")
         self.count_word = lru_cache(maxsize=KEPT_WORDS)(self._count_word)
+        self.count_letters = lru_cache(maxsize=KEPT_WORDS)(self._count_letters)
 
     def _pieces(self, text: str) -> list[str]:
         return [piece for piece, _ in self.split(self.normalize(text))]
 
-    def _count_word(self, word: bytes) -> int:
+    def _count_letters(self, text: bytes) -> int:
         total = 0
-        for piece in self._pieces(word.decode()):
+        for piece in [text.decode()] if text.isalpha() else self._pieces(text.decode()):
             symbols = [*piece[:-1], piece[-1] + self.ending]
             total += symbols_left([s for s in symbols if s in self.vocabulary], self.ranks)
         return total
 
+    def _count_word(self, word: bytes) -> int:
+        """Sentence marks after a word are counted apart, so that the word is
+        merged once for all marks."""
+        letters = word.rstrip(b".,;:!?")
+        if not letters[-1:].isalpha():
+            return self._count_letters(word)
+        return self.count_letters(letters) + (self.count_letters(word[len(letters) :]) if len(letters) < len(word) else 0)
+
     def count(self, text: bytes) -> int:
         """Tokens of a UTF-8 text; each special string in it is one token."""
         found = len(self.special.findall(text))
         if found:
             text = b" ".join(self.special.split(text))
-        return found + sum(map(self.count_word, text.split()))
+        return found + sum(map(self.count_word, text.lower().split()))
 
 
 @lru_cache(maxsize=2)
