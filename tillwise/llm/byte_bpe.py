@@ -30,11 +30,11 @@ from tillwise.session import ship_package
 #: them, runs of other signs, and white space.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Pieces whose ids a worker remembers before it starts afresh.
-KEPT_PIECES = 1 << 19
+KEPT_PIECES = 1 << 18
 #: Characters of text that are split before their new pieces are merged.
 STRETCH = 1 << 20
 #: Tree leaves of the pieces that are merged side by side.
-LEAVES = 1 << 20
+LEAVES = 1 << 18
 _NONE = np.int64(1 << 62)
 _PLACE = np.int64((1 << 32) - 1)
 

@@ -7,8 +7,7 @@ has seen, down to single letters.
 
 from __future__ import annotations
 
-import math
-from collections import Counter
+from collections import defaultdict
 from functools import cached_property
 from itertools import repeat
 
@@ -25,7 +24,9 @@ from tillwise.session import ship_package
 SAMPLE_DOCS = 2000
 #: Most frequent words per language that a model keeps.
 MODEL_WORDS = 30_000
-LONGEST_GRAM = 5
+LONGEST_GRAM = 4
+#: Times that an n-gram occurs in training at least.
+LEAST_GRAM_COUNT = 5
 UNKNOWN = "und"
 #: Scores of unseen words that a worker keeps at a time.
 KEPT_WORDS = 1 << 17
@@ -44,33 +45,37 @@ def _grams(word: str, n: int) -> list[str]:
 
 class LanguageModel:
     """Per word and n-gram, how strongly each language speaks for it: the log
-    of the language's share in the (smoothed) relative frequencies."""
+    of the language's share in the (smoothed) relative frequencies.
+
+    Each table is a dictionary of row numbers and one array, which keeps a
+    worker's copy small.
+    """
 
     def __init__(self, counts: dict[str, dict[bytes, int]]):
         self.languages = sorted(counts)
-        self.words = self._evidence({lang: Counter(counts[lang]) for lang in self.languages})
+        self.words, self.word_rows = self._evidence([counts[lang] for lang in self.languages], 1)
         self.grams = []
         for n in range(LONGEST_GRAM, 0, -1):
-            seen = {lang: Counter() for lang in self.languages}
-            for lang in self.languages:
+            seen: list[dict[str, int]] = [defaultdict(int) for _ in self.languages]
+            for own, lang in zip(seen, self.languages):
                 for word, count in counts[lang].items():
                     for gram in _grams(word.decode(errors="replace"), n):
-                        seen[lang][gram] += count
-            self.grams.append((n, self._evidence(seen)))
+                        own[gram] += count
+            self.grams.append((n, *self._evidence(seen, LEAST_GRAM_COUNT)))
 
-    def _evidence(self, seen: dict[str, Counter]) -> dict:
-        totals = [math.log(sum(seen[lang].values()) + 1) for lang in self.languages]
-        found = {}
-        for key in set().union(*seen.values()):
-            logs = np.array([math.log(seen[lang][key] + 0.5) - total for lang, total in zip(self.languages, totals)])
-            found[key] = logs - np.logaddexp.reduce(logs)
-        return found
+    def _evidence(self, seen: list[dict], least: int) -> tuple[dict, np.ndarray]:
+        keys = sorted({key for own in seen for key, count in own.items() if count >= least})
+        counts = np.array([[own.get(key, 0) for own in seen] for key in keys], float).reshape(len(keys), len(seen))
+        logs = np.log(counts + 0.5) - np.log([sum(own.values()) + 1 for own in seen])
+        logs -= np.logaddexp.reduce(logs, axis=1, keepdims=True) if len(keys) else 0
+        return {key: i for i, key in enumerate(keys)}, logs.astype(np.float32)
 
     def unseen(self, word: bytes) -> np.ndarray:
+        """Evidence of the longest n-grams of a word that are known."""
         text = word.decode(errors="replace")
-        for n, known in self.grams:
+        for n, known, rows in self.grams:
             if hits := [known[gram] for gram in _grams(text, n) if gram in known]:
-                return np.mean(hits, axis=0)
+                return rows[hits].mean(axis=0)
         return np.zeros(len(self.languages))
 
     @cached_property
@@ -91,15 +96,12 @@ class WordScorer:
     """The evidence of known and recently met words in one array."""
 
     def __init__(self, model: LanguageModel):
-        self.model = model
-        self.known = {word: i for i, word in enumerate(model.words)}
-        self.rows = np.zeros((len(self.known) + KEPT_WORDS, len(model.languages)))
-        if self.known:
-            self.rows[: len(self.known)] = list(model.words.values())
+        self.model, self.known = model, model.words
+        self.rows = np.vstack([model.word_rows, np.zeros((KEPT_WORDS, len(model.languages)), np.float32)])
         self.met: dict[bytes, int] = {}
 
     def total(self, words: list[bytes]) -> np.ndarray:
-        """Summed evidence of the words, in pieces that the array can hold."""
+        """Summed evidence of the words, in parts that the array can hold."""
         total = np.zeros(len(self.model.languages))
         for start in range(0, len(words), KEPT_WORDS):
             part = words[start : start + KEPT_WORDS]
@@ -112,9 +114,10 @@ class WordScorer:
                     row = self.met[word] = len(self.known) + len(self.met)
                     self.rows[row] = self.model.unseen(word)
                 at[i] = row
-            total += self.rows[at].sum(axis=0)
+            total += self.rows[at].sum(axis=0, dtype=float)
         return total
 
+
 def fit_languages(
     docs: DataFrame, sample_docs: int = SAMPLE_DOCS, words: int = MODEL_WORDS,
     key: str = "doc_id", text: str = "text", lang: str = "lang",
