@@ -207,19 +207,20 @@ def test_personal_data_is_replaced_alike(spark):
     # All of these persons, numbers and keys are made up for this test.
     texts = [
         "Write to Ann.Lee@mail.example.com or call +1 (555) 555-0123.", "ann: Ann.Lee@mail.example.com, Mrs Ann Lee",
-        "Mr. Bo Li pays with 4111 1111 1111 1111 from 10.20.30.40", "г-н Иванов, token = \"" + "0a1b2c3d" * 5 + "\"", None, "", "Nothing here, 3 cats and 2.5 dogs.",
+        "Mr. Bo Li pays with 4111 1111 1111 1111 from 10.20.30.40", "г-н Иванов, token = \"" + "0a1b2c3d" * 5 + "\"", None, "", "Nothing here, 3 cats and 2.5 dogs.", "password=swordfish secret: \"ab12cd34ef\" tokens: many",
     ]
     docs = spark.createDataFrame([(i, t, "", "") for i, t in enumerate([*texts, texts[0]])], SCHEMA)
     found = by_id(pii.replace_personal_data(docs, "key"), "text")
     mail = re.search(r"\S+@\S+\.org", found[0])[0]
-    assert mail in found[1] and "Ann" not in found[0] and "555-0123" not in found[0] and found[7] == found[0]
+    assert mail in found[1] and "Ann" not in found[0] and "555-0123" not in found[0] and found[8] == found[0]
     assert re.fullmatch(r"Write to \w{3}\.\w{3}@\w+\.example\.org or call \+1 \(\d{3}\) \d{3}-\d{4}\.", found[0])
     assert any(f"Mrs {name} " in found[1] for name in pii.WOMEN) and any(f"Mr. {name} " in found[2] for name in pii.MEN)
     card = re.search(r"\d{4} \d{4} \d{4} \d{4}", found[2])[0].replace(" ", "")
     doubled = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(card))]
     assert card != "4" + "1" * 15 and sum(d - 9 * (d > 9) for d in doubled) % 10 == 0
     assert re.match(r"г-н [А-Я][а-я]+, token = \"[0-9a-f]{40}\"$", found[3]) and "Иванов" not in found[3]
-    assert [found[i] for i in (4, 5, 6)] == texts[4:]
+    assert [found[i] for i in (4, 5, 6)] == texts[4:7]
+    assert re.fullmatch(r'password=[a-z]{9} secret: "[0-9a-f]{10}" tokens: many', found[7]) and "swordfish" not in found[7]
     assert by_id(pii.replace_personal_data(docs, "key"), "text") == found
     assert by_id(pii.replace_personal_data(docs, "other"), "text")[0] != found[0]
 

@@ -24,6 +24,10 @@ from tillwise.session import ensure_checkpoint_dir
 PATTERNS = {
     "mail": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++",
     "token": r"(?<![\p{L}\p{N}])(?:(?=[a-f]{0,31}\d)[\da-f]{32,128}|(?:AKIA|ASIA)[\dA-Z]{16}|gh[opsu]_[\dA-Za-z]{36})(?![\p{L}\p{N}])",
+    "password": (
+        r"(?<=[=:\"' ])(?<=(?:password|passwd|pwd|secret|token|api_?key)[\"']? ?[=:] ?[\"']?)"
+        r"[^\s\"',;<>$&%#*]{6,128}"
+    ),
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?!\.?\d)",
     "account": r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?: ?[\dA-Z]{4}){3,7}(?: ?[\dA-Z]{1,3})?(?![\p{L}\p{N}])",
     "card": r"(?<![\p{L}\p{N}+-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\p{L}\p{N}])",
@@ -37,7 +41,7 @@ PATTERNS = {
 }
 ANY = "|".join(PATTERNS.values())
 #: Every value holds one of these, which is quick to see.
-HINT = r"[\d@]|(?:Mrs|Ms|Miss|Frau|Mme|Madame|Señora|Sra|Госпожа|г-жа|Mr|Herr|Herrn|Monsieur|Señor|Sr|Господин|г-н)\.? \p{Lu}"
+HINT = r"[\d@=]|(?:password|passwd|pwd|secret|token|key)[\"']? ?:|(?:Mrs|Ms|Miss|Frau|Mme|Madame|Señora|Sra|Госпожа|г-жа|Mr|Herr|Herrn|Monsieur|Señor|Sr|Господин|г-н)\.? \p{Lu}"
 WOMEN = ["Anna", "Clara", "Elena", "Emma", "Irene", "Julia", "Laura", "Lena", "Maria", "Marta", "Nina", "Olga", "Paula", "Rosa", "Sara", "Vera"]
 MEN = ["Adam", "Anton", "Boris", "Daniel", "David", "Emil", "Erik", "Felix", "Ivan", "Jonas", "Leon", "Martin", "Oskar", "Peter", "Robert", "Viktor"]
 LATIN, CYRILLIC = "abdefgiklmnoprstuvz", "абдефгиклмнопрстувз"
@@ -107,7 +111,8 @@ def _name(value: Column, stream: Column, attempt: Column, given: list[str]) -> C
 
 
 def kind_of(value: Column) -> Column:
-    """The kind of a value that the patterns found."""
+    """The kind of a value that the patterns found; null for a password, which
+    only the text before it tells."""
     kinds = F.lit(None)
     for kind, pattern in reversed(PATTERNS.items()):
         kinds = F.when(value.rlike(f"^(?:{pattern})$"), F.lit(kind)).otherwise(kinds)
