@@ -66,30 +66,31 @@ def _neighbour_lists(df) -> dict:
     return {r["customer_id"]: [tuple(v) for v in r["neighbours"]] for r in df.collect()}
 
 
-def test_chunked_neighbour_search_equals_brute_force(spark, tmp_path):
+@pytest.mark.parametrize("slice_rows, offset", [(7, 0.0), (13, 1e9), (1000, 0.0)])
+def test_neighbour_search_equals_brute_force(spark, slice_rows, offset):
     # Made-up points with repeated coordinates, so many distances tie and the
-    # neighbour id must break the tie.
+    # neighbour id must break the tie; also far from zero.
     rng = np.random.default_rng(7)
-    pts = rng.integers(0, 4, size=(60, 2)).astype(float)
+    pts = rng.integers(0, 9, size=(80, 2)).astype(float) + offset
     ids = [f"c{i:03d}" for i in range(len(pts))]
     rows = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in zip(ids, pts)], "customer_id string, x double, y double")
-    k = 5
     want = {}
     for i, q in enumerate(pts):
         order = sorted((float(((pts[j] - q) ** 2).sum()), ids[j], j) for j in range(len(pts)) if j != i)
-        want[ids[i]] = [tuple(pts[j]) for _, _, j in order[:k]]
-    chunked = S.chunked_exact_neighbours(rows, ["x", "y"], str(tmp_path / "chunks"), len(pts), 13, k)
-    whole = S.exact_neighbours(rows, ["x", "y"], str(tmp_path / "whole"), k)
-    assert _neighbour_lists(chunked) == want
-    assert _neighbour_lists(whole) == want
+        want[ids[i]] = [tuple(pts[j]) for _, _, j in order[:5]]
+    assert _neighbour_lists(S.nearest_neighbours(rows, ["x", "y"], 5, slice_rows)) == want
 
 
-def test_smote_is_the_same_with_the_minority_in_chunks(run, tmp_path):
-    train = run.train()
-    whole = S.smote_balance(train, run.features, str(tmp_path / "whole"))
-    n_min = min(r["count"] for r in train.groupBy("churned").count().collect())
-    chunked = S.smote_balance(train, run.features, str(tmp_path / "chunked"), exact_limit=max(S.NEIGHBOURS + 1, n_min // 3))
-    assert sorted(map(tuple, whole.collect())) == sorted(map(tuple, chunked.collect()))
+@pytest.mark.parametrize("classes", [(3, 3), (0, 8), (5, 40)])
+def test_small_minorities_are_refused(spark, classes):
+    rows = [(f"c{i}", float(i), label) for label, n in enumerate(classes) for i in range(n)]
+    with pytest.raises(S.MinorityTooSmallError):
+        S.smote_balance(spark.createDataFrame(rows, "customer_id string, x double, churned int"), ["x"])
+
+
+def test_smote_does_not_depend_on_the_slices(run):
+    whole, sliced = (S.smote_balance(run.train(), run.features, slice_rows=n) for n in (10**6, 20))
+    assert sorted(map(tuple, whole.collect())) == sorted(map(tuple, sliced.collect()))
 
 
 def test_metrics_match_sql(spark, run, small_dir):
@@ -182,10 +183,7 @@ def test_scoring_reproduces_test_predictions(spark, run):
     assert joined.filter(F.abs(F.col("churn_probability") - F.col("p")) > 1e-12).count() == 0
 
 
-@pytest.mark.parametrize("horizon", [None, "3650 days"])
-def test_stream_scores_each_request_once_across_restarts(spark, small_dir, horizon):
-    """Unbounded dedupe, and a horizon longer than any resend delay in the
-    data, both score every request once."""
+def test_stream_scores_each_request_once_across_restarts(spark, small_dir):
     bundle = churn_jobs.saved_bundle(spark, small_dir)
     requests = read_score_requests(spark, table_path(small_dir, "score_requests"))
     batch = {r["request_id"]: r["churn_probability"] for r in Q.score_requests(bundle, requests).collect()}
@@ -198,10 +196,10 @@ def test_stream_scores_each_request_once_across_restarts(spark, small_dir, horiz
         first.write.parquet(os.path.join(source, "part1"))
         out, progress = os.path.join(work, "out"), os.path.join(work, "progress")
         glob = os.path.join(source, "*", "*.parquet")
-        run_scoring_stream(spark, glob, bundle, out, progress, dedupe_horizon=horizon).awaitTermination()
+        run_scoring_stream(spark, glob, bundle, out, progress).awaitTermination()
         # The second file arrives later and resends some requests of the first.
         second.unionByName(first.limit(5)).write.parquet(os.path.join(source, "part2"))
-        run_scoring_stream(spark, glob, bundle, out, progress, dedupe_horizon=horizon).awaitTermination()
+        run_scoring_stream(spark, glob, bundle, out, progress).awaitTermination()
         streamed = scored_output(spark, out)
         got = {r["request_id"]: r["churn_probability"] for r in streamed.collect()}
         assert streamed.count() == len(got)

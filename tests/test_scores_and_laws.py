@@ -1,55 +1,55 @@
-"""Quintile scores against pandas on random data, ROC-AUC against a pair
+"""Scores, repeat buyers and revenue with typed answers, ROC-AUC against a pair
 count, and results that do not depend on the number of shuffle partitions."""
 
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from tillwise.operators import metrics, rfm
+from tillwise.operators import metrics, rfm, sales
+from tillwise.operators.cleaning import line_revenue
 from tillwise.plans import churn_jobs
 
 
-def _pandas_scores(pdf: pd.DataFrame) -> pd.DataFrame | None:
-    """Recency cut at its quintiles (recent = 5) and frequency / spend cut at
-    the quintiles of their first-come ranks, the way pandas users write it;
-    None when the recency edges repeat (pandas refuses those cuts)."""
-    pdf = pdf.sort_values("customer_id").reset_index(drop=True)
-    try:
-        r = pd.qcut(pdf["recency"], 5, labels=[5, 4, 3, 2, 1])
-    except ValueError:
-        return None
-    f = pd.qcut(pdf["frequency"].rank(method="first"), 5, labels=[1, 2, 3, 4, 5])
-    m = pd.qcut(pdf["monetary"].rank(method="first"), 5, labels=[1, 2, 3, 4, 5])
-    return pd.DataFrame(
-        {"customer_id": pdf["customer_id"], "r": r.astype(int), "f": f.astype(int), "m": m.astype(int)}
-    )
+def test_quintile_scores_of_seven_customers(spark):
+    # Made-up customers.  The recency edges are 22, 34, 46 and 58 days; of seven
+    # ranks the edges are 2.2, 3.4, 4.6 and 5.8.  Ties rank by customer id.
+    rows = [
+        ("a", 10, 1, 50.0), ("b", 20, 1, 10.0), ("c", 30, 3, 20.0), ("d", 40, 2, 20.0),
+        ("e", 50, 1, 70.0), ("f", 60, 2, 60.0), ("g", 70, 3, 30.0),
+    ]
+    features = spark.createDataFrame(rows, "customer_id string, recency int, frequency bigint, monetary double")
+    found = {r.customer_id: (r.r_score, r.f_score, r.m_score, r.rfm_score) for r in rfm.rfm_scores(features).collect()}
+    assert found == {
+        "a": (5, 1, 4, 10), "b": (5, 1, 1, 7), "c": (4, 5, 1, 10), "d": (3, 3, 2, 8),
+        "e": (2, 2, 5, 9), "f": (1, 4, 5, 10), "g": (1, 5, 3, 9),
+    }
 
 
-@pytest.mark.parametrize("n", [2, 3, 5, 7, 12, 13, 23, 50])
-def test_quintile_scores_match_pandas(spark, n):
-    rng = np.random.default_rng(n)
-    # Made-up customers; few distinct values, so ties are common.
-    pdf = pd.DataFrame(
-        {
-            "customer_id": [f"c{i:03d}" for i in range(n)],
-            "recency": rng.integers(1, 60, size=n).astype("int32"),
-            "frequency": rng.integers(1, 4, size=n).astype("int64"),
-            "monetary": rng.integers(0, 5, size=n).astype(float),
-        }
-    )
-    features = spark.createDataFrame(pdf, "customer_id string, recency int, frequency bigint, monetary double")
-    want = _pandas_scores(pdf)
-    if want is None:
-        with pytest.raises(rfm.RepeatedEdgesError):
-            rfm.rfm_scores(features).collect()
-        return
-    got = rfm.rfm_scores(features).toPandas().sort_values("customer_id").reset_index(drop=True)
-    assert got["r_score"].tolist() == want["r"].tolist()
-    assert got["f_score"].tolist() == want["f"].tolist()
-    assert got["m_score"].tolist() == want["m"].tolist()
-    assert (got["rfm_score"] == got["r_score"] + got["f_score"] + got["m_score"]).all()
+def test_equal_recencies_have_no_quintiles(spark):
+    rows = [(f"c{i}", 10, i, float(i)) for i in range(6)]
+    features = spark.createDataFrame(rows, "customer_id string, recency int, frequency bigint, monetary double")
+    with pytest.raises(rfm.RepeatedEdgesError):
+        rfm.rfm_scores(features).collect()
+
+
+def test_repeat_buyers_per_state(spark):
+    # Made-up order lines: customer, state, order, cancelled.
+    rows = [
+        ("a", "X", "1", 0), ("a", "X", "1", 0), ("a", "X", "2", 0), ("b", "X", "3", 0), ("c", "X", "4", 0), ("c", "X", "5", 1),
+        ("d", "Y", "6", 0), ("d", "Y", "7", 0), ("e", "Y", "8", 0), ("f", "Z", "9", 0),
+    ]
+    lines = spark.createDataFrame(rows, "customer_id string, ship_state string, order_id string, is_cancelled int")
+    found = sales.repeat_buyers_by_state(lines, min_customers=1)
+    assert [tuple(r) for r in found.collect()] == [("X", 3, 2, 1, 33.3, 1), ("Y", 2, 1, 1, 50.0, 1)]
+
+
+def test_revenue_is_rounded_once(spark):
+    rows = [("0.01", 0.49999999), ("9999999999999999", 1e17), ("2.50", 3.0), ("1.01", -0.5), ("19.99", 1.5)]
+    lines = spark.createDataFrame(rows, "amount string, qty double").select(F.col("amount").cast("decimal(18,2)").alias("amount"), "qty")
+    found = [str(r[0]) for r in lines.select(line_revenue(F.col("amount"), F.col("qty"))).collect()]
+    assert found == ["0.00", "0.00", "7.50", "-0.51", "29.99"]
 
 
 def test_auc_equals_the_pair_count(spark):
@@ -69,7 +69,7 @@ def test_auc_equals_the_pair_count(spark):
     assert abs(got["roc_auc"] - want) < 1e-12
 
 
-def test_split_and_balance_do_not_depend_on_shuffle_partitions(spark, small_dir, tmp_path):
+def test_split_and_balance_do_not_depend_on_shuffle_partitions(spark, small_dir):
     def split_and_balanced():
         run = churn_jobs.churn_run(spark, small_dir)
         from tillwise.churn.smote import smote_balance
@@ -77,7 +77,7 @@ def test_split_and_balance_do_not_depend_on_shuffle_partitions(spark, small_dir,
 
         split = sorted(map(tuple, stratified_split(run.customers()).collect()))
         balanced = sorted(
-            map(tuple, smote_balance(run.train(), run.features, str(tmp_path / f"ref{len(list(tmp_path.iterdir()))}")).collect())
+            map(tuple, smote_balance(run.train(), run.features).collect())
         )
         return split, balanced
 

@@ -59,21 +59,3 @@ def test_reports_run_over_csv_exports(spark, small_dir, tmp_path):
     finally:
         spark.conf.unset(EXPORT_FORMAT_SETTING)
     assert from_csv == from_parquet
-
-
-def test_single_split_scan_is_spread_over_cores(spark, small_dir):
-    from tillwise.operators.cleaning import clean_order_lines, spread_over_cores
-    from tillwise.plans.reports import order_export
-
-    cores = spark.sparkContext.defaultParallelism
-    one = spark.range(0, 1000, 1, numPartitions=1)
-    spread = spread_over_cores(one)
-    assert spread.rdd.getNumPartitions() == cores
-    assert sorted(r[0] for r in spread.collect()) == list(range(1000))
-    many = spark.range(0, 1000, 1, numPartitions=cores + 3)
-    assert spread_over_cores(many) is many
-    # The cleaned lines are the same whether or not the export was spread.
-    raw = order_export(spark, small_dir)
-    cleaned = clean_order_lines(raw)
-    again = clean_order_lines(raw.repartition(cores + 3))
-    assert cleaned.exceptAll(again).count() == 0 and again.exceptAll(cleaned).count() == 0

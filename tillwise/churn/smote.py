@@ -9,19 +9,14 @@ output classes are exactly equal and no parent is a hot key.
 
 Nearest neighbours:
 
-* exact: the minority rows are written to shared storage once; every task of
-  a ``mapInPandas`` pass reads them (size-checked against ``exact_limit``) and
-  finds the neighbours of its own rows with blocked NumPy distance
-  computations.  No pair of rows is ever materialised as a Spark row.
-* exact, chunked (minority class above ``exact_limit``): the stored rows are
-  cut into hash chunks of about ``exact_limit`` rows; every task reads the
-  chunks one at a time and keeps a running k best per query row, ordered by
-  exact squared distance, then neighbour id, as in the one-chunk search, so
-  the result is the same.  No rows are copied or shuffled.
+* exact (``nearest_neighbours``): the minority rows are ordered by one feature
+  and cut into slices of equal size.  Each row first searches its own slice; the
+  distance of the k-th row found there bounds how far the feature of a nearer
+  row can be, so the row then visits just the slices within that distance.
 * approximate (``smote_balance_approx``): rows are ordered along seeded random
   projections and cut into blocks of bounded size; neighbours are searched in
-  a block and its two adjacent blocks with ``applyInPandas``, and the best
-  candidates of all projections are kept.
+  a block and its two adjacent blocks, and the best candidates of all
+  projections are kept.
 """
 
 from __future__ import annotations
@@ -42,9 +37,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 NEIGHBOURS = 5
 SEED = 42
-# Largest minority class searched exactly: 2 million rows x 11 doubles is
-# about 180 MB per task.
-EXACT_LIMIT = 2_000_000
+# Minority rows that one task searches at a time.
+SLICE_ROWS = 1000
 APPROX_BLOCK = 4096
 APPROX_PROJECTIONS = 3
 _UNIT = float(1 << 52)
@@ -54,65 +48,80 @@ class MinorityTooSmallError(ValueError):
     """The minority class has too few rows to have k neighbours."""
 
 
-def _arrow_path(path: str) -> tuple[object, str]:
-    import pyarrow.fs as pafs
-
-    if "://" not in path:
-        path = "file://" + (path[len("file:"):] if path.startswith("file:") else path)
-    return pafs.FileSystem.from_uri(path)
-
-
-def knn_block(q: np.ndarray, qids: np.ndarray, r: np.ndarray, rids: np.ndarray, k: int) -> list[list[int]]:
-    """Indices into ``r`` of the k nearest rows of every row of ``q`` (a row
-    never neighbours itself: equal ids are excluded); ties by position in r.
-
-    Candidates are chosen with the expanded form |q|^2 + |r|^2 - 2 q.r in
-    blocks that bound memory, then re-ranked by exact squared distances.
-    """
-    out: list[list[int]] = []
-    if len(r) == 0:
-        return [[] for _ in range(len(q))]
-    rn = np.einsum("ij,ij->i", r, r)
-    block = max(1, int(4_000_000 // max(1, len(r))))
-    slack = min(len(r), k + 16)
+def nearest_rows(
+    q: np.ndarray, qids: np.ndarray, r: np.ndarray, rids: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Positions in ``r`` and squared distances of the k nearest rows of every
+    row of ``q``, nearest first; ties go to the row that comes first in ``r``.  A
+    row is no neighbour of itself (equal ids).  Missing neighbours have an
+    infinite distance."""
+    at = np.zeros((len(q), min(k, len(r))), np.int64)
+    apart = np.full(at.shape, np.inf)
+    block = max(1, 4_000_000 // max(1, r.size))
     for s in range(0, len(q), block):
-        qb = q[s : s + block]
-        d = np.einsum("ij,ij->i", qb, qb)[:, None] + rn[None, :] - 2.0 * qb @ r.T
+        d = ((q[s : s + block, None, :] - r[None, :, :]) ** 2).sum(axis=2)
         d[qids[s : s + block, None] == rids[None, :]] = np.inf
-        cand = np.argpartition(d, slack - 1, axis=1)[:, :slack] if slack < len(r) else np.tile(np.arange(len(r)), (len(qb), 1))
-        for i in range(len(qb)):
-            c = cand[i]
-            c = c[rids[c] != qids[s + i]]
-            exact = ((r[c] - qb[i]) ** 2).sum(axis=1)
-            order = np.lexsort((c, exact))
-            out.append(c[order][:k].tolist())
-    return out
+        at[s : s + block] = np.argsort(d, axis=1, kind="stable")[:, :k]
+        apart[s : s + block] = np.take_along_axis(d, at[s : s + block], axis=1)
+    return at, apart
 
 
-def _neighbour_schema(features: list[str]) -> str:
-    return "customer_id string, " + ", ".join(f"{f} double" for f in features) + ", neighbours array<array<double>>"
+_FOUND = "array<struct<dist: double, id: string, point: array<double>>>"
 
 
-def exact_neighbours(minority: DataFrame, features: list[str], reference_path: str, k: int = NEIGHBOURS) -> DataFrame:
-    """k nearest other minority rows of every minority row, as feature arrays."""
-    minority.select("customer_id", *features).write.mode("overwrite").parquet(reference_path)
-    cols = ["customer_id", *features]
+def _found(at: np.ndarray, apart: np.ndarray, points: np.ndarray, ids: np.ndarray) -> list[list[dict]]:
+    return [
+        [{"dist": d, "id": ids[j], "point": points[j]} for j, d in zip(row, dists) if np.isfinite(d)]
+        for row, dists in zip(at, apart)
+    ]
 
-    def search(batches):
-        import pyarrow.parquet as pq
 
-        fs, p = _arrow_path(reference_path)
-        ref = pq.read_table(p, filesystem=fs, columns=cols).to_pandas().sort_values("customer_id", kind="stable")
-        r = ref[features].to_numpy(dtype=float)
-        rids = ref["customer_id"].to_numpy()
-        for pdf in batches:
-            q = pdf[features].to_numpy(dtype=float)
-            idx = knn_block(q, pdf["customer_id"].to_numpy(), r, rids, k)
-            out = pdf[cols].copy()
-            out["neighbours"] = [[r[j].tolist() for j in row] for row in idx]
-            yield out
+def nearest_neighbours(
+    minority: DataFrame, features: list[str], k: int = NEIGHBOURS, slice_rows: int = SLICE_ROWS
+) -> DataFrame:
+    """``customer_id``, the features, and ``neighbours``: the k nearest other
+    minority rows as feature arrays, by distance, then id.  Exact at any size."""
+    along = "monetary" if "monetary" in features else features[0]
+    rows = minority.select(
+        "customer_id", F.array(*[F.col(f).cast("double") for f in features]).alias("point"), F.col(along).cast("double").alias("along")
+    )
+    placed = global_position(rows, [F.col("along"), F.col("customer_id")], "_pos", total="_n")
+    slices = F.greatest(F.lit(1), F.floor(F.col("_n") / max(slice_rows, k + 1)))
+    number = F.floor((F.col("_pos") - 1) * slices / F.col("_n")).cast("int")
+    placed = placed.select("customer_id", "point", "along", number.alias("slice")).checkpoint()
+    # Two numbers per slice.
+    ends = placed.groupBy("slice").agg(F.min("along").alias("low"), F.max("along").alias("high")).orderBy("slice").collect()
+    lows, highs = np.array([e.low for e in ends]), np.array([e.high for e in ends])
+    parts = max(1, len(ends))
+
+    def own_slice(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("customer_id", kind="stable")
+        points, ids, place = np.stack(pdf["point"]), pdf["customer_id"].to_numpy(), pdf["along"].to_numpy()
+        at, apart = nearest_rows(points, ids, points, ids, k)
+        reach = np.sqrt(apart[:, -1]) * (1 + 1e-9) if at.shape[1] == k else np.full(len(pdf), np.inf)
+        return pdf[["customer_id", "point", "slice"]].assign(
+            first=np.searchsorted(highs, place - reach), last=np.searchsorted(lows, place + reach, side="right") - 1,
+            found=_found(at, apart, points, ids),
+        )
 
-    return minority.select(*cols).mapInPandas(search, _neighbour_schema(features))
+    def other_slice(asking: pd.DataFrame, pdf: pd.DataFrame) -> pd.DataFrame:
+        if asking.empty or pdf.empty:
+            return pd.DataFrame({"customer_id": [], "found": []}, dtype=object)
+        pdf = pdf.sort_values("customer_id", kind="stable")
+        points, ids = np.stack(pdf["point"]), pdf["customer_id"].to_numpy()
+        at, apart = nearest_rows(np.stack(asking["point"]), asking["customer_id"].to_numpy(), points, ids, k)
+        return pd.DataFrame({"customer_id": asking["customer_id"], "found": _found(at, apart, points, ids)})
+
+    schema = f"customer_id string, point array<double>, slice int, first int, last int, found {_FOUND}"
+    begun = placed.repartition(parts, "slice").groupBy("slice").applyInPandas(own_slice, schema).checkpoint()
+    asking = begun.select("customer_id", "point", F.col("slice").alias("own"), F.explode(F.sequence("first", "last")).alias("slice"))
+    asking = asking.where("slice <> own").drop("own")
+    more = asking.repartition(parts, "slice").groupBy("slice").cogroup(placed.repartition(parts, "slice").groupBy("slice"))
+    found = begun.select("customer_id", "found").union(more.applyInPandas(other_slice, f"customer_id string, found {_FOUND}"))
+    best = found.groupBy("customer_id").agg(F.slice(F.array_sort(F.flatten(F.collect_list("found"))), 1, k).alias("best"))
+    return begun.join(best, "customer_id").select(
+        "customer_id", *[F.col("point")[i].alias(f) for i, f in enumerate(features)], F.col("best.point").alias("neighbours")
+    )
 
 
 def _top_k_per_query(candidates: DataFrame, k: int) -> DataFrame:
@@ -244,12 +253,12 @@ def approx_neighbours(
             r = pdf[features].to_numpy(dtype=float)
             rids = pdf["customer_id"].to_numpy()
             home = pdf[pdf["_home"] == pdf["_group"]]
-            idx = knn_block(home[features].to_numpy(dtype=float), home["customer_id"].to_numpy(), r, rids, k)
-            rows = []
-            for (_, h), nb in zip(home.iterrows(), idx):
-                for j in nb:
-                    rows.append((h["customer_id"], rids[j], float(((r[j] - h[features].to_numpy(dtype=float)) ** 2).sum()), r[j].tolist()))
-            return pd.DataFrame(rows, columns=["customer_id", "nbr_id", "dist", "nbr"])
+            at, apart = nearest_rows(home[features].to_numpy(dtype=float), home["customer_id"].to_numpy(), r, rids, k)
+            near = np.isfinite(apart)
+            return pd.DataFrame({
+                "customer_id": np.repeat(home["customer_id"].to_numpy(), near.sum(axis=1)),
+                "nbr_id": rids[at[near]], "dist": apart[near], "nbr": list(r[at[near]]),
+            })
 
         found = spread.groupBy("_group").applyInPandas(
             search, "customer_id string, nbr_id string, dist double, nbr array<double>"
@@ -289,38 +298,33 @@ def _synthesise(with_neighbours: DataFrame, features: list[str], gap: int, n_min
 def smote_balance(
     train: DataFrame,
     features: list[str],
-    reference_path: str,
     label: str = "churned",
     k: int = NEIGHBOURS,
     seed: int = SEED,
-    approximate: bool | None = None,
-    exact_limit: int = EXACT_LIMIT,
+    approximate: bool = False,
+    slice_rows: int = SLICE_ROWS,
     block_rows: int = APPROX_BLOCK,
 ) -> DataFrame:
     """Train rows (``is_synthetic`` false) plus synthetic minority rows until
-    both classes are equal.
+    both classes (0 and 1) are equal.
 
-    The neighbour search is exact unless ``approximate`` is true: every task
-    reads the whole minority class while it has at most ``exact_limit`` rows,
-    and the chunked exact search takes over beyond that.
+    Fails when a class has k rows or fewer, since its rows then lack k
+    neighbours.  The neighbour search is exact unless ``approximate`` is true.
     """
-    counts = {int(r[label]): int(r["n"]) for r in train.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
-    original = train.select(*[F.col(f).cast("double").alias(f) for f in features], F.col(label).cast("int").alias(label), F.lit(False).alias("is_synthetic"))
-    if len(counts) < 2 or len(set(counts.values())) == 1:
-        return original
+    counts = {0: 0, 1: 0} | {int(r[label]): int(r["n"]) for r in train.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
     minority_class = min(counts, key=lambda c: (counts[c], c))
-    majority_class = max(counts, key=lambda c: (counts[c], -c))
-    n_min, n_maj = counts[minority_class], counts[majority_class]
+    n_min, n_maj = counts[minority_class], max(counts.values())
     if n_min <= k:
         raise MinorityTooSmallError(f"minority class has {n_min} rows; need more than {k}")
+    original = train.select(*[F.col(f).cast("double").alias(f) for f in features], F.col(label).cast("int").alias(label), F.lit(False).alias("is_synthetic"))
+    if n_min == n_maj:
+        return original
     minority = train.filter(F.col(label) == minority_class).select(
         "customer_id", *[F.col(f).cast("double").alias(f) for f in features]
     )
     if approximate:
         nb = approx_neighbours(minority, features, k, block_rows=block_rows, seed=seed)
-    elif n_min > exact_limit:
-        nb = chunked_exact_neighbours(minority, features, reference_path, n_min, exact_limit, k)
     else:
-        nb = exact_neighbours(minority, features, reference_path, k)
+        nb = nearest_neighbours(minority, features, k, slice_rows)
     synthetic = _synthesise(nb, features, n_maj - n_min, n_min, label, minority_class, seed, k)
     return original.unionByName(synthetic)

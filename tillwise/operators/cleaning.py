@@ -38,9 +38,16 @@ ORDER_LINE_COLUMNS = [
 
 
 def line_revenue(amount: F.Column, qty: F.Column) -> F.Column:
-    """amount x qty computed in exact decimals, rounded half up to cents."""
-    exact = amount * qty.try_cast("decimal(28,10)")
-    return F.coalesce(F.round(exact, 2).try_cast("decimal(18,2)"), F.lit(0).cast("decimal(18,2)"))
+    """amount x qty computed in exact decimals, rounded half up to cents; 0 where
+    it is too large for DECIMAL(18,2).
+
+    Whole units and the fraction are multiplied apart, so that no product has
+    more digits than a decimal holds and rounding happens once.
+    """
+    units = F.when(F.abs(qty) < 1e18, F.when(qty < 0, F.ceil(qty)).otherwise(F.floor(qty))).cast("decimal(19,0)")
+    fraction = (qty.try_cast("decimal(38,18)") - units).cast("decimal(19,18)")
+    exact = F.try_add(F.try_multiply(amount, units), F.round(amount * fraction, 2))
+    return F.coalesce(exact.try_cast("decimal(18,2)"), F.lit(0).cast("decimal(18,2)"))
 
 
 def customer_key(city: F.Column, state: F.Column) -> F.Column:
@@ -56,32 +63,9 @@ def cancelled_flag(status: F.Column) -> F.Column:
     return status.eqNullSafe(F.lit(CANCELLED_STATUS)).cast("int")
 
 
-def spread_over_cores(df: DataFrame) -> DataFrame:
-    """Hand the rows of a scan with fewer input splits than cores to every core.
-
-    An export stored as one parquet row group (or one multi-line CSV file) is
-    read by a single task, so the per-row parsing that follows would run on one
-    core.  When the scan yields fewer partitions than the session's default
-    parallelism, a round-robin repartition spreads the rows first.  Exports
-    that already split into at least one partition per core are returned
-    unchanged, so large inputs get no extra shuffle.  Spark sorts rows before a
-    round-robin repartition, so a retried task after an executor loss gets the
-    same rows.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
 def clean_order_lines(raw: DataFrame) -> DataFrame:
-    """Raw all-text export -> typed order lines (27 columns).
-
-    The parse runs on every core even when the export arrives as one split
-    (see ``spread_over_cores``).
-    """
+    """Raw all-text export -> typed order lines (27 columns)."""
     c = F.col
-    raw = spread_over_cores(raw)
     date = parse_mdy_date(c("date"))
     amount = parse_amount(c("amount"))
     qty = parse_number(c("qty"))
@@ -131,7 +115,7 @@ def distinct_rows(raw: DataFrame, *columns: str) -> DataFrame:
 
     Planned as a two-phase aggregate, so copies are merged before the shuffle.
     """
-    return raw.select("index", *columns).dropDuplicates(["index"])
+    return raw.select("index", *columns).distinct()
 
 
 def parsed_dates(raw: DataFrame) -> DataFrame:

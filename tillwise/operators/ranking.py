@@ -52,7 +52,7 @@ def quintile_of_rank(rank: Column, n: Column) -> Column:
     """Score 1..5 of a unique rank 1..n: max(1, ceil(5(rank-1)/(n-1))), 1 when n = 1.
 
     This is the quintile of a rank with edges interpolated at k(n-1)/5, not
-    equal-count tiles (n = 7 gives 1,2,3,3,4,5,5).  Both operands are whole
+    equal-count tiles (n = 7 gives 1,1,2,3,4,5,5).  Both operands are whole
     numbers, and for n below 2^40 the rounded quotient of two such numbers
     cannot land on the wrong side of a whole number, so ``ceil`` is exact.
     """

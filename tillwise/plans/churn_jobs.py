@@ -78,7 +78,7 @@ class ChurnRun:
     def balanced(self) -> DataFrame:
         return self._stage(
             f"balanced_{self.tag}",
-            lambda: smote_balance(self.train(), self.features, self.location(f"smote_reference_{self.tag}")),
+            lambda: smote_balance(self.train(), self.features),
         )
 
     def scaling(self) -> DataFrame:
@@ -252,7 +252,7 @@ def smote_balanced(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def smote_balanced_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     run = churn_run(spark, data_dir)
-    return smote_balance(run.train(), run.features, run.location("smote_reference_approx"), approximate=True, block_rows=512)
+    return smote_balance(run.train(), run.features, approximate=True)
 
 
 def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
