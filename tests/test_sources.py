@@ -3,6 +3,9 @@ quoted separators and line breaks, white space kept."""
 
 from __future__ import annotations
 
+import pytest
+
+from tillwise.plans import reports
 from tillwise.sources import read_export
 
 
@@ -59,3 +62,25 @@ def test_reports_run_over_csv_exports(spark, small_dir, tmp_path):
     finally:
         spark.conf.unset(EXPORT_FORMAT_SETTING)
     assert from_csv == from_parquet
+
+
+def test_stored_tables_follow_the_export(spark, small_dir, odd_dir, tmp_path):
+    import shutil
+
+    export = tmp_path / "order_report.parquet"
+    shutil.copy(f"{small_dir}/order_report.parquet", export)
+    first = reports.clean_orders(spark, str(tmp_path))
+    again = reports.clean_orders(spark.newSession(), str(tmp_path))
+    assert first.inputFiles() == again.inputFiles()
+    export.unlink()
+    shutil.copy(f"{odd_dir}/order_report.parquet", export)
+    changed = reports.clean_orders(spark, str(tmp_path))
+    assert not {*changed.inputFiles()} & {*first.inputFiles()}
+    assert changed.count() == reports.clean_orders(spark, odd_dir).count()
+
+
+def test_csv_files_with_other_headers_are_refused(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("order id,amount\n1,2\n")
+    (tmp_path / "b.csv").write_text("amount,order id\n3,4\n")
+    with pytest.raises(Exception, match="header"):
+        read_export(spark, str(tmp_path), ["order_id", "amount"], "csv").collect()

@@ -253,6 +253,8 @@ def approx_neighbours(
             r = pdf[features].to_numpy(dtype=float)
             rids = pdf["customer_id"].to_numpy()
             home = pdf[pdf["_home"] == pdf["_group"]]
+            if home.empty:
+                return pd.DataFrame({name: [] for name in ("customer_id", "nbr_id", "dist", "nbr")}, dtype=object)
             at, apart = nearest_rows(home[features].to_numpy(dtype=float), home["customer_id"].to_numpy(), r, rids, k)
             near = np.isfinite(apart)
             return pd.DataFrame({

@@ -38,19 +38,22 @@ def _plain_number_text(c: Column | str) -> Column:
     return F.when(trimmed.rlike(PLAIN_NUMBER_PATTERN), trimmed)
 
 
+def is_number(c: Column | str) -> Column:
+    """Whether a text is a plain finite number; false for null."""
+    value = _plain_number_text(c).try_cast("double")
+    return F.coalesce(F.abs(value) < F.lit(float("inf")), F.lit(False))
+
+
 def parse_number(c: Column | str) -> Column:
     """Text to DOUBLE; 0 for null, empty, non-plain or non-finite text."""
-    value = _plain_number_text(c).try_cast("double")
-    finite = value.isNotNull() & (F.abs(value) < F.lit(float("inf")))
-    return F.when(finite, value).otherwise(F.lit(0.0))
+    return F.when(is_number(c), _plain_number_text(c).try_cast("double")).otherwise(F.lit(0.0))
 
 
 def parse_decimal(c: Column | str, scale: int = 2, precision: int = 18) -> Column:
     """Text to DECIMAL(precision, scale), rounded half up from the exact decimal
     text (never through a binary double); 0 for anything that is not a plain
     finite number or does not fit."""
-    exact = _plain_number_text(c).try_cast("decimal(38,12)")
-    rounded = F.round(exact, scale).try_cast(f"decimal({precision},{scale})")
+    rounded = _plain_number_text(c).try_cast(f"decimal({precision},{scale})")
     return F.coalesce(rounded, F.lit(0).cast(f"decimal({precision},{scale})"))
 
 

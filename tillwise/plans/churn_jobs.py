@@ -9,7 +9,8 @@ instead of rebuilding the customer table.
 
 from __future__ import annotations
 
-import os
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -25,11 +26,11 @@ from tillwise.operators import metrics as MT
 from tillwise.operators.scalars import with_scalars
 from tillwise.plans.reports import customer_segments
 from tillwise.session import ship_package
-from tillwise.plans.store import materialise, table_location, write_table
+from tillwise.plans.store import exists, export_state, materialise, table_location, write_table
 from tillwise.sources import read_score_requests, table_path
 from tillwise.streaming.scoring_stream import run_scoring_stream, scored_output
 
-_RUNS: dict[tuple[str, str, bool], "ChurnRun"] = {}
+_RUNS: dict[tuple[str, str, bool, str], "ChurnRun"] = {}
 
 
 class ChurnRun:
@@ -214,7 +215,7 @@ class ChurnRun:
 
 def churn_run(spark: SparkSession, data_dir: str, drop_leaky: bool = False) -> ChurnRun:
     ship_package(spark)
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), drop_leaky)
+    key = (spark.sparkContext.applicationId, data_dir, drop_leaky, export_state(spark, data_dir))
     if key not in _RUNS:
         _RUNS[key] = ChurnRun(spark, data_dir, drop_leaky)
     return _RUNS[key]
@@ -224,11 +225,9 @@ def saved_bundle(spark: SparkSession, data_dir: str) -> M.ChurnBundle:
     """The model saved by the training job, training it first when absent."""
     run = churn_run(spark, data_dir)
     path = run.bundle_path()
-    try:
-        return M.ChurnBundle.load(spark, path)
-    except Exception:
+    if not exists(spark, f"{path}/metadata/_SUCCESS"):  # written last
         run.save_best()
-        return M.ChurnBundle.load(spark, path)
+    return M.ChurnBundle.load(spark, path)
 
 
 # runners ------------------------------------------------------------------------
@@ -371,3 +370,17 @@ def churn_score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     query.awaitTermination()
     return scored_output(spark, out)
+
+
+def _per_model(run: ChurnRun, view: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """A view of each model's test scores, with the model's name."""
+    parts = [view(run.scores(name)).select(F.lit(name).alias("model"), "*") for name in M.MODEL_ORDER]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def model_roc_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _per_model(churn_run(spark, data_dir), MT.roc_curve)
+
+
+def model_class_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _per_model(churn_run(spark, data_dir), MT.class_report)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.operators import cleaning, customers, rfm, sales
+from tillwise.operators import cleaning, customers, orders, rfm, sales
 from tillwise.plans.store import materialise
 from tillwise.sources import ORDER_REPORT_COLUMNS, load_export
 
@@ -20,8 +20,8 @@ def order_export(spark: SparkSession, data_dir: str, fmt: str | None = None) ->
 
 
 def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned, typed order-lines table ``order_lines``, written once per
-    session; every sales and customer report reads the stored table instead of
+    """The cleaned, typed order-lines table ``order_lines``, written once for
+    an export; every sales and customer report reads the stored table instead of
     parsing the export again."""
     return materialise(
         spark, data_dir, "order_lines", lambda: cleaning.clean_order_lines(order_export(spark, data_dir))
@@ -29,14 +29,14 @@ def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The per-customer feature table, stored once per session."""
+    """The per-customer feature table, stored once for an export."""
     return materialise(
         spark, data_dir, "rfm_features", lambda: rfm.customer_features(order_lines(spark, data_dir))
     )
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The full customer table (features, scores, segment), stored once per session."""
+    """The full customer table (features, scores, segment), stored once for an export."""
     return materialise(
         spark, data_dir, "rfm", lambda: rfm.rfm_segments(customer_features(spark, data_dir))
     )
@@ -235,3 +235,17 @@ def top_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.churn_segments(customer_segments(spark, data_dir))
+
+
+# orders -------------------------------------------------------------------------
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders.cohort_retention(order_lines(spark, data_dir))
+
+
+def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders.bought_together(order_lines(spark, data_dir))
+
+
+def order_value_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders.value_issues(order_export(spark, data_dir))

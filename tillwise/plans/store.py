@@ -1,23 +1,27 @@
 """Materialised intermediate tables.
 
 Tables that several reports read (the customer table above all) are built
-once per session, written as parquet below the shared checkpoint folder and
-read back, so later reports start from stored data instead of recomputing the
-whole lineage, and a lost executor costs a re-read, not a rebuild.
+once for each state of the order export, written as parquet below the shared
+checkpoint folder and read back.  Later reports, also those of later sessions,
+start from the stored table, and a replaced export gives new tables.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwise.session import work_path
-from tillwise.sources import export_format
+from tillwise.sources import export_format, table_path
 
-_BUILT: dict[tuple[str, str], str] = {}
+#: Raised when stored tables get another content from the same export, so that
+#: tables of an earlier release are not read.
+TABLES_VERSION = 2
 
 
 def dataset_key(data_dir: str) -> str:
@@ -68,14 +72,36 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None,
     return spark.read.format(fmt).load(path)
 
 
+def export_state(spark: SparkSession, data_dir: str) -> str:
+    """Changes when a file of the order export is added, removed or replaced.
+    Only names, sizes and times of the files are read."""
+    files = spark.read.format("binaryFile").load(table_path(data_dir, "order_report", export_format(spark)))
+    digest = F.xxhash64("path", "length", F.unix_micros("modificationTime")).cast("decimal(38,0)")
+    count, total = files.agg(F.count("path"), F.sum(digest)).first()
+    return hashlib.sha1(f"{TABLES_VERSION} {count} {total}".encode()).hexdigest()[:16]
+
+
+def _finished(spark: SparkSession, folder: str) -> str | None:
+    """A complete table below ``folder``."""
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/_SUCCESS")
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks)
+    return min((mark.getPath().getParent().toString() for mark in found or ()), default=None)
+
+
 def materialise(
     spark: SparkSession, data_dir: str, name: str, build: Callable[[], DataFrame]
 ) -> DataFrame:
-    """Build ``name`` once per session, store it, and return the stored table."""
-    key = (spark.sparkContext.applicationId, f"{_source_key(spark, data_dir)}::{name}")
-    path = _BUILT.get(key)
+    """The stored table ``name`` for the export as it is now, built when there
+    is none yet.  Every build has a folder of its own and none is overwritten,
+    so sessions that work on one export do not disturb each other."""
+    folder = f"{table_location(spark, data_dir, name)}/{export_state(spark, data_dir)}"
+    path = _finished(spark, folder)
     if path is None:
-        path = table_location(spark, data_dir, name)
-        write_table(build(), path)
-        _BUILT[key] = path
+        path = f"{folder}/{uuid.uuid4()}"
+        build().write.parquet(path)
     return spark.read.parquet(path)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)

@@ -117,7 +117,8 @@ def read_export(
     For ``fmt="csv"`` the header names the columns; a value that equals one of
     ``missing_tokens`` exactly becomes null.  ``multi_line`` allows line breaks
     inside quoted values, which makes each file one task; exports known to be
-    single-line can pass ``False`` so that large files are split.
+    single-line can pass ``False`` so that large files are split.  Files of one
+    folder whose headers differ are an error, so values never change columns.
     """
     if fmt != "csv":
         return _select_declared(spark.read.format(fmt).load(path), path, columns)
@@ -126,6 +127,7 @@ def read_export(
         .option("multiLine", multi_line)
         .option("escape", '"')
         .option("inferSchema", False)
+        .option("enforceSchema", False)
         .csv(path)
     )
     picked = _select_declared(raw, path, columns)
