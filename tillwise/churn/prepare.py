@@ -43,10 +43,6 @@ def encode_states(customers: DataFrame, codes: DataFrame) -> DataFrame:
     return keyed.join(codes, "state_key", "left")
 
 
-def state_encoding(customers: DataFrame) -> DataFrame:
-    return encode_states(customers, state_codes(customers)).select("customer_id", "state_key", "state_enc")
-
-
 def model_frame(encoded: DataFrame, features: list[str] | None = None) -> DataFrame:
     """customer_id, the features as DOUBLE, and the label."""
     feats = features or FEATURES

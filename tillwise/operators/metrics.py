@@ -64,8 +64,9 @@ def _auc_from_groups(groups: DataFrame) -> DataFrame:
     """AUC from (score, pos, neg) groups: each positive beats the negatives of
     lower groups and ties half of its own group's negatives."""
     cum = running_sum(groups, [F.col("score").asc()], ["neg"])
+    pos = F.col("pos").cast("double")  # the product can exceed a BIGINT
     pairs = cum.agg(
-        F.sum(F.col("pos") * (F.col("cum_neg") - F.col("neg")) + F.col("pos") * F.col("neg") * 0.5).alias("wins"),
+        F.sum(pos * (F.col("cum_neg") - F.col("neg")) + pos * F.col("neg") * 0.5).alias("wins"),
         F.sum("pos").alias("positives"),
         F.sum("neg").alias("negatives"),
     )

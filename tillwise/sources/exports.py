@@ -83,10 +83,6 @@ def normalise_column_name(name: str) -> str:
     return re.sub(r"[^0-9a-z]+", "_", name.strip().lower()).strip("_")
 
 
-def text_schema(columns: list[str]) -> StructType:
-    return StructType([StructField(c, StringType()) for c in columns])
-
-
 def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
     """Location of a table called ``name`` in a folder of exports
     (``<name>.parquet`` or ``<name>.csv``, a file or a folder of parts)."""
