@@ -139,8 +139,10 @@ def test_components_of_a_long_chain(spark):
     assert found == {i: 0 for i in range(400)} | {900: 900, 901: 900, 902: 900}
 
 
-def test_vector_links_equal_brute_force(spark, monkeypatch):
+@pytest.mark.parametrize("group_bytes", [16 << 20, 4000])
+def test_vector_links_equal_brute_force(spark, monkeypatch, group_bytes):
     monkeypatch.setattr(vector_links, "BLOCK", 20)
+    monkeypatch.setattr(vector_links, "GROUP_BYTES", group_bytes)
     chance = np.random.default_rng(3)
     centres = chance.normal(size=(12, 8))
     rows = [(i, (centres[i % 12] + chance.normal(size=8) * 0.12).tolist(), i % 2) for i in range(200)]

@@ -3,16 +3,20 @@
 Vectors are grouped by label, equal ones are merged, and each group is cut into
 blocks of bounded size around a few pivots.  Every block becomes a cover tree:
 nested levels of centres whose covering radius halves from level to level.  Two
-blocks, and within them two nodes, are compared only if their centres are no
-farther apart than both covering radii and the threshold distance together, so
-every pair left out is proven to be below the threshold.
+nodes, from the roots down, are compared only if their centres are no farther
+apart than both covering radii and the threshold distance together, so every
+pair left out is proven to be below the threshold.
+
+The blocks of a label are dealt to groups, and each pair of groups meets in a
+task of its own.  A tree thus travels once per group instead of once per other
+block, and a label with most of the vectors gives more tasks, not larger ones.
 """
 
 from __future__ import annotations
 
 import math
 import pickle
-from collections.abc import Iterator
+from itertools import combinations_with_replacement, product
 from typing import NamedTuple
 
 import numpy as np
@@ -24,8 +28,10 @@ from tillwise.llm.components import connected_components
 from tillwise.session import ensure_checkpoint_dir, ship_package
 
 THRESHOLD = 0.98
-#: Vectors of a block on average; a task holds two blocks and their link matrix.
+#: Vectors of a block on average; two blocks have one link matrix.
 BLOCK = 1024
+#: Vectors of a group, in bytes on average; a task holds two groups.
+GROUP_BYTES = 16 << 20
 #: Vectors around which blocks form; their number doesn't grow with the input.
 PIVOTS = 8
 #: Distances are compared with this margin, far above their rounding error.
@@ -70,7 +76,8 @@ def links_between(a: Block, b: Block, threshold: float) -> np.ndarray:
     """Which vectors of ``a`` and ``b`` have at least this cosine."""
     linked = np.zeros((len(a.ids), len(b.ids)), bool)
     reach = math.sqrt(max(0.0, 2 - 2 * threshold)) + MARGIN
-    pairs = [(a.root, b.root)]
+    apart = distances(a.vectors[a.root.centre], b.vectors[b.root.centre])
+    pairs = [(a.root, b.root)] if apart <= a.root.radius + b.root.radius + reach else []
     while pairs:
         x, y = pairs.pop()
         if not x.children and not y.children:
@@ -156,7 +163,7 @@ def near_duplicate_vectors(
 
 def _blocks(same: DataFrame, reach: float) -> DataFrame:
     """Cover trees of about ``BLOCK`` vectors of one label and length around one
-    pivot, with each tree's centre and radius beside it."""
+    pivot."""
     pivots = [row.vector for row in same.orderBy(F.xxhash64("id"), "id").limit(PIVOTS).collect()]
 
     @F.arrow_udf("int")
@@ -182,33 +189,33 @@ def _blocks(same: DataFrame, reach: float) -> DataFrame:
         ids, copies = (table[name].to_numpy() for name in ("id", "copies"))
         return pa.table({
             "label": table["label"][:1], "length": table["length"][:1], "block": pa.array([int(ids.min())], pa.int64()),
-            "centre": pa.array([units[root.centre].tolist()], pa.list_(pa.float64())), "radius": [root.radius],
             "tree": pa.array([pickle.dumps(Block(ids, copies, units, root))], pa.binary()),
         })
 
-    kind = f"label {same.schema['label'].dataType.simpleString()}, length int, block bigint, centre array<double>, radius double, tree binary"
+    kind = f"label {same.schema['label'].dataType.simpleString()}, length int, block bigint, tree binary"
     columns = [*cell, "part", "id", "copies", "vector"]
     return placed.select(columns).groupBy(*cell, "part").applyInArrow(tree, kind).checkpoint()
 
 
 def _compare(blocks: DataFrame, threshold: float) -> DataFrame:
-    heads = blocks.drop("tree")
-    a, b = (heads.select("label", "length", *[F.col(c).alias(f"{c}_{s}") for c in ("block", "centre", "radius")]) for s in "ab")
-    product = F.aggregate(F.zip_with("centre_a", "centre_b", lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
-    apart = F.sqrt(F.greatest(F.lit(0.0), 2 - 2 * product))
-    reach = math.sqrt(max(0.0, 2 - 2 * threshold)) + MARGIN
-    near = (F.col("block_a") <= F.col("block_b")) & (apart <= F.col("radius_a") + F.col("radius_b") + reach)
-    pairs = a.join(b, ["label", "length"]).where(near).select("block_a", "block_b")
-    trees = [blocks.select(F.col("block").alias(f"block_{s}"), F.col("tree").alias(f"tree_{s}")) for s in "ab"]
-    pairs = pairs.join(trees[0], "block_a").join(trees[1], "block_b").select("block_a", "block_b", "tree_a", "tree_b")
-
-    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                same = batch["block_a"][i] == batch["block_b"][i]
-                x = pickle.loads(batch["tree_a"][i].as_py())
-                found = linked_rows(x, x if same else pickle.loads(batch["tree_b"][i].as_py()), threshold)
-                if found:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], ["id", "links", "low"])
-
-    return pairs.mapInArrow(compared, "id bigint, links bigint, low bigint")
+    """The linked vectors of every two blocks of one label and length, as
+    ``linked_rows`` gives them."""
+    same = ["label", "length"]
+    groups = F.ceil(F.count("*") * F.col("length") * (8 * BLOCK) / GROUP_BYTES)
+    placed = blocks.join(blocks.groupBy(same).agg(groups.alias("groups")), same)
+    placed = placed.withColumn("own", F.pmod(F.xxhash64("block"), F.col("groups")))
+    met = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("groups") - 1)))
+    met = met.select(*same, F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "tree")
+
+    def compared(table: pa.Table) -> pa.Table:
+        own, trees = table["own"].to_numpy(), [pickle.loads(tree.as_py()) for tree in table["tree"]]
+        if table["low"][0] == table["high"][0]:
+            pairs = combinations_with_replacement(trees, 2)
+        else:
+            sides = [[trees[i] for i in np.flatnonzero(own == table[side][0].as_py())] for side in ("low", "high")]
+            pairs = product(*sides)
+        found = [row for a, b in pairs for row in linked_rows(a, b, threshold)]
+        columns = zip(*found) if found else ([], [], [])
+        return pa.table([pa.array(column, pa.int64()) for column in columns], ["id", "links", "low"])
+
+    return met.groupBy(*same, "low", "high").applyInArrow(compared, "id bigint, links bigint, low bigint")
