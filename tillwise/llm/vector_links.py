@@ -194,7 +194,9 @@ def _blocks(same: DataFrame, reach: float) -> DataFrame:
 
     kind = f"label {same.schema['label'].dataType.simpleString()}, length int, block bigint, tree binary"
     columns = [*cell, "part", "id", "copies", "vector"]
-    return placed.select(columns).groupBy(*cell, "part").applyInArrow(tree, kind).checkpoint()
+    # Dealt anew, or all parts of a cell would stay in the task that counted it.
+    dealt = placed.select(columns).repartition(*cell, "part")
+    return dealt.groupBy(*cell, "part").applyInArrow(tree, kind).checkpoint()
 
 
 def _compare(blocks: DataFrame, threshold: float) -> DataFrame:
@@ -218,4 +220,5 @@ def _compare(blocks: DataFrame, threshold: float) -> DataFrame:
         columns = zip(*found) if found else ([], [], [])
         return pa.table([pa.array(column, pa.int64()) for column in columns], ["id", "links", "low"])
 
+    met = met.repartition(*same, "low", "high")  # not all groups of a label in one task
     return met.groupBy(*same, "low", "high").applyInArrow(compared, "id bigint, links bigint, low bigint")
