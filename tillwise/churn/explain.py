@@ -117,6 +117,7 @@ def tree_tables(spark, model: PipelineModel, model_path: str) -> dict[str, np.nd
         F.col("nodeData.id").alias("id"),
         F.col("nodeData.prediction").alias("prediction"),
         F.col("nodeData.impurityStats").alias("stats"),
+        F.col("nodeData.rawCount").alias("rows"),
         F.col("nodeData.leftChild").alias("left"),
         F.col("nodeData.rightChild").alias("right"),
         F.col("nodeData.split.featureIndex").alias("feature"),
@@ -132,6 +133,7 @@ def tree_tables(spark, model: PipelineModel, model_path: str) -> dict[str, np.nd
     right = np.full((n_trees, width), -1, dtype=np.int64)
     feature = np.full((n_trees, width), -1, dtype=np.int64)
     threshold = np.zeros((n_trees, width))
+    rows = np.zeros((n_trees, width))
     t, i = nodes["treeID"].to_numpy(), nodes["id"].to_numpy()
     if boosted:
         value[t, i] = nodes["prediction"].to_numpy()
@@ -142,6 +144,7 @@ def tree_tables(spark, model: PipelineModel, model_path: str) -> dict[str, np.nd
     right[t, i] = nodes["right"].to_numpy()
     feature[t, i] = nodes["feature"].to_numpy()
     threshold[t, i] = nodes["threshold"].fillna(0.0).to_numpy()
+    rows[t, i] = nodes["rows"].to_numpy()
     w = np.zeros(n_trees)
     w[weights["treeID"].to_numpy()] = weights["weight"].to_numpy()
     if boosted:
@@ -151,7 +154,7 @@ def tree_tables(spark, model: PipelineModel, model_path: str) -> dict[str, np.nd
         scale = np.full(n_trees, 1.0 / n_trees)
     return {
         "value": value, "left": left, "right": right, "feature": feature,
-        "threshold": threshold, "scale": scale,
+        "threshold": threshold, "rows": rows, "scale": scale,
     }
 
 

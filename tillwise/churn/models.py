@@ -119,13 +119,15 @@ def test_scores(model: PipelineModel, test: DataFrame) -> DataFrame:
 
 @dataclass
 class ChurnBundle:
-    """A trained churn model with what scoring needs: features, scaler, state codes."""
+    """A trained churn model with what scoring and explaining need: features,
+    scaler, state codes and, for the linear model, the scaled features' means."""
 
     name: str
     model: PipelineModel
     features: list[str]
     scaler: list[tuple[str, float, float]]
     metrics: dict = field(default_factory=dict)
+    means: list[float] = field(default_factory=list)
 
     def save(self, path: str, state_codes: DataFrame) -> None:
         spark = state_codes.sparkSession
@@ -136,6 +138,7 @@ class ChurnBundle:
             "features": self.features,
             "scaler": [list(p) for p in self.scaler],
             "metrics": self.metrics,
+            "means": self.means,
         }
         spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("overwrite").text(
             f"{path}/metadata"
@@ -150,6 +153,7 @@ class ChurnBundle:
             features=meta["features"],
             scaler=[tuple(p) for p in meta["scaler"]],
             metrics=meta["metrics"],
+            means=meta["means"],
         )
 
 

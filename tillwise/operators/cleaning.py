@@ -8,6 +8,8 @@ once.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,13 +65,15 @@ def cancelled_flag(status: F.Column) -> F.Column:
     return status.eqNullSafe(F.lit(CANCELLED_STATUS)).cast("int")
 
 
-def clean_order_lines(raw: DataFrame) -> DataFrame:
-    """Raw all-text export -> typed order lines (27 columns)."""
+def clean_order_lines(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Raw all-text export -> typed order lines (27 columns), after the raw
+    columns in ``keep``."""
     c = F.col
     date = parse_mdy_date(c("date"))
     amount = parse_amount(c("amount"))
     qty = parse_number(c("qty"))
     typed = raw.select(
+        *keep,
         c("order_id"),
         date.alias("date"),
         c("status"),
@@ -95,6 +99,7 @@ def clean_order_lines(raw: DataFrame) -> DataFrame:
         customer_key(c("ship_city"), c("ship_state")).alias("customer_id"),
     ).filter(c("date").isNotNull() & c("order_id").isNotNull())
     return typed.select(
+        *keep,
         *[
             line_revenue(c("amount"), c("qty")).alias("revenue")
             if name == "revenue"
@@ -110,6 +115,13 @@ def clean_order_lines(raw: DataFrame) -> DataFrame:
     )
 
 
+def dropped_lines(raw: DataFrame) -> DataFrame:
+    """The raw lines that ``clean_order_lines`` leaves out, with the ``reason``."""
+    undated = F.when(parse_mdy_date("date").isNull(), "no_valid_date")
+    reason = F.coalesce(undated, F.when(F.col("order_id").isNull(), "no_order_id"))
+    return raw.withColumn("reason", reason).where(F.col("reason").isNotNull())
+
+
 def distinct_rows(raw: DataFrame, *columns: str) -> DataFrame:
     """One row per export ``index`` (repeated rows of the export are exact copies).
 

@@ -7,7 +7,7 @@ and checkpointed, then scored with distributed ranks (see ``ranking``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.operators.cleaning import ORDER_LINES_SQL
@@ -46,15 +46,18 @@ def churn_flag(recency: F.Column, threshold: int = CHURN_DAYS) -> F.Column:
     return (recency > F.lit(threshold)).cast("int")
 
 
-def customer_features(lines: DataFrame, churn_days: int = CHURN_DAYS) -> DataFrame:
-    """One row per customer of the non-cancelled lines with a customer key.
+def customer_lines(lines: DataFrame) -> DataFrame:
+    """The lines that count for customers: not cancelled, with a customer key."""
+    return lines.filter((F.col("is_cancelled") == 0) & F.col("customer_id").isNotNull())
 
-    The reference date is the day after the latest date over all lines
-    (cancelled included); it is a one-row aggregate broadcast to every customer.
+
+def customer_totals(bought: DataFrame) -> DataFrame:
+    """Latest date, orders, spend, quantities and categories per customer.
+
+    All aggregates have buffers of fixed size, so Spark hashes and never sorts
+    the lines.
     """
-    ref = lines.agg(F.date_add(F.max("date"), 1).alias("ref_date"))
-    active = lines.filter((F.col("is_cancelled") == 0) & F.col("customer_id").isNotNull())
-    per_customer = active.groupBy("customer_id").agg(
+    return bought.groupBy("customer_id").agg(
         F.max("date").alias("last_date"),
         F.count_distinct("order_id").alias("frequency"),
         F.sum("revenue").cast("decimal(22,2)").alias("monetary"),
@@ -62,8 +65,26 @@ def customer_features(lines: DataFrame, churn_days: int = CHURN_DAYS) -> DataFra
         F.avg("qty").alias("avg_qty"),
         F.sum("qty").alias("total_qty"),
         F.count_distinct("category").alias("num_categories"),
-        F.min("ship_state").alias("state"),
     )
+
+
+def customer_states(bought: DataFrame) -> DataFrame:
+    """The state of each customer; the first by name where keys of two states
+    are spelled alike."""
+    first = Window.partitionBy("customer_id").orderBy("ship_state")
+    states = bought.select("customer_id", "ship_state").distinct().withColumn("place", F.row_number().over(first))
+    return states.where("place = 1").select("customer_id", F.col("ship_state").alias("state"))
+
+
+def customer_features(lines: DataFrame, churn_days: int = CHURN_DAYS) -> DataFrame:
+    """One row per customer of the non-cancelled lines with a customer key.
+
+    The reference date is the day after the latest date over all lines
+    (cancelled included); it is a one-row aggregate broadcast to every customer.
+    """
+    ref = lines.agg(F.date_add(F.max("date"), 1).alias("ref_date"))
+    bought = customer_lines(lines)
+    per_customer = customer_totals(bought).join(customer_states(bought), "customer_id")
     recency = F.datediff(F.col("ref_date"), F.col("last_date"))
     return with_scalars(per_customer, ref).select(
         "customer_id",

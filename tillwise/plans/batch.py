@@ -13,12 +13,15 @@ re-read of one table, not a rebuild of the lineage.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.operators import cleaning, customers, rfm, sales
 from tillwise.plans.reports import order_export
 from tillwise.plans.store import read_table, table_location, write_table
+from tillwise.session import ensure_checkpoint_dir
+from tillwise.sources import table_path
+from tillwise.streaming.ingest_stream import ingested_lines, run_order_ingest
 
 # Columns of the order-lines table that the round trip returns.
 ROUNDTRIP_COLUMNS = [
@@ -75,10 +78,14 @@ def _claim(spark: SparkSession, base: str, names: list[str]) -> None:
 
 
 def _store(df: DataFrame, path: str, fmt: str = "parquet") -> tuple[DataFrame, int]:
-    """Write ``df`` (replacing an earlier copy), read it back and count it."""
-    write_table(df, path, fmt)
+    """Write ``df`` (replacing an earlier copy) and read it back; fails unless
+    all rows written are there.  They are counted while they are written."""
+    written = Observation()
+    write_table(df.observe(written, F.count(F.lit(1)).alias("rows")), path, fmt)
     stored = read_table(df.sparkSession, path, df.schema, fmt)
-    return stored, stored.count()
+    if (found := stored.count()) != written.get["rows"]:
+        raise RuntimeError(f"{path}: wrote {written.get['rows']} rows, read back {found}")
+    return stored, found
 
 
 def write_cleaned_and_customers(
@@ -91,7 +98,8 @@ def write_cleaned_and_customers(
     written, so a failed check leaves no customer table of this run behind.
     """
     lines, n_lines = _store(cleaning.clean_order_lines(raw), f"{base}/order_lines", fmt)
-    features = rfm.customer_features(lines)
+    ensure_checkpoint_dir(spark)
+    features = rfm.customer_features(lines).checkpoint()  # scoring reads them several times
     segments = rfm.rfm_segments(features)  # raises when the recency edges repeat
     cust, n_cust = _store(segments, f"{base}/rfm", fmt)
     return {"order_lines": (lines, n_lines), "rfm": (cust, n_cust)}
@@ -117,18 +125,20 @@ def order_analytics_batch(
 
 
 def roundtrip_sink(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
-    """Write the cleaned lines and the customer table, check the counts of
-    what was read back against what was written, and return the lines."""
+    """Write the cleaned lines and the customer table and return the lines as
+    read back."""
     base = base or table_location(spark, data_dir, "roundtrip")
     _claim(spark, base, ["order_lines", "rfm"])
-    raw = order_export(spark, data_dir)
-    lines = cleaning.clean_order_lines(raw)
-    expected_lines = lines.count()
-    stored = write_cleaned_and_customers(spark, raw, base)
-    read_lines, n_lines = stored["order_lines"]
-    if n_lines != expected_lines:
-        raise RuntimeError(f"order_lines: wrote {expected_lines} rows, read back {n_lines}")
-    expected_customers = rfm.rfm_segments(rfm.customer_features(lines)).count()
-    if stored["rfm"][1] != expected_customers:
-        raise RuntimeError(f"rfm: wrote {expected_customers} rows, read back {stored['rfm'][1]}")
-    return read_lines.select(*[F.col(c) for c in ROUNDTRIP_COLUMNS])
+    lines, _ = write_cleaned_and_customers(spark, order_export(spark, data_dir), base)["order_lines"]
+    return lines.select(*ROUNDTRIP_COLUMNS)
+
+
+def order_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take in what has arrived of the (parquet) order export since the last call
+    and return all lines taken in so far."""
+    output = table_location(spark, data_dir, "order_ingest")
+    path = table_path(data_dir, "order_report")
+    # A stream reads a folder or a pattern; this pattern fits the one path only.
+    source = f"{path[:-1]}[{path[-1]}]"
+    run_order_ingest(spark, source, output, f"{output}_progress").awaitTermination()
+    return ingested_lines(spark, output)

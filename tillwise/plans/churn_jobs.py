@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import reduce
+from multiprocessing.pool import ThreadPool
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -18,19 +19,22 @@ from pyspark.sql import functions as F
 
 from tillwise.churn import models as M
 from tillwise.churn import explain as X
+from tillwise.churn import forecast as FC
 from tillwise.churn import prepare as P
 from tillwise.churn import scoring as S
 from tillwise.churn.scaling import collect_parameters, scaling_parameters
+from tillwise.churn.shapley import request_reasons
 from tillwise.churn.smote import smote_balance
 from tillwise.operators import metrics as MT
+from tillwise.operators.ranking import global_position
 from tillwise.operators.scalars import with_scalars
-from tillwise.plans.reports import customer_segments
+from tillwise.plans.reports import customer_segments, order_lines
 from tillwise.session import ship_package
 from tillwise.plans.store import exists, export_state, materialise, table_location, write_table
 from tillwise.sources import read_score_requests, table_path
 from tillwise.streaming.scoring_stream import run_scoring_stream, scored_output
 
-_RUNS: dict[tuple[str, str, bool, str], "ChurnRun"] = {}
+_RUNS: dict[tuple[str, str, str, str], "ChurnRun"] = {}
 
 
 class ChurnRun:
@@ -116,8 +120,12 @@ class ChurnRun:
     def metrics(self) -> DataFrame:
         def build() -> DataFrame:
             parts = []
-            for name in M.MODEL_ORDER:
-                s = self.scores(name)
+            self.scaler()  # stores all that the models share
+            # Fitted side by side, the small jobs of one model fill the cores
+            # that another leaves idle.
+            with ThreadPool(len(M.MODEL_ORDER)) as fitting:
+                scores = fitting.map(self.scores, M.MODEL_ORDER)
+            for name, s in zip(M.MODEL_ORDER, scores):
                 m = with_scalars(MT.binary_metrics(s), MT.roc_auc(s).select("roc_auc"))
                 parts.append(
                     m.select(
@@ -192,7 +200,9 @@ class ChurnRun:
     def save_best(self) -> str:
         name = self.best_name()
         row = self.metrics().filter(F.col("model") == name).first().asDict()
-        bundle = M.ChurnBundle(name, self.model(name), self.features, self.scaler(), row)
+        model = self.model(name)
+        means = X.scaled_means(model, self.balanced(), self.features) if name == M.LOGISTIC else []
+        bundle = M.ChurnBundle(name, model, self.features, self.scaler(), row, means)
         path = self.bundle_path()
         bundle.save(path, self.state_codes())
         return path
@@ -213,17 +223,49 @@ class ChurnRun:
         )
 
 
-def churn_run(spark: SparkSession, data_dir: str, drop_leaky: bool = False) -> ChurnRun:
+class ForecastRun(ChurnRun):
+    """The same job on what was known of each customer 60 days before the end of
+    the data, with what it did since as the label."""
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        super().__init__(spark, data_dir)
+        self.features = FC.FORECAST_FEATURES
+        self.tag = "forecast"
+
+    def known_at(self, horizon: int) -> DataFrame:
+        return FC.forecast_features(order_lines(self.spark, self.data_dir), super().encoded(), horizon)
+
+    def described(self) -> DataFrame:
+        return self._stage("forecast_features", lambda: self.known_at(FC.HORIZON_DAYS))
+
+    def encoded(self) -> DataFrame:
+        return self.described().withColumnRenamed(FC.FORECAST_LABEL, P.LABEL)
+
+    def split(self) -> DataFrame:
+        return self._stage("forecast_split", lambda: P.stratified_split(self.encoded().select("customer_id", P.LABEL)))
+
+
+def _run(spark: SparkSession, data_dir: str, kind: str, make: Callable[[], ChurnRun]) -> ChurnRun:
     ship_package(spark)
-    key = (spark.sparkContext.applicationId, data_dir, drop_leaky, export_state(spark, data_dir))
+    key = (spark.sparkContext.applicationId, data_dir, kind, export_state(spark, data_dir))
     if key not in _RUNS:
-        _RUNS[key] = ChurnRun(spark, data_dir, drop_leaky)
+        _RUNS[key] = make()
     return _RUNS[key]
 
 
-def saved_bundle(spark: SparkSession, data_dir: str) -> M.ChurnBundle:
-    """The model saved by the training job, training it first when absent."""
-    run = churn_run(spark, data_dir)
+def churn_run(spark: SparkSession, data_dir: str, drop_leaky: bool = False) -> ChurnRun:
+    kind = "no_leak" if drop_leaky else "all"
+    return _run(spark, data_dir, kind, lambda: ChurnRun(spark, data_dir, drop_leaky))
+
+
+def forecast_run(spark: SparkSession, data_dir: str) -> ForecastRun:
+    return _run(spark, data_dir, "forecast", lambda: ForecastRun(spark, data_dir))
+
+
+def saved_bundle(spark: SparkSession, data_dir: str, run: ChurnRun | None = None) -> M.ChurnBundle:
+    """The model saved by a training job (the churn model's by default), training
+    it first when absent."""
+    run = run or churn_run(spark, data_dir)
     path = run.bundle_path()
     if not exists(spark, f"{path}/metadata/_SUCCESS"):  # written last
         run.save_best()
@@ -384,3 +426,42 @@ def model_roc_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_class_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return _per_model(churn_run(spark, data_dir), MT.class_report)
+
+
+def churn_request_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each valid request got its score, by the saved model."""
+    bundle = saved_bundle(spark, data_dir)
+    requests = S.checked(S.distinct_requests(score_requests_table(spark, data_dir)))
+    return request_reasons(bundle, churn_run(spark, data_dir).bundle_path(), requests.where("reason is null"))
+
+
+# foreseeing who stops buying ------------------------------------------------------
+
+def churn_forecast_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast_run(spark, data_dir).described()
+
+
+def churn_forecast_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train, compare and save the forecast models."""
+    run = forecast_run(spark, data_dir)
+    run.save_best()
+    tests = run.split().where("split = 'test'").agg(F.count(F.lit(1)).alias("test_rows"))
+    return with_scalars(run.metrics(), tests).withColumn("chosen", F.col("model") == run.best_name())
+
+
+def retention_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers who bought in the last 30 days with the chance that they stop
+    now; those likely to are ranked by spend.  Written as a table and read back."""
+    run = forecast_run(spark, data_dir)
+    bundle = saved_bundle(spark, data_dir, run)
+    known = run.known_at(0).select("customer_id", *[F.col(f).cast("double").alias(f) for f in bundle.features])
+    spend = run.customers().select("customer_id", "segment", "monetary")
+    scored = M.score(bundle.model, known, ["customer_id"]).join(spend, "customer_id")
+    # Those who stay come last, so they take no rank from the others.
+    order = [F.desc("predicted_churn"), F.desc("monetary"), F.col("customer_id")]
+    ranked = global_position(scored, order, "position").select(
+        "customer_id", "segment", "monetary", "churn_probability", "predicted_churn",
+        F.when(F.col("predicted_churn") == 1, F.col("position")).alias("target_rank"),
+    )
+    write_table(ranked, path := table_location(spark, data_dir, "retention_targets"))
+    return spark.read.parquet(path)

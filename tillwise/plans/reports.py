@@ -6,12 +6,17 @@ report as a DataFrame; nothing is collected to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tillwise.operators import cleaning, customers, orders, rfm, sales
 from tillwise.plans.store import materialise
 from tillwise.sources import ORDER_REPORT_COLUMNS, load_export
 
+log = logging.getLogger(__name__)
+
 
 def order_export(spark: SparkSession, data_dir: str, fmt: str | None = None) -> DataFrame:
     """The raw order export, all text, normalised column names; parquet or CSV
@@ -22,9 +27,19 @@ def order_export(spark: SparkSession, data_dir: str, fmt: str | None = None) ->
 def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned, typed order-lines table ``order_lines``, written once for
     an export; every sales and customer report reads the stored table instead of
-    parsing the export again."""
+    parsing the export again.  The rows read, kept and dropped are counted while
+    the table is written, and logged."""
+    read, kept = Observation(), Observation()
+    rows = F.count(F.lit(1)).alias("rows")
+
+    def report() -> None:
+        n, left = read.get["rows"], kept.get["rows"]
+        log.info("order lines: %d rows read, %d kept, %d dropped", n, left, n - left)
+
     return materialise(
-        spark, data_dir, "order_lines", lambda: cleaning.clean_order_lines(order_export(spark, data_dir))
+        spark, data_dir, "order_lines",
+        lambda: cleaning.clean_order_lines(order_export(spark, data_dir).observe(read, rows)).observe(kept, rows),
+        report,
     )
 
 

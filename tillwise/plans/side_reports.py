@@ -3,6 +3,8 @@ list and petty-cash ledger."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators import side_exports
@@ -15,9 +17,13 @@ from tillwise.sources import (
     load_export,
 )
 
+log = logging.getLogger(__name__)
+
 
 def intl_sales_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wholesale sale lines; the number of header lines left out is logged."""
     raw = load_export(spark, data_dir, "intl_report", INTL_REPORT_COLUMNS)
+    log.info("wholesale sales: %d repeated header lines dropped", side_exports.repeated_header_count(raw).first()[0])
     return side_exports.intl_sales(raw)
 
 

@@ -89,16 +89,19 @@ def _finished(spark: SparkSession, folder: str) -> str | None:
 
 
 def materialise(
-    spark: SparkSession, data_dir: str, name: str, build: Callable[[], DataFrame]
+    spark: SparkSession, data_dir: str, name: str, build: Callable[[], DataFrame],
+    built: Callable[[], None] = lambda: None,
 ) -> DataFrame:
     """The stored table ``name`` for the export as it is now, built when there
     is none yet.  Every build has a folder of its own and none is overwritten,
-    so sessions that work on one export do not disturb each other."""
+    so sessions that work on one export do not disturb each other.  ``built`` is
+    called after a build."""
     folder = f"{table_location(spark, data_dir, name)}/{export_state(spark, data_dir)}"
     path = _finished(spark, folder)
     if path is None:
         path = f"{folder}/{uuid.uuid4()}"
         build().write.parquet(path)
+        built()
     return spark.read.parquet(path)
 
 

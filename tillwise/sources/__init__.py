@@ -14,6 +14,7 @@ from tillwise.sources.exports import (
     normalise_column_name,
     read_export,
     read_score_requests,
+    select_declared,
     table_path,
 )
 
@@ -30,5 +31,6 @@ __all__ = [
     "normalise_column_name",
     "read_export",
     "read_score_requests",
+    "select_declared",
     "table_path",
 ]

@@ -89,7 +89,8 @@ def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
     return os.path.join(data_dir, f"{name}.{fmt}")
 
 
-def _select_declared(raw: DataFrame, path: str, columns: list[str]) -> DataFrame:
+def select_declared(raw: DataFrame, path: str, columns: list[str]) -> DataFrame:
+    """``columns`` of an export as text, found by their normalised names."""
     renamed = {normalise_column_name(c): c for c in raw.columns}
     missing = [c for c in columns if c not in renamed]
     if missing:
@@ -117,7 +118,7 @@ def read_export(
     folder whose headers differ are an error, so values never change columns.
     """
     if fmt != "csv":
-        return _select_declared(spark.read.format(fmt).load(path), path, columns)
+        return select_declared(spark.read.format(fmt).load(path), path, columns)
     raw = (
         spark.read.option("header", True)
         .option("multiLine", multi_line)
@@ -126,7 +127,7 @@ def read_export(
         .option("enforceSchema", False)
         .csv(path)
     )
-    picked = _select_declared(raw, path, columns)
+    picked = select_declared(raw, path, columns)
     if not missing_tokens:
         return picked
     tokens = list(missing_tokens)
@@ -137,6 +138,9 @@ def read_export(
 
 # Session setting naming the format of the export tables in a data folder.
 EXPORT_FORMAT_SETTING = "spark.tillwise.exportFormat"
+# Session setting; ``false`` says that no quoted value of the CSV exports holds a
+# line break, so that Spark splits large files.
+MULTI_LINE_SETTING = "spark.tillwise.csvMultiLine"
 
 
 def export_format(spark: SparkSession) -> str:
@@ -153,7 +157,8 @@ def load_export(
     """The export table ``name`` of a data folder, as text with the declared
     columns.  The format is ``fmt``, or else the session's export format."""
     fmt = fmt or export_format(spark)
-    return read_export(spark, table_path(data_dir, name, fmt), columns, fmt)
+    multi_line = spark.conf.get(MULTI_LINE_SETTING, "true").lower() != "false"
+    return read_export(spark, table_path(data_dir, name, fmt), columns, fmt, multi_line=multi_line)
 
 
 def read_score_requests(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
