@@ -227,6 +227,25 @@ def test_personal_data_is_replaced_alike(spark):
     assert by_id(pii.replace_personal_data(docs, "other"), "text")[0] != found[0]
 
 
+def test_secrets_are_replaced_whole(spark):
+    # Invented for this test; none of them opens anything.
+    long = "eyJ" + "aZ9-_x.Q" * 40
+    secrets = {
+        f"token: {long} end": long, "password=Tr0ub4dor&3": "Tr0ub4dor&3", "password=ab#longsecret": "ab#longsecret",
+        "Password: Swordfish, then": "Swordfish", "DB_PASSWORD=hunter2hunter": "hunter2hunter", "API_KEY=k3y$k3y%k3y": "k3y$k3y%k3y",
+        '{"Secret":"two words \\" more","n":"kept"}': 'two words \\" more', "pwd=me@home.org!tail": "me@home.org!tail",
+        "<b>password: it's4us</b> kept": "it's4us", "Secret: wordsonly": "wordsonly",
+    }
+    docs = spark.createDataFrame([(i, t, "", "") for i, t in enumerate(secrets)], SCHEMA)
+    found = by_id(pii.replace_personal_data(docs, "key"), "text")
+    for i, (text, secret) in enumerate(secrets.items()):
+        before, after = text.split(secret)
+        assert found[i].startswith(before) and found[i].endswith(after), found[i]
+        made = found[i][len(before) : len(found[i]) - len(after)]
+        assert len(made) == len(secret) and not any(part in made for part in re.findall(r"\w{4,}", secret)), found[i]
+        assert sum(a == b for a, b in zip(made, secret) if a.isalnum()) < len(secret) / 2, found[i]
+
+
 def test_stand_ins_are_distinct(spark):
     values = spark.range(3000).select(F.format_string("Mr Name%s", F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")).alias("value"))
     found = pii.stand_ins(values, "key").collect()

@@ -18,16 +18,22 @@ from pyspark.sql import functions as F
 
 from tillwise.session import ensure_checkpoint_dir
 
+#: What may follow in a password without quotes.  A quote or bracket that closes
+#: something around it, and signs that end a sentence, don't belong to it.
+_SECRET_SIGN = (
+    r"(?:[^\s\"'<,;.)]|[,;.)](?=[,;.)]{0,3}+\S)|[\"'](?=[^\s,;:.)\]}>\"'])|<(?!/?\p{L}[^<>]{0,200}>))"
+)
 #: Kinds of values with the patterns that find them, the first that fits counts.
 #: No pattern can start inside a longer run of its own characters, so long runs
 #: are read once.
 PATTERNS = {
-    "mail": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++",
-    "token": r"(?<![\p{L}\p{N}])(?:(?=[a-f]{0,31}\d)[\da-f]{32,128}|(?:AKIA|ASIA)[\dA-Z]{16}|gh[opsu]_[\dA-Za-z]{36})(?![\p{L}\p{N}])",
+    # First, as a part of a password can look like one of the others.
     "password": (
-        r"(?<=[=:\"' ])(?<=(?:password|passwd|pwd|secret|token|api_?key)[\"']? ?[=:] ?[\"']?)"
-        r"[^\s\"',;<>$&%#*]{6,128}"
+        r"(?<=[=:\"' ])(?<=(?i:password|passwd|pwd|secret|token|api[_-]?key)[\"']? ?[=:] ?[\"']?)(?![\s\"'])"
+        r"(?:(?<=\")(?:[^\"\\\n]|\\.){6,}+(?=\")|(?<=')(?:[^'\\\n]|\\.){6,}+(?=')|" + _SECRET_SIGN + "{6,}+)"
     ),
+    "mail": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++",
+    "token": r"(?<![\p{L}\p{N}])(?:(?=[a-f]{0,31}\d)[\da-f]{32,128}|(?:AKIA|ASIA)[\dA-Z]{16}|gh[opsu]_[\dA-Za-z]{36})(?![\p{L}\p{N}])",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?!\.?\d)",
     "account": r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?: ?[\dA-Z]{4}){3,7}(?: ?[\dA-Z]{1,3})?(?![\p{L}\p{N}])",
     "card": r"(?<![\p{L}\p{N}+-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\p{L}\p{N}])",
@@ -41,7 +47,7 @@ PATTERNS = {
 }
 ANY = "|".join(PATTERNS.values())
 #: Every value holds one of these, which is quick to see.
-HINT = r"[\d@=]|(?:password|passwd|pwd|secret|token|key)[\"']? ?:|(?:Mrs|Ms|Miss|Frau|Mme|Madame|Señora|Sra|Госпожа|г-жа|Mr|Herr|Herrn|Monsieur|Señor|Sr|Господин|г-н)\.? \p{Lu}"
+HINT = r"[\d@=]|(?i:password|passwd|pwd|secret|token|key)[\"']? ?:|(?:Mrs|Ms|Miss|Frau|Mme|Madame|Señora|Sra|Госпожа|г-жа|Mr|Herr|Herrn|Monsieur|Señor|Sr|Господин|г-н)\.? \p{Lu}"
 WOMEN = ["Anna", "Clara", "Elena", "Emma", "Irene", "Julia", "Laura", "Lena", "Maria", "Marta", "Nina", "Olga", "Paula", "Rosa", "Sara", "Vera"]
 MEN = ["Adam", "Anton", "Boris", "Daniel", "David", "Emil", "Erik", "Felix", "Ivan", "Jonas", "Leon", "Martin", "Oskar", "Peter", "Robert", "Viktor"]
 LATIN, CYRILLIC = "abdefgiklmnoprstuvz", "абдефгиклмнопрстувз"
