@@ -113,6 +113,14 @@ def test_fingerprints_and_their_groups(spark, odd):
     assert sorted(row.doc_id for row in kept.collect()) == sorted({row[1] for row in found.values()})
 
 
+def test_near_copies_are_dropped_by_text_not_by_key(spark):
+    text = lambda name: " ".join(f"{name}{i}" for i in range(40))
+    rows = [(None, "a"), (None, "b"), (None, "b"), (1, "c"), (2, "c"), (2, "d"), (2, "e"), (None, "e"), (3, "f"), (3, "f")]
+    docs = spark.createDataFrame([(i, text(t), "", "") for i, t in rows], SCHEMA)
+    found = [(r.doc_id, r.text.split("0")[0]) for r in simhash.drop_near_duplicates(docs).collect()]
+    assert sorted(found, key=lambda r: r[1]) == [(None, "a"), (None, "b"), (1, "c"), (2, "d"), (2, "e"), (3, "f")]
+
+
 def test_links_connect_what_all_pairs_would(spark):
     triples = simhash.index_positions()
     assert len(triples) == 20

@@ -136,6 +136,15 @@ def fingerprint_links(prints: DataFrame, most_bits: int = MOST_BITS) -> DataFram
     return index.mapInArrow(linked, "a bigint, b bigint")
 
 
+def _components(printed: DataFrame, first: Column, most_bits: int) -> DataFrame:
+    """One row per ``fingerprint`` with its ``component`` and ``first``, the
+    smallest value of ``first`` among its rows."""
+    groups = printed.groupBy("fingerprint").agg(F.min(first).alias("first"))
+    found = connected_components(fingerprint_links(groups.select("fingerprint"), most_bits))
+    groups = groups.join(found.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    return groups.withColumn("component", F.coalesce("component", "fingerprint"))
+
+
 def near_duplicate_texts(
     docs: DataFrame, size: int = SHINGLE_WORDS, most_bits: int = MOST_BITS, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -149,10 +158,7 @@ def near_duplicate_texts(
     ship_package(spark)
     ensure_checkpoint_dir(spark)
     printed = docs.select(F.col(key).alias("key"), fingerprint(F.col(text), size).alias("fingerprint")).checkpoint()
-    groups = printed.groupBy("fingerprint").agg(F.min("key").alias("first"))
-    found = connected_components(fingerprint_links(groups.select("fingerprint"), most_bits))
-    groups = groups.join(found.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    groups = groups.withColumn("component", F.coalesce("component", "fingerprint"))
+    groups = _components(printed, F.col("key"), most_bits)
     firsts = groups.groupBy("component").agg(F.min("first").alias("component_id"))
     groups = groups.join(firsts, "component").select("fingerprint", "component_id")
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
@@ -164,11 +170,23 @@ def near_duplicate_texts(
 def drop_near_duplicates(
     docs: DataFrame, size: int = SHINGLE_WORDS, most_bits: int = MOST_BITS, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """One document of each group, the one with the smallest ``key``.
+    """One row of each group of near copies: the one with the smallest ``key``,
+    nulls last, and of different texts with that ``key`` the one with the
+    smallest digest.
 
-    ``key`` names a document: of several rows with the same key one stays.
+    ``key`` only ranks rows.  Rows without one, and different texts that share
+    one, are compared by their texts like all others.
     """
-    groups = near_duplicate_texts(docs, size, most_bits, key, text)
-    kept = groups.where(F.col(key) == F.col("component_id")).select(key).distinct()
-    copy = Window.partitionBy(key).orderBy(F.xxhash64(F.col(text)))
-    return docs.join(kept, key, "left_semi").withColumn("_copy", F.row_number().over(copy)).where("_copy = 1").drop("_copy")
+    spark = docs.sparkSession
+    ship_package(spark)
+    ensure_checkpoint_dir(spark)
+    digest = F.coalesce(F.md5(F.col(text).cast("binary")), F.lit(""))
+    printed = docs.select(
+        F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("key"), digest.alias("digest")).alias("row"),
+        fingerprint(F.col(text), size).alias("fingerprint"),
+    ).checkpoint()
+    kept = _components(printed, F.col("row"), most_bits).groupBy("component").agg(F.min("first").alias("_kept"))
+    same = F.col(key).eqNullSafe(F.col("_kept.key")) & (F.col("_digest") == F.col("_kept.digest"))
+    found = docs.withColumn("_digest", digest).join(kept.select("_kept"), same, "left_semi")
+    copy = Window.partitionBy(key, "_digest").orderBy("_digest")
+    return found.withColumn("_copy", F.row_number().over(copy)).where("_copy = 1").drop("_copy", "_digest")
