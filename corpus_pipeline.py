@@ -17,8 +17,11 @@ from tillwise.session import work_path
 
 def in_a_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in one of the languages that ``docs`` is labelled with; texts
-    that are null or have no letters go."""
+    that are null or have no letters go.  If no document is labelled, all texts
+    with letters stay."""
     model = language.fit_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     guess = language.guess_language(F.col("text"), model, docs)
     return docs.where(guess["lang"] != language.UNKNOWN)
 

@@ -9,6 +9,12 @@ import pytest
 import corpus_pipeline
 
 
+def test_documents_without_labels_stay(spark):
+    texts = ["Some words", "日本語", "12 + 3!", "", None]
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id bigint, text string, lang string")
+    assert {row.text for row in corpus_pipeline.in_a_language(spark, docs, "").collect()} == {*texts[:2]}
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_all_stages(spark, folder):
     if not os.environ.get("TOKENIZER_DIR"):
