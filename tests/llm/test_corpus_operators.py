@@ -254,6 +254,20 @@ def test_secrets_are_replaced_whole(spark):
         assert sum(a == b for a, b in zip(made, secret) if a.isalnum()) < len(secret) / 2, found[i]
 
 
+def test_names_are_replaced_whole(spark):
+    # These persons are made up for this test.
+    names = [
+        "Señor Juan Carlos García López", "Mr. McDonald", "Mr O'Brien", "Mrs. J. Smith", "Herr von Adelberg", "Mr J.R. Smith-O'Neil",
+        "Señora Ana de la Cruz",
+    ]
+    docs = spark.createDataFrame([(i, f"Then {name}'s dog met us.", "", "") for i, name in enumerate(names)], SCHEMA)
+    found = by_id(pii.replace_personal_data(docs, "key"), "text")
+    for i, name in enumerate(names):
+        address, *parts = re.findall(r"[^\W\d_]{3,}|^\w+", name)
+        assert found[i].startswith(f"Then {address}") and found[i].endswith("'s dog met us.")
+        assert not any(part in found[i] for part in parts if part != "von"), found[i]
+
+
 def test_stand_ins_are_distinct(spark):
     values = spark.range(3000).select(F.format_string("Mr Name%s", F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")).alias("value"))
     found = pii.stand_ins(values, "key").collect()

@@ -23,6 +23,13 @@ from tillwise.session import ensure_checkpoint_dir
 _SECRET_SIGN = (
     r"(?:[^\s\"'<,;.)]|[,;.)](?=[,;.)]{0,3}+\S)|[\"'](?=[^\s,;:.)\]}>\"'])|<(?!/?\p{L}[^<>]{0,200}>))"
 )
+#: One part of a name: a word with a capital (McDonald, O'Brien, Smith-Jones) or
+#: initials, after words such as "de la" if there are any.
+_NAME_PART = (
+    r"(?:(?:van|von|de|del|di|da|du|dos)(?: (?:der|den|la|las|los))? )?"
+    r"\p{Lu}(?:['’]?[\p{L}\p{M}]++(?:['’-]\p{Lu}['’]?[\p{L}\p{M}]++)*+|\.(?:-?\p{Lu}\.)*+|(?= \p{Lu}))"
+)
+_NAME = rf"\.? {_NAME_PART}(?:(?: |(?<=\.)){_NAME_PART})*+"
 #: Kinds of values with the patterns that find them, the first that fits counts.
 #: No pattern can start inside a longer run of its own characters, so long runs
 #: are read once.
@@ -42,12 +49,12 @@ PATTERNS = {
         r"|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?!\d)"
     ),
     "id": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "woman": r"(?<!\p{L})(?:Mrs|Ms|Miss|Frau|Mme|Madame|Señora|Sra|Госпожа|г-жа)\.? \p{Lu}\p{Ll}++(?:[ -]\p{Lu}\p{Ll}++){0,2}",
-    "man": r"(?<!\p{L})(?:Mr|Herr|Herrn|Monsieur|Señor|Sr|Господин|г-н)\.? \p{Lu}\p{Ll}++(?:[ -]\p{Lu}\p{Ll}++){0,2}",
+    "woman": r"(?<!\p{L})(?:Mrs|Ms|Miss|Frau|Mme|Madame|Señora|Sra|Госпожа|г-жа)" + _NAME,
+    "man": r"(?<!\p{L})(?:Mr|Herr|Herrn|Monsieur|Señor|Sr|Господин|г-н)" + _NAME,
 }
 ANY = "|".join(PATTERNS.values())
 #: Every value holds one of these, which is quick to see.
-HINT = r"[\d@=]|(?i:password|passwd|pwd|secret|token|key)[\"']? ?:|(?:Mrs|Ms|Miss|Frau|Mme|Madame|Señora|Sra|Госпожа|г-жа|Mr|Herr|Herrn|Monsieur|Señor|Sr|Господин|г-н)\.? \p{Lu}"
+HINT = r"[\d@=]|(?i:password|passwd|pwd|secret|token|key)[\"']? ?:|(?:Mrs|Ms|Miss|Frau|Mme|Madame|Señora|Sra|Госпожа|г-жа|Mr|Herr|Herrn|Monsieur|Señor|Sr|Господин|г-н)\.? \p{L}"
 WOMEN = ["Anna", "Clara", "Elena", "Emma", "Irene", "Julia", "Laura", "Lena", "Maria", "Marta", "Nina", "Olga", "Paula", "Rosa", "Sara", "Vera"]
 MEN = ["Adam", "Anton", "Boris", "Daniel", "David", "Emil", "Erik", "Felix", "Ivan", "Jonas", "Leon", "Martin", "Oskar", "Peter", "Robert", "Viktor"]
 LATIN, CYRILLIC = "abdefgiklmnoprstuvz", "абдефгиклмнопрстувз"
