@@ -268,6 +268,29 @@ def test_names_are_replaced_whole(spark):
         assert not any(part in found[i] for part in parts if part != "von"), found[i]
 
 
+def test_one_thing_has_one_stand_in_however_written(spark):
+    # These persons, numbers and addresses are made up for this test.
+    groups = [
+        ["4111 1111 1111 1111", "4111111111111111", "4111-1111-1111-1111"], ["GB82 WEST 1234 5698 7654 32", "GB82WEST12345698765432"],
+        ["+1 (555) 555-0123", "555-555-0123", "(555) 555-0123", "+1.555.555.0123"], ["+44 (0)20 7946 0958", "+442079460958", "+44 20 7946 0958"],
+        ["Ann.Lee@mail.example.com", "ann.lee@Mail.example.com", "ANN.LEE@MAIL.EXAMPLE.COM"],
+    ]
+    names = ["Mr Smith", "Mr. Smith", "Mr. John Smith", "Mr JOHN SMITH", "Mr. J. Smith", "Mr Peter Smith", "Mr. Jones", "Señor Juan de la Cruz"]
+    masked = [f"{i:02}****" for i in range(100)]  # all values of this format, so that none is free
+    values = [value for group in [*groups, names, masked, ["********"]] for value in group]
+    found = dict(pii.stand_ins(spark.createDataFrame([(v,) for v in values], "value string"), "key").collect())
+    assert found["********"] == "********" and len({found[m] for m in masked} - {*masked}) == 100
+    plain = lambda text: re.sub(r"\(0\)|[^\w@]", "", text).lower()
+    for group in groups:
+        made = [plain(found[value])[-10:] for value in group]
+        assert len({*made}) == 1 and made[0] != plain(group[0])[-10:], [found[value] for value in group]
+        assert all(re.sub(r"\w", "x", a) == re.sub(r"\w", "x", found[a]) for a in group if "@" not in a)
+    short, dotted, full, loud, initial, other, jones, cruz = [found[name].split(" ") for name in names]
+    assert short[0] == "Mr" and dotted == ["Mr.", short[1]] and full[0] == "Mr." and full[2] == initial[2] == other[2] == short[1] != jones[1]
+    assert loud == ["Mr", full[1].upper(), short[1].upper()] and full[1] != other[1] and re.fullmatch(r"[A-IK-Z]\.", initial[1])
+    assert cruz[2:4] == ["de", "la"] and cruz[4] != "Cruz"
+
+
 def test_stand_ins_are_distinct(spark):
     values = spark.range(3000).select(F.format_string("Mr Name%s", F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")).alias("value"))
     found = pii.stand_ins(values, "key").collect()
