@@ -310,6 +310,21 @@ def test_repeated_passages_keep_their_first_document(spark):
     assert passages.remove_repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_official_licence_notices(spark):
+    gnu = "you can redistribute it and/or modify\n * it under the terms of the GNU {} Public License as published by\n * the Free Software Foundation{} of the License, or (at your option) any later version."
+    texts = {
+        gnu.format("General", ", either version 3"): "gpl,gpl-3.0", gnu.format("General", "; either version 2"): "gpl,gpl-2.0",
+        gnu.format("Lesser General", "; either version 2.1"): "lgpl-2.1", gnu.format("Lesser General", ", either version 3"): "lgpl-3.0",
+        gnu.format("Library General", "; either version 2"): "lgpl-2.0", gnu.format("Affero General", ", either version 3"): "agpl-3.0",
+        "under the terms of the GNU General Public License version 2 as published by the Free Software Foundation.": "gpl,gpl-2.0",
+        "Creative Commons Attribution-ShareAlike 4.0 International": "cc-by-sa-4.0",
+        "licensed under a Creative Commons Attribution-NonCommercial-NoDerivs 3.0 Unported License.": "cc-by-nc-nd-3.0",
+        "Creative Commons Attribution 4.0 International License": "cc-by-4.0",
+    }
+    docs = spark.createDataFrame([(i, t, "", "") for i, t in enumerate(texts)], SCHEMA)
+    assert by_id(licences.scan_licences(docs), "labels") == dict(enumerate(texts.values()))
+
+
 def test_licences(spark):
     texts = {
         "Released under the MIT License.": (5, 1, 3, 3, "mit", "mit"),

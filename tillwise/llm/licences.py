@@ -44,6 +44,27 @@ NOTICES = [
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files", "permission is hereby granted free of charge"),
     ("mpl-2.0", "this source code form is subject to the terms of the mozilla public license v 2 0", "mozilla public license v 2 0"),
 ]
+GNU_LICENCES = [
+    ("gpl-2.0", "general", "2"), ("gpl-3.0", "general", "3"), ("lgpl-2.0", "library general", "2"), ("lgpl-2.0", "lesser general", "2"),
+    ("lgpl-2.1", "lesser general", "2 1"), ("lgpl-3.0", "lesser general", "3"), ("agpl-3.0", "affero general", "3"),
+]
+#: How the headers of source files name licence and version.
+GNU_HEADERS = [
+    "gnu {} public license as published by the free software foundation either version {} of the license",
+    "gnu {} public license as published by the free software foundation version {} of the license",
+    "gnu {} public license version {} as published by the free software foundation",
+]
+CREATIVE_COMMONS = {
+    "by": ["attribution"], "by-sa": ["attribution sharealike"], "by-nc": ["attribution noncommercial"],
+    "by-nd": ["attribution noderivatives", "attribution noderivs"], "by-nc-sa": ["attribution noncommercial sharealike"],
+    "by-nc-nd": ["attribution noncommercial noderivatives", "attribution noncommercial noderivs"],
+}
+# These tell licence and version by themselves, so each is its own key phrase.
+NOTICES += [(label, header.format(name, version), header.format(name, version)) for label, name, version in GNU_LICENCES for header in GNU_HEADERS]
+NOTICES += [
+    (f"cc-{code}-{version}", phrase := f"creative commons {name} {version.replace('.', ' ')}", phrase)
+    for code, names in CREATIVE_COMMONS.items() for name in names for version in ("1.0", "2.0", "2.5", "3.0", "4.0")
+]
 #: Rarest words of a notice that are looked up, and the share of them that must
 #: agree on a place.
 RARE_WORDS = 5
