@@ -16,9 +16,11 @@ from tillwise.session import work_path
 
 
 def in_a_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in one of the languages that ``docs`` is labelled with; texts
-    that are null or have no letters go.  If no document is labelled, all texts
-    with letters stay."""
+    """Documents with a text in letters; those that are null or have none go.
+
+    A text in a language that no document is labelled with stays too, as it
+    counts as the likeliest of the labelled ones.
+    """
     model = language.fit_languages(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
