@@ -17,6 +17,7 @@ from tillwise.churn import explain as X
 from tillwise.churn import models as M
 from tillwise.churn import scoring as Q
 from tillwise.churn import smote as S
+from tillwise.churn.shapley import expected_score, leaves
 from tillwise.operators import metrics as MT
 from tillwise.plans import churn_jobs
 from tillwise.sources import read_score_requests, table_path
@@ -135,7 +136,7 @@ def test_linear_attributions_add_up_to_the_log_odds(run):
 @pytest.mark.parametrize("name", [M.FOREST, M.BOOSTED])
 def test_tree_attributions_add_up_to_the_score(spark, run, name):
     tables = X.tree_tables(spark, run.model(name), run.model_path(name))
-    base = X.tree_base(tables)
+    base = expected_score(leaves(tables))
     attr = run.tree_attributions(name)
     sums = {r["customer_id"]: r["s"] for r in attr.groupBy("customer_id").agg(F.sum("attribution").alias("s")).collect()}
     probs = {r["customer_id"]: r["churn_probability"] for r in run.scores(name).collect()}
@@ -166,12 +167,9 @@ def test_importance_and_reasons_follow_the_attributions(run):
 
 def test_scoring_reproduces_test_predictions(spark, run):
     """Requests built from the test customers' own features score exactly as
-    the training job scored them (customers whose state code lies outside the
-    accepted range are rejected, not scored)."""
+    the training job scored them."""
     bundle = churn_jobs.saved_bundle(spark, run.data_dir)
     preds = run.predictions()
-    rejected = preds.filter((F.col("state_enc") < 0) | (F.col("state_enc") > 35))
-    preds = preds.subtract(rejected)
     requests = preds.select(
         F.monotonically_increasing_id().alias("request_id"),
         F.current_timestamp().cast("timestamp_ntz").alias("requested_at"),
@@ -183,6 +181,23 @@ def test_scoring_reproduces_test_predictions(spark, run):
     assert joined.filter(F.abs(F.col("churn_probability") - F.col("p")) > 1e-12).count() == 0
 
 
+def test_states_of_all_customers_are_accepted(run):
+    """Also those with codes that no fixed limit foresaw, and none above."""
+    highest = run.highest_state()
+    customers = run.encoded().withColumn("request_id", F.monotonically_increasing_id())
+    assert Q.rejected_requests(customers, highest).count() == 0
+    beyond = customers.where(F.col("state_enc") == highest).withColumn("state_enc", F.lit(highest + 1))
+    assert {row.reason for row in Q.rejected_requests(beyond, highest).collect()} == {"state_out_of_range"}
+
+
+def test_a_later_session_fits_no_model_again(spark, run, monkeypatch):
+    saved = {name: run.model_path(name) for name in M.MODEL_ORDER} | {"best": run.bundle_path()}
+    monkeypatch.setattr(churn_jobs.ChurnRun, "_fit", None)
+    later = churn_jobs.ChurnRun(spark, run.data_dir)
+    assert saved == {name: later.model_path(name) for name in M.MODEL_ORDER} | {"best": later.bundle_path()}
+    later.model(M.BOOSTED)
+
+
 def test_stream_scores_each_request_once_across_restarts(spark, small_dir):
     bundle = churn_jobs.saved_bundle(spark, small_dir)
     requests = read_score_requests(spark, table_path(small_dir, "score_requests"))

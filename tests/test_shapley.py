@@ -48,10 +48,10 @@ def test_reasons_add_up_to_the_score(spark, small_dir, name, tmp_path):
     run = churn_jobs.churn_run(spark, small_dir)
     model = run.model(name)
     means = explain.scaled_means(model, run.balanced(), run.features) if name == models.LOGISTIC else []
-    models.ChurnBundle(name, model, run.features, run.scaler(), {}, means).save(str(tmp_path), run.state_codes())
+    models.ChurnBundle(name, model, run.features, run.scaler(), run.highest_state(), {}, means).save(str(tmp_path), run.state_codes())
     bundle = models.ChurnBundle.load(spark, str(tmp_path))
     requests = churn_jobs.score_requests_table(spark, small_dir)
-    valid = scoring.checked(scoring.distinct_requests(requests)).where("reason is null")
+    valid = scoring.checked(scoring.distinct_requests(requests), bundle.highest_state).where("reason is null")
     reasons = shapley.request_reasons(bundle, str(tmp_path), valid).toPandas()
     sums = reasons.groupby("request_id").agg({"attribution": "sum", "base_score": "first", "rank": list})
     scores = {r.request_id: r.churn_probability for r in scoring.score_valid(bundle, valid).collect()}

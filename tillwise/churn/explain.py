@@ -4,11 +4,7 @@ Linear model: the attribution of a feature is ``w * (z - m)``, its weight times
 the distance of the scaled value from the mean of the scaled training rows, so
 ``intercept + sum(w * m) + sum(attributions)`` is the log-odds of the score.
 
-Tree models: each tree's path from the root to the customer's leaf is walked
-and every step credits the change of the node value (churn share for a forest,
-boosting margin for boosted trees) to the feature split on.  The sum over the
-path is the leaf value minus the root value, so ``base + sum(attributions)`` is
-the forest's churn probability, or the boosted trees' churn log-odds.
+Tree models: Shapley values, see ``shapley``.
 
 Attribution rows are long: one row per customer and feature
 (customer_id, feature, value, attribution).  The summaries (importance, spread,
@@ -20,7 +16,6 @@ from __future__ import annotations
 import os
 
 import numpy as np
-import pandas as pd
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (
     GBTClassificationModel,
@@ -33,7 +28,6 @@ from pyspark.sql import functions as F
 from tillwise.churn.scaling import SCALED_SUFFIX
 from tillwise.operators.ranking import exact_quantiles
 
-ATTRIBUTION_SCHEMA = "customer_id string, feature string, value double, attribution double"
 DIRECTIONS = ("raises churn", "lowers churn", "none")
 
 
@@ -158,65 +152,6 @@ def tree_tables(spark, model: PipelineModel, model_path: str) -> dict[str, np.nd
     }
 
 
-def tree_base(tables: dict[str, np.ndarray]) -> float:
-    """The model output before any split: probability (forest) or log-odds (boosted)."""
-    return float(np.dot(tables["scale"], tables["value"][:, 0]))
-
-
-def path_contributions(x: np.ndarray, tables: dict[str, np.ndarray]) -> np.ndarray:
-    """(rows, features) contributions of every feature along each tree's path.
-
-    All rows walk all trees together, one tree level per step; a continuous
-    split sends a row left when its value is at most the threshold.
-    """
-    rows = np.arange(x.shape[0])
-    out = np.zeros_like(x, dtype=float)
-    value, left, right = tables["value"], tables["left"], tables["right"]
-    feature, threshold, scale = tables["feature"], tables["threshold"], tables["scale"]
-    for t in range(value.shape[0]):
-        node = np.zeros(x.shape[0], dtype=np.int64)
-        active = left[t, node] >= 0
-        while active.any():
-            f = feature[t, node]
-            go_left = x[rows, np.maximum(f, 0)] <= threshold[t, node]
-            nxt = np.where(go_left, left[t, node], right[t, node])
-            nxt = np.where(active, nxt, node)
-            gain = (value[t, nxt] - value[t, node]) * scale[t]
-            np.add.at(out, (rows[active], f[active]), gain[active])
-            node = nxt
-            active = left[t, node] >= 0
-    return out
-
-
-def tree_attribution(test: DataFrame, features: list[str], tables: dict[str, np.ndarray]) -> DataFrame:
-    """customer_id, feature, value (raw), attribution, position for a tree model.
-
-    Runs as ``mapInPandas`` over the test rows: the walk down the trees is
-    per-row numeric work Spark's built-in expressions cannot express; every
-    batch is handled with vectorised numpy and the rows never leave their task.
-    """
-    broadcast = test.sparkSession.sparkContext.broadcast(tables)
-
-    def explain(batches):
-        tbl = broadcast.value
-        for pdf in batches:
-            x = pdf[features].to_numpy(dtype=float)
-            contrib = path_contributions(x, tbl)
-            n, k = x.shape
-            yield pd.DataFrame(
-                {
-                    "customer_id": np.repeat(pdf["customer_id"].to_numpy(), k),
-                    "feature": np.tile(np.array(features, dtype=object), n),
-                    "position": np.tile(np.arange(k, dtype=np.int32), n),
-                    "value": x.reshape(-1),
-                    "attribution": contrib.reshape(-1),
-                }
-            )
-
-    schema = "customer_id string, feature string, position int, value double, attribution double"
-    return test.select("customer_id", *features).mapInPandas(explain, schema)
-
-
 # summaries ---------------------------------------------------------------------
 
 def feature_importance(attributions: DataFrame) -> DataFrame:

@@ -5,8 +5,7 @@
   internal standardisation is off because the features are already scaled.
 * random forest, 200 trees of depth 8, sqrt(features) per split, seed 42.
 * gradient-boosted trees, 200 rounds of depth 6, step 0.05, 80 % of rows and
-  80 % of features per round, seed 42 (first-order boosting; its scores differ
-  from second-order implementations).
+  80 % of features per round, seed 42 (see ``boosting``).
 
 State codes are plain numbers (no categorical metadata), so trees split on
 them like any other feature.
@@ -15,16 +14,19 @@ them like any other feature.
 from __future__ import annotations
 
 import json
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.churn.boosting import as_spark_model, bin_edges, boosted_trees
 from tillwise.churn.scaling import SCALED_SUFFIX, scaler_stage
+from tillwise.session import work_path
 
 LOGISTIC = "Logistic Regression"
 FOREST = "Random Forest"
@@ -44,7 +46,7 @@ class ModelSettings:
     gbt_depth: int = 6
     gbt_step: float = 0.05
     gbt_rows: float = 0.8
-    gbt_features: str = "0.8"
+    gbt_features: float = 0.8
     seed: int = SEED
 
 
@@ -84,23 +86,15 @@ def forest_pipeline(features: list[str], s: ModelSettings) -> Pipeline:
     )
 
 
-def boosted_pipeline(features: list[str], s: ModelSettings) -> Pipeline:
-    return Pipeline(
-        stages=[
-            VectorAssembler(inputCols=features, outputCol="features"),
-            GBTClassifier(
-                featuresCol="features",
-                labelCol=LABEL,
-                maxIter=s.gbt_rounds,
-                maxDepth=s.gbt_depth,
-                stepSize=s.gbt_step,
-                subsamplingRate=s.gbt_rows,
-                featureSubsetStrategy=s.gbt_features,
-                lossType="logistic",
-                seed=s.seed,
-            ),
-        ]
+def boosted_model(balanced: DataFrame, features: list[str], s: ModelSettings) -> PipelineModel:
+    spark = balanced.sparkSession
+    edges = bin_edges(balanced, features)
+    trees = boosted_trees(
+        balanced, features, LABEL, edges, s.gbt_rounds, s.gbt_depth, s.gbt_step, s.gbt_rows, s.gbt_features, s.seed
     )
+    path = work_path(spark, "boosted", str(uuid.uuid4()))
+    model = as_spark_model(spark, trees, features, edges, s.gbt_step, path)
+    return PipelineModel([VectorAssembler(inputCols=features, outputCol="features"), model])
 
 
 def score(model: PipelineModel, rows: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -120,12 +114,14 @@ def test_scores(model: PipelineModel, test: DataFrame) -> DataFrame:
 @dataclass
 class ChurnBundle:
     """A trained churn model with what scoring and explaining need: features,
-    scaler, state codes and, for the linear model, the scaled features' means."""
+    scaler, the highest state code and, for the linear model, the scaled features'
+    means.  The state codes are saved with it."""
 
     name: str
     model: PipelineModel
     features: list[str]
     scaler: list[tuple[str, float, float]]
+    highest_state: int
     metrics: dict = field(default_factory=dict)
     means: list[float] = field(default_factory=list)
 
@@ -137,6 +133,7 @@ class ChurnBundle:
             "name": self.name,
             "features": self.features,
             "scaler": [list(p) for p in self.scaler],
+            "highest_state": self.highest_state,
             "metrics": self.metrics,
             "means": self.means,
         }
@@ -152,6 +149,7 @@ class ChurnBundle:
             model=PipelineModel.load(f"{path}/model"),
             features=meta["features"],
             scaler=[tuple(p) for p in meta["scaler"]],
+            highest_state=meta["highest_state"],
             metrics=meta["metrics"],
             means=meta["means"],
         )

@@ -1,4 +1,4 @@
-"""Shapley values of the churn models' features for single customers.
+"""Shapley values of the churn models' features for single customers and requests.
 
 The Shapley value of a feature is the mean change of the expected score when the
 feature becomes known, over all orders in which the features can become known.
@@ -101,6 +101,19 @@ def _tree_values(requests: DataFrame, features: list[str], model: list[Leaf]) ->
     return values(F.struct(*features))
 
 
+def tree_attributions(customers: DataFrame, features: list[str], model: list[Leaf]) -> DataFrame:
+    """customer_id, feature, position, value and attribution by a tree model."""
+    explained = customers.select("customer_id", *features, _tree_values(customers, features, model).alias("values"))
+    pairs = F.array(*[
+        F.struct(
+            F.lit(f).alias("feature"), F.lit(i).alias("position"), F.col(f).alias("value"),
+            F.get("values", F.lit(i)).alias("attribution"),
+        )
+        for i, f in enumerate(features)
+    ])
+    return explained.select("customer_id", F.inline(pairs))
+
+
 def request_reasons(bundle: ChurnBundle, path: str, valid: DataFrame) -> DataFrame:
     """How much every feature raised or lowered the score of each request, with
     the expected score ``base_score`` and the rank of the feature.

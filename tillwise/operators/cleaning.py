@@ -361,8 +361,3 @@ def sql_half_up_cents(cents: str, count: str) -> str:
 
 def sql_cents(decimal_sum: str) -> str:
     return f"CAST(({decimal_sum}) * 100 AS HUGEINT)"
-
-ROUNDTRIP_LINES_SQL = f"""
-SELECT order_id, date, status, category, sku, size, qty, amount, revenue, ship_city, ship_state, b2b,
-       is_cancelled, month, customer_id
-FROM ({ORDER_LINES_SQL}) l"""

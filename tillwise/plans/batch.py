@@ -12,23 +12,16 @@ re-read of one table, not a rebuild of the lineage.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.operators import cleaning, customers, rfm, sales
 from tillwise.plans.reports import order_export
-from tillwise.plans.store import read_table, table_location, write_table
+from tillwise.plans.store import exists, read_table, table_location, write_table
 from tillwise.session import ensure_checkpoint_dir
 from tillwise.sources import table_path
 from tillwise.streaming.ingest_stream import ingested_lines, run_order_ingest
 
-# Columns of the order-lines table that the round trip returns.
-ROUNDTRIP_COLUMNS = [
-    "order_id", "date", "status", "category", "sku", "size", "qty", "amount", "revenue",
-    "ship_city", "ship_state", "b2b", "is_cancelled", "month", "customer_id",
-]
-
 # Chart tables of the nightly job: name and builder from the stored tables.
 CHART_TABLES = [
     ("rev_by_category", lambda lines, cust: sales.revenue_by_category(lines)),
@@ -50,14 +43,6 @@ CHART_TABLES = [
 OWNER_MARK = "_tillwise_tables"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.format("text").load(path)
-    except AnalysisException:
-        return False
-    return True
-
-
 def _claim(spark: SparkSession, base: str, names: list[str]) -> None:
     """Take ``base`` over for this library's tables before anything is written.
 
@@ -67,9 +52,9 @@ def _claim(spark: SparkSession, base: str, names: list[str]) -> None:
     before writing, so data the library did not write is never replaced.
     """
     mark = f"{base}/{OWNER_MARK}"
-    if _exists(spark, mark):
+    if exists(spark, mark):
         return
-    taken = [name for name in names if _exists(spark, f"{base}/{name}")]
+    taken = [name for name in names if exists(spark, f"{base}/{name}")]
     if taken:
         raise FileExistsError(f"{base} holds {taken}, not written by this library; not replacing them")
     spark.createDataFrame([("tables written by tillwise jobs",)], "note string").coalesce(1).write.mode(
@@ -129,8 +114,7 @@ def roundtrip_sink(spark: SparkSession, data_dir: str, base: str | None = None)
     read back."""
     base = base or table_location(spark, data_dir, "roundtrip")
     _claim(spark, base, ["order_lines", "rfm"])
-    lines, _ = write_cleaned_and_customers(spark, order_export(spark, data_dir), base)["order_lines"]
-    return lines.select(*ROUNDTRIP_COLUMNS)
+    return write_cleaned_and_customers(spark, order_export(spark, data_dir), base)["order_lines"][0]
 
 
 def order_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,14 +23,14 @@ from tillwise.churn import forecast as FC
 from tillwise.churn import prepare as P
 from tillwise.churn import scoring as S
 from tillwise.churn.scaling import collect_parameters, scaling_parameters
-from tillwise.churn.shapley import request_reasons
+from tillwise.churn.shapley import leaves, request_reasons, tree_attributions
 from tillwise.churn.smote import smote_balance
 from tillwise.operators import metrics as MT
 from tillwise.operators.ranking import global_position
 from tillwise.operators.scalars import with_scalars
 from tillwise.plans.reports import customer_segments, order_lines
 from tillwise.session import ship_package
-from tillwise.plans.store import exists, export_state, materialise, table_location, write_table
+from tillwise.plans.store import export_state, materialise, stored, table_location, write_table
 from tillwise.sources import read_score_requests, table_path
 from tillwise.streaming.scoring_stream import run_scoring_stream, scored_output
 
@@ -95,22 +95,24 @@ class ChurnRun:
         return self._scaler
 
     # models ------------------------------------------------------------------
+    def _fit(self, name: str) -> PipelineModel:
+        balanced = self.balanced()
+        if name == M.BOOSTED:
+            return M.boosted_model(balanced, self.features, self.settings)
+        if name == M.LOGISTIC:
+            pipe = M.logistic_pipeline(self.features, self.scaler(), balanced.count(), self.settings)
+        else:
+            pipe = M.forest_pipeline(self.features, self.settings)
+        return pipe.fit(balanced)
+
     def model_path(self, name: str) -> str:
-        return self.location(f"model_{self.tag}_{name.replace(' ', '_').lower()}")
+        """Where the model is saved; it is fitted first when no session has yet."""
+        key = f"model_{self.tag}_{name.replace(' ', '_').lower()}"
+        return stored(self.spark, self.data_dir, key, lambda path: self._fit(name).save(path))
 
     def model(self, name: str) -> PipelineModel:
         if name not in self._models:
-            path = self.model_path(name)
-            balanced = self.balanced()
-            if name == M.LOGISTIC:
-                pipe = M.logistic_pipeline(self.features, self.scaler(), balanced.count(), self.settings)
-            elif name == M.FOREST:
-                pipe = M.forest_pipeline(self.features, self.settings)
-            else:
-                pipe = M.boosted_pipeline(self.features, self.settings)
-            fitted = pipe.fit(balanced)
-            fitted.write().overwrite().save(path)
-            self._models[name] = PipelineModel.load(path)
+            self._models[name] = PipelineModel.load(self.model_path(name))
         return self._models[name]
 
     def scores(self, name: str) -> DataFrame:
@@ -183,7 +185,7 @@ class ChurnRun:
 
         def build() -> DataFrame:
             tables = X.tree_tables(self.spark, self.model(name), self.model_path(name))
-            return X.tree_attribution(self.test(), self.features, tables)
+            return tree_attributions(self.test(), self.features, leaves(tables))
 
         return self._stage(key, build)
 
@@ -194,22 +196,24 @@ class ChurnRun:
             return self.linear_attributions()
         return self.tree_attributions(name)
 
-    def bundle_path(self) -> str:
-        return self.location(f"churn_model_{self.tag}")
+    def highest_state(self) -> int:
+        return self.state_codes().agg(F.max("state_enc")).first()[0]
 
-    def save_best(self) -> str:
+    def _save_best(self, path: str) -> None:
         name = self.best_name()
         row = self.metrics().filter(F.col("model") == name).first().asDict()
         model = self.model(name)
         means = X.scaled_means(model, self.balanced(), self.features) if name == M.LOGISTIC else []
-        bundle = M.ChurnBundle(name, model, self.features, self.scaler(), row, means)
-        path = self.bundle_path()
-        bundle.save(path, self.state_codes())
-        return path
+        M.ChurnBundle(name, model, self.features, self.scaler(), self.highest_state(), row, means).save(path, self.state_codes())
+
+    def bundle_path(self) -> str:
+        """Where the best model is saved, with what scoring needs; the models are
+        trained first when no session has yet."""
+        return stored(self.spark, self.data_dir, f"churn_model_{self.tag}", self._save_best)
 
     def summary(self) -> DataFrame:
         """One row: the best model, its metrics and the row counts of the job."""
-        self.save_best()
+        self.bundle_path()
         self.predictions()
         counts = self.split().agg(
             F.count_if(F.col("split") == "train").alias("train_rows"),
@@ -265,11 +269,7 @@ def forecast_run(spark: SparkSession, data_dir: str) -> ForecastRun:
 def saved_bundle(spark: SparkSession, data_dir: str, run: ChurnRun | None = None) -> M.ChurnBundle:
     """The model saved by a training job (the churn model's by default), training
     it first when absent."""
-    run = run or churn_run(spark, data_dir)
-    path = run.bundle_path()
-    if not exists(spark, f"{path}/metadata/_SUCCESS"):  # written last
-        run.save_best()
-    return M.ChurnBundle.load(spark, path)
+    return M.ChurnBundle.load(spark, (run or churn_run(spark, data_dir)).bundle_path())
 
 
 # runners ------------------------------------------------------------------------
@@ -382,7 +382,7 @@ def score_requests_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_request_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.rejected_requests(score_requests_table(spark, data_dir))
+    return S.rejected_requests(score_requests_table(spark, data_dir), churn_run(spark, data_dir).highest_state())
 
 
 def churn_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -390,7 +390,7 @@ def churn_score(spark: SparkSession, data_dir: str) -> DataFrame:
     scores are written as tables and the scores read back."""
     bundle = saved_bundle(spark, data_dir)
     requests = score_requests_table(spark, data_dir)
-    write_table(S.rejected_requests(requests), table_location(spark, data_dir, "score_quarantine"))
+    write_table(S.rejected_requests(requests, bundle.highest_state), table_location(spark, data_dir, "score_quarantine"))
     scored = table_location(spark, data_dir, "churn_scores")
     write_table(S.score_requests(bundle, requests), scored)
     return spark.read.parquet(scored)
@@ -431,7 +431,7 @@ def model_class_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def churn_request_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each valid request got its score, by the saved model."""
     bundle = saved_bundle(spark, data_dir)
-    requests = S.checked(S.distinct_requests(score_requests_table(spark, data_dir)))
+    requests = S.checked(S.distinct_requests(score_requests_table(spark, data_dir)), bundle.highest_state)
     return request_reasons(bundle, churn_run(spark, data_dir).bundle_path(), requests.where("reason is null"))
 
 
@@ -444,7 +444,7 @@ def churn_forecast_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def churn_forecast_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, compare and save the forecast models."""
     run = forecast_run(spark, data_dir)
-    run.save_best()
+    run.bundle_path()
     tests = run.split().where("split = 'test'").agg(F.count(F.lit(1)).alias("test_rows"))
     return with_scalars(run.metrics(), tests).withColumn("chosen", F.col("model") == run.best_name())
 

@@ -21,7 +21,7 @@ from tillwise.sources import export_format, table_path
 
 #: Raised when stored tables get another content from the same export, so that
 #: tables of an earlier release are not read.
-TABLES_VERSION = 2
+TABLES_VERSION = 3
 
 
 def dataset_key(data_dir: str) -> str:
@@ -88,21 +88,32 @@ def _finished(spark: SparkSession, folder: str) -> str | None:
     return min((mark.getPath().getParent().toString() for mark in found or ()), default=None)
 
 
+def stored(spark: SparkSession, data_dir: str, name: str, write: Callable[[str], None]) -> str:
+    """Where ``name`` is stored for the export as it is now.  ``write`` is called
+    with a folder when there is none yet.  Every build has a folder of its own
+    and none is overwritten, so sessions that work on one export do not disturb
+    each other; a build counts once its success mark is there."""
+    folder = f"{table_location(spark, data_dir, name)}/{export_state(spark, data_dir)}"
+    path = _finished(spark, folder)
+    if path is None:
+        path = f"{folder}/{uuid.uuid4()}"
+        write(path)
+        mark = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+        mark.getFileSystem(spark._jsc.hadoopConfiguration()).create(mark, True).close()
+    return path
+
+
 def materialise(
     spark: SparkSession, data_dir: str, name: str, build: Callable[[], DataFrame],
     built: Callable[[], None] = lambda: None,
 ) -> DataFrame:
     """The stored table ``name`` for the export as it is now, built when there
-    is none yet.  Every build has a folder of its own and none is overwritten,
-    so sessions that work on one export do not disturb each other.  ``built`` is
-    called after a build."""
-    folder = f"{table_location(spark, data_dir, name)}/{export_state(spark, data_dir)}"
-    path = _finished(spark, folder)
-    if path is None:
-        path = f"{folder}/{uuid.uuid4()}"
+    is none yet.  ``built`` is called after a build."""
+    def write(path: str) -> None:
         build().write.parquet(path)
         built()
-    return spark.read.parquet(path)
+
+    return spark.read.parquet(stored(spark, data_dir, name, write))
 
 
 def exists(spark: SparkSession, path: str) -> bool:
