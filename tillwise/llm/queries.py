@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.llm import (
-    byte_bpe, decontaminate, language, licences, passages, pii, simhash, token_counts, url_rules, vector_links,
+    byte_bpe, decontaminate, language, licences, page_text, passages, pii, simhash, token_counts, url_rules, vector_links,
 )
 
 URL_RULES = [
@@ -107,3 +107,9 @@ def distinct_passages(spark: SparkSession, folder: str) -> DataFrame:
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:
     """Licences named or quoted in each document."""
     return licences.scan_licences(_table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each crawled page."""
+    found = page_text.main_text(_table(spark, folder, "pages").select("page_id", "url", "html"))
+    return found.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
