@@ -20,6 +20,7 @@ from tillwise.plans.reports import order_export
 from tillwise.plans.store import exists, read_table, table_location, write_table
 from tillwise.session import ensure_checkpoint_dir
 from tillwise.sources import table_path
+from tillwise.streaming.customer_stream import current_customers, run_customer_stream
 from tillwise.streaming.ingest_stream import ingested_lines, run_order_ingest
 
 # Chart tables of the nightly job: name and builder from the stored tables.
@@ -117,12 +118,24 @@ def roundtrip_sink(spark: SparkSession, data_dir: str, base: str | None = None)
     return write_cleaned_and_customers(spark, order_export(spark, data_dir), base)["order_lines"][0]
 
 
+def _arriving(data_dir: str) -> str:
+    """The (parquet) order export as a pattern that fits nothing else, since a
+    stream reads only folders and patterns."""
+    path = table_path(data_dir, "order_report")
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def order_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take in what has arrived of the (parquet) order export since the last call
-    and return all lines taken in so far."""
+    """Take in what has arrived of the order export since the last call and return
+    all lines taken in so far."""
     output = table_location(spark, data_dir, "order_ingest")
-    path = table_path(data_dir, "order_report")
-    # A stream reads a folder or a pattern; this pattern fits the one path only.
-    source = f"{path[:-1]}[{path[-1]}]"
-    run_order_ingest(spark, source, output, f"{output}_progress").awaitTermination()
+    run_order_ingest(spark, _arriving(data_dir), output, f"{output}_progress").awaitTermination()
     return ingested_lines(spark, output)
+
+
+def customer_table_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the customer table up to date with what has arrived of the order export
+    since the last call."""
+    output = table_location(spark, data_dir, "customer_stream")
+    run_customer_stream(spark, _arriving(data_dir), output, f"{output}_progress").awaitTermination()
+    return current_customers(spark, output)

@@ -81,11 +81,20 @@ def export_state(spark: SparkSession, data_dir: str) -> str:
     return hashlib.sha1(f"{TABLES_VERSION} {count} {total}".encode()).hexdigest()[:16]
 
 
-def _finished(spark: SparkSession, folder: str) -> str | None:
-    """A complete table below ``folder``."""
+def _complete(spark: SparkSession, folder: str) -> list[str]:
+    """The complete tables below ``folder``."""
     marks = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/_SUCCESS")
     found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks)
-    return min((mark.getPath().getParent().toString() for mark in found or ()), default=None)
+    return [mark.getPath().getParent().toString() for mark in found or ()]
+
+
+def _finished(spark: SparkSession, folder: str) -> str | None:
+    return min(_complete(spark, folder), default=None)
+
+
+def finished_parts(spark: SparkSession, folder: str) -> dict[int, str]:
+    """The complete tables in folders named ``<column>=<number>`` below ``folder``."""
+    return {int(path.rpartition("=")[2]): path for path in sorted(_complete(spark, folder))}
 
 
 def stored(spark: SparkSession, data_dir: str, name: str, write: Callable[[str], None]) -> str:
