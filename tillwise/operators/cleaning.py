@@ -292,6 +292,19 @@ FROM (
 WHERE date IS NOT NULL AND order_id IS NOT NULL
 """
 
+SQL_CUSTOMER = f"upper({sql_trim('ship_city')}) || '_' || upper({sql_trim('ship_state')})"
+
+
+def sql_sold_rows(columns: str) -> str:
+    """Each sold row of the export once, with its index and ``columns``; date,
+    revenue and units are parsed."""
+    return f"""(SELECT DISTINCT index, {columns} FROM (
+      SELECT *, COALESCE(CAST(ROUND(price * CAST(units AS DECIMAL(28,10)), 2) AS DECIMAL(18,2)), 0) AS revenue FROM (
+        SELECT * EXCLUDE (date), {sql_date('date')} AS date, {sql_amount('amount')} AS price, {sql_number('qty')} AS units
+        FROM order_report WHERE order_id IS NOT NULL AND status IS DISTINCT FROM 'Cancelled') p) r
+      WHERE date IS NOT NULL AND revenue > 0)"""
+
+
 DISTINCT_EXPORT_ROWS_SQL = "(SELECT DISTINCT * FROM order_report)"
 
 PARSED_DATES_SQL = f"SELECT index, date AS date_text, {sql_date('date')} AS date FROM {DISTINCT_EXPORT_ROWS_SQL} r"

@@ -22,6 +22,7 @@ from tillwise.churn import explain as X
 from tillwise.churn import forecast as FC
 from tillwise.churn import prepare as P
 from tillwise.churn import scoring as S
+from tillwise.churn.drift import feature_drift
 from tillwise.churn.scaling import collect_parameters, scaling_parameters
 from tillwise.churn.shapley import leaves, request_reasons, tree_attributions
 from tillwise.churn.smote import smote_balance
@@ -435,6 +436,13 @@ def churn_request_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return request_reasons(bundle, churn_run(spark, data_dir).bundle_path(), requests.where("reason is null"))
 
 
+def request_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the valid requests differ from the customers, feature by feature."""
+    run = churn_run(spark, data_dir)
+    requests = S.checked(S.distinct_requests(score_requests_table(spark, data_dir)), run.highest_state())
+    return feature_drift(run.encoded(), requests.where("reason is null"), P.FEATURES)
+
+
 # foreseeing who stops buying ------------------------------------------------------
 
 def churn_forecast_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,9 +11,11 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.operators import cleaning, customers, orders, rfm, sales
+from tillwise.operators import (
+    campaigns, cleaning, customers, frequent, orders, prices, reach, rfm, sales, side_exports, spelling,
+)
 from tillwise.plans.store import materialise
-from tillwise.sources import ORDER_REPORT_COLUMNS, load_export
+from tillwise.sources import INTL_REPORT_COLUMNS, ORDER_REPORT_COLUMNS, load_export
 
 log = logging.getLogger(__name__)
 
@@ -252,8 +254,43 @@ def churn_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.churn_segments(customer_segments(spark, data_dir))
 
 
+def customer_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = rfm.customer_lines(order_lines(spark, data_dir))
+    return spelling.spelling_variants(customer_features(spark, data_dir), lines)
+
+
+def customer_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    sold = sales.sold_lines(order_lines(spark, data_dir))
+    return campaigns.customer_offers(sold, bought_together(spark, data_dir))
+
+
+def state_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and customers per state in the last days before each day, from daily
+    summaries that are stored once for an export."""
+    sold = sales.sold_lines(order_lines(spark, data_dir))
+    return reach.state_reach(materialise(spark, data_dir, "state_days", lambda: reach.daily_summaries(sold)))
+
+
 # orders -------------------------------------------------------------------------
 
+def _sold_with_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sold lines with the columns of the export that tell copies and promotions."""
+    return sales.sold_lines(cleaning.clean_order_lines(order_export(spark, data_dir), keep=["index", "promotion_ids"]))
+
+
+def promotion_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    return campaigns.promotion_results(_sold_with_index(spark, data_dir))
+
+
+def wholesale_premium(spark: SparkSession, data_dir: str) -> DataFrame:
+    wholesale = side_exports.intl_sales(load_export(spark, data_dir, "intl_report", INTL_REPORT_COLUMNS))
+    return prices.wholesale_premium(_sold_with_index(spark, data_dir), wholesale)
+
+
+def frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return frequent.frequent_values(order_export(spark, data_dir))
+
+
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.cohort_retention(order_lines(spark, data_dir))
 

@@ -34,7 +34,7 @@ CHANGES, TABLES = "changes", "tables"
 MERGE_EVERY = 20
 #: How the changes of one customer add up.
 MEASURES = {
-    "last_date": ("date", F.max), "state": ("string", F.min), "lines": ("bigint", F.sum), "revenue": ("decimal(32,2)", F.sum),
+    "last_date": ("date", F.max), "state": ("string", F.min), "lines": ("bigint", F.sum), "revenue": ("decimal(28,2)", F.sum),
     "qty": ("double", F.sum), "orders": ("bigint", F.sum), "categories": ("bigint", F.sum),
 }
 
