@@ -67,8 +67,8 @@ def _neighbour_lists(df) -> dict:
     return {r["customer_id"]: [tuple(v) for v in r["neighbours"]] for r in df.collect()}
 
 
-@pytest.mark.parametrize("slice_rows, offset", [(7, 0.0), (13, 1e9), (1000, 0.0)])
-def test_neighbour_search_equals_brute_force(spark, slice_rows, offset):
+@pytest.mark.parametrize("leaf_rows, offset", [(7, 0.0), (13, 1e9), (1000, 0.0)])
+def test_neighbour_search_equals_brute_force(spark, leaf_rows, offset):
     # Made-up points with repeated coordinates, so many distances tie and the
     # neighbour id must break the tie; also far from zero.
     rng = np.random.default_rng(7)
@@ -79,7 +79,7 @@ def test_neighbour_search_equals_brute_force(spark, slice_rows, offset):
     for i, q in enumerate(pts):
         order = sorted((float(((pts[j] - q) ** 2).sum()), ids[j], j) for j in range(len(pts)) if j != i)
         want[ids[i]] = [tuple(pts[j]) for _, _, j in order[:5]]
-    assert _neighbour_lists(S.nearest_neighbours(rows, ["x", "y"], 5, slice_rows)) == want
+    assert _neighbour_lists(S.nearest_neighbours(rows, ["x", "y"], 5, leaf_rows)) == want
 
 
 @pytest.mark.parametrize("classes", [(3, 3), (0, 8), (5, 40)])
@@ -89,8 +89,22 @@ def test_small_minorities_are_refused(spark, classes):
         S.smote_balance(spark.createDataFrame(rows, "customer_id string, x double, churned int"), ["x"])
 
 
-def test_smote_does_not_depend_on_the_slices(run):
-    whole, sliced = (S.smote_balance(run.train(), run.features, slice_rows=n) for n in (10**6, 20))
+def test_equal_rows_need_no_search(spark, monkeypatch):
+    """Half of the rows are equal and all spend the same."""
+    rng = np.random.default_rng(2)
+    points = [(5.0, 1.0, 1.0)] * 300 + [(5.0, *map(float, p)) for p in rng.integers(0, 40, (300, 2))]
+    searched = []
+    monkeypatch.setattr(S, "split_space", lambda sample, rows, real=S.split_space: searched.append(len(sample)) or real(sample, rows))
+    rows = spark.createDataFrame([(f"c{i:03d}", *p) for i, p in enumerate(points)], "customer_id string, monetary double, x double, y double")
+    found = _neighbour_lists(S.nearest_neighbours(rows, ["monetary", "x", "y"], 5, 20))
+    assert len(found) == 600 and searched[0] <= 306
+    for i, p in enumerate(points):
+        order = sorted((sum((a - b) ** 2 for a, b in zip(p, q)), j) for j, q in enumerate(points) if j != i)
+        assert found[f"c{i:03d}"] == [points[j] for _, j in order[:5]]
+
+
+def test_smote_does_not_depend_on_the_leaves(run):
+    whole, sliced = (S.smote_balance(run.train(), run.features, leaf_rows=n) for n in (10**6, 20))
     assert sorted(map(tuple, whole.collect())) == sorted(map(tuple, sliced.collect()))
 
 

@@ -9,10 +9,10 @@ output classes are exactly equal and no parent is a hot key.
 
 Nearest neighbours:
 
-* exact (``nearest_neighbours``): the minority rows are ordered by one feature
-  and cut into slices of equal size.  Each row first searches its own slice; the
-  distance of the k-th row found there bounds how far the feature of a nearer
-  row can be, so the row then visits just the slices within that distance.
+* exact (``nearest_neighbours``): a k-d tree cuts the space of all features into
+  leaves with about equally many rows.  Each row first searches its own leaf, then
+  just the leaves whose box is no farther than the k-th row found there.  Rows with
+  k equals need no search.
 * approximate (``smote_balance_approx``): rows are ordered along seeded random
   projections and cut into blocks of bounded size; neighbours are searched in
   a block and its two adjacent blocks, and the best candidates of all
@@ -21,11 +21,13 @@ Nearest neighbours:
 
 from __future__ import annotations
 
+import math
 import sys
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pyspark import cloudpickle
@@ -37,8 +39,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 NEIGHBOURS = 5
 SEED = 42
-# Minority rows that one task searches at a time.
-SLICE_ROWS = 1000
+# Minority rows of a leaf, leaves at most, and rows per leaf in the sample that places the
+# cuts; it is collected, so these two bound what the driver holds.
+LEAF_ROWS = 1000
+MOST_LEAVES = 50_000
+SAMPLED_PER_LEAF = 16
+# Visitors that search a leaf together, in rows per row of the leaf.
+VISITORS = 8
 APPROX_BLOCK = 4096
 APPROX_PROJECTIONS = 3
 _UNIT = float(1 << 52)
@@ -76,35 +83,117 @@ def _found(at: np.ndarray, apart: np.ndarray, points: np.ndarray, ids: np.ndarra
     ]
 
 
+class Boxes(NamedTuple):
+    """A k-d tree: inner nodes halve the rows along the feature where they spread most.
+    ``low`` and ``high`` hold the values that occur below each node."""
+
+    feature: np.ndarray
+    at: np.ndarray
+    left: np.ndarray  # -1 in leaves
+    right: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
+
+def split_space(sample: np.ndarray, leaf_rows: int) -> Boxes:
+    """Halve a sample until parts have ``leaf_rows`` rows or no feature tells their rows
+    apart.  The boxes are still unknown."""
+    nodes: list[list[float]] = []
+    waiting = [(sample, -1, 0)]
+    while waiting:
+        rows, parent, side = waiting.pop()
+        if parent >= 0:
+            nodes[parent][side] = len(nodes)
+        nodes.append([0, 0.0, -1, -1])
+        if len(rows) <= leaf_rows:
+            continue
+        ordered = np.sort(rows, axis=0)
+        feature = int((ordered[-1] - ordered[0]).argmax())
+        column = ordered[:, feature]
+        at = column[(len(column) - 1) // 2]
+        if at == column[-1]:  # more than half are tied at the top
+            below = column[column < at]
+            if not len(below):
+                continue
+            at = below[-1]
+        nodes[-1][:2] = feature, at
+        left = rows[:, feature] <= at
+        waiting += [(rows[left], len(nodes) - 1, 2), (rows[~left], len(nodes) - 1, 3)]
+    feature, at, left, right = (np.array(column) for column in zip(*nodes))
+    none = np.full((len(nodes), sample.shape[1]), np.inf)
+    return Boxes(feature.astype(int), at, left.astype(int), right.astype(int), none, -none)
+
+
+def leaf_of(tree: Boxes, points: np.ndarray) -> np.ndarray:
+    node, rows = np.zeros(len(points), np.int64), np.arange(len(points))
+    while (inner := tree.left[node] >= 0).any():
+        left = points[rows, tree.feature[node]] <= tree.at[node]
+        node = np.where(inner, np.where(left, tree.left[node], tree.right[node]), node)
+    return node
+
+
+def near_leaves(tree: Boxes, points: np.ndarray, reach: np.ndarray) -> list[list[int]]:
+    """For each point, the leaves whose box is no farther than ``reach`` (squared)."""
+    found: list[list[int]] = [[] for _ in points]
+    waiting = [(0, np.arange(len(points)))]
+    while waiting:
+        node, rows = waiting.pop()
+        outside = np.maximum(0, np.maximum(tree.low[node] - points[rows], points[rows] - tree.high[node]))
+        rows = rows[(outside**2).sum(axis=1) * (1 - 1e-9) <= reach[rows]]
+        if tree.left[node] >= 0:
+            waiting += [(tree.left[node], rows), (tree.right[node], rows)] if len(rows) else []
+        else:
+            for row in rows:
+                found[row].append(int(node))
+    return found
+
+
 def nearest_neighbours(
-    minority: DataFrame, features: list[str], k: int = NEIGHBOURS, slice_rows: int = SLICE_ROWS
+    minority: DataFrame, features: list[str], k: int = NEIGHBOURS, leaf_rows: int = LEAF_ROWS
 ) -> DataFrame:
     """``customer_id``, the features, and ``neighbours``: the k nearest other
     minority rows as feature arrays, by distance, then id.  Exact at any size."""
-    along = "monetary" if "monetary" in features else features[0]
-    rows = minority.select(
-        "customer_id", F.array(*[F.col(f).cast("double") for f in features]).alias("point"), F.col(along).cast("double").alias("along")
-    )
-    placed = global_position(rows, [F.col("along"), F.col("customer_id")], "_pos", total="_n")
-    slices = F.greatest(F.lit(1), F.floor(F.col("_n") / max(slice_rows, k + 1)))
-    number = F.floor((F.col("_pos") - 1) * slices / F.col("_n")).cast("int")
-    placed = placed.select("customer_id", "point", "along", number.alias("slice")).checkpoint()
-    # Two numbers per slice.
-    ends = placed.groupBy("slice").agg(F.min("along").alias("low"), F.max("along").alias("high")).orderBy("slice").collect()
-    lows, highs = np.array([e.low for e in ends]), np.array([e.high for e in ends])
-    parts = max(1, len(ends))
-
-    def own_slice(pdf: pd.DataFrame) -> pd.DataFrame:
+    rows = minority.select("customer_id", F.array(*[F.col(f).cast("double") for f in features]).alias("point"))
+    # Rows with k equals have these as neighbours; of more no one needs to know.
+    equals = Window.partitionBy("point")
+    copies = rows.withColumn("copy", F.row_number().over(equals.orderBy("customer_id"))).where(F.col("copy") <= k + 1)
+    known = copies.select("customer_id", "point", (F.max("copy").over(equals) > k).alias("crowded")).checkpoint()
+    crowded = known.where("crowded").select("point").distinct()
+    easy = rows.join(crowded, "point", "left_semi").select("customer_id", "point", F.array_repeat("point", k).alias("neighbours"))
+
+    n = known.count()
+    leaves = min(MOST_LEAVES, math.ceil(n / leaf_rows))
+    # The sample only says where to cut; a bad cut costs time, not neighbours.
+    sample = known.orderBy(F.xxhash64(F.lit(SEED), "customer_id")).limit(SAMPLED_PER_LEAF * leaves).select("point").collect()
+    tree = split_space(np.array([row.point for row in sample], float).reshape(-1, len(features)), max(1, len(sample) // leaves))
+
+    @F.pandas_udf("bigint")
+    def leaf(points: pd.Series) -> pd.Series:
+        return pd.Series(leaf_of(tree, np.stack(points)) if len(points) else [], dtype="int64")
+
+    placed = known.withColumn("leaf", leaf("point")).checkpoint()
+    ends = placed.groupBy("leaf").agg(*[end(F.get("point", F.lit(i))) for end in (F.min, F.max) for i in range(len(features))]).collect()
+    for number, *bounds in ends:
+        tree.low[number], tree.high[number] = np.split(np.array(bounds), 2)
+    for node in reversed(range(len(tree.left))):  # children come after their parents
+        if tree.left[node] >= 0:
+            below = [tree.left[node], tree.right[node]]
+            tree.low[node], tree.high[node] = tree.low[below].min(axis=0), tree.high[below].max(axis=0)
+    tasks = max(1, len(ends))
+
+    def own_leaf(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("customer_id", kind="stable")
-        points, ids, place = np.stack(pdf["point"]), pdf["customer_id"].to_numpy(), pdf["along"].to_numpy()
-        at, apart = nearest_rows(points, ids, points, ids, k)
-        reach = np.sqrt(apart[:, -1]) * (1 + 1e-9) if at.shape[1] == k else np.full(len(pdf), np.inf)
-        return pdf[["customer_id", "point", "slice"]].assign(
-            first=np.searchsorted(highs, place - reach), last=np.searchsorted(lows, place + reach, side="right") - 1,
-            found=_found(at, apart, points, ids),
-        )
-
-    def other_slice(asking: pd.DataFrame, pdf: pd.DataFrame) -> pd.DataFrame:
+        asking = pdf[~pdf["crowded"]]
+        if asking.empty:
+            return pd.DataFrame({name: [] for name in ("customer_id", "point", "leaves", "found")}, dtype=object)
+        points, ids = np.stack(asking["point"]), asking["customer_id"].to_numpy()
+        others, their_ids = np.stack(pdf["point"]), pdf["customer_id"].to_numpy()
+        at, apart = nearest_rows(points, ids, others, their_ids, k)
+        reach = apart[:, -1] if at.shape[1] == k else np.full(len(asking), np.inf)
+        near = [[leaf for leaf in row if leaf != own] for row, own in zip(near_leaves(tree, points, reach), asking["leaf"])]
+        return asking[["customer_id", "point"]].assign(leaves=near, found=_found(at, apart, others, their_ids))
+
+    def other_leaf(asking: pd.DataFrame, pdf: pd.DataFrame) -> pd.DataFrame:
         if asking.empty or pdf.empty:
             return pd.DataFrame({"customer_id": [], "found": []}, dtype=object)
         pdf = pdf.sort_values("customer_id", kind="stable")
@@ -112,24 +201,24 @@ def nearest_neighbours(
         at, apart = nearest_rows(np.stack(asking["point"]), asking["customer_id"].to_numpy(), points, ids, k)
         return pd.DataFrame({"customer_id": asking["customer_id"], "found": _found(at, apart, points, ids)})
 
-    schema = f"customer_id string, point array<double>, slice int, first int, last int, found {_FOUND}"
-    begun = placed.repartition(parts, "slice").groupBy("slice").applyInPandas(own_slice, schema).checkpoint()
-    asking = begun.select("customer_id", "point", F.col("slice").alias("own"), F.explode(F.sequence("first", "last")).alias("slice"))
-    asking = asking.where("slice <> own").drop("own")
-    more = asking.repartition(parts, "slice").groupBy("slice").cogroup(placed.repartition(parts, "slice").groupBy("slice"))
-    found = begun.select("customer_id", "found").union(more.applyInPandas(other_slice, f"customer_id string, found {_FOUND}"))
+    schema = f"customer_id string, point array<double>, leaves array<bigint>, found {_FOUND}"
+    begun = placed.repartition(tasks, "leaf").groupBy("leaf").applyInPandas(own_leaf, schema).checkpoint()
+    # A leaf that many rows visit is copied to several groups of visitors.
+    asking = begun.select("customer_id", "point", F.explode("leaves").alias("leaf"))
+    visits = asking.groupBy("leaf").agg(F.ceil(F.count("*") / (VISITORS * leaf_rows)).alias("groups"))
+    asking = asking.join(visits, "leaf").withColumn("group", F.pmod(F.xxhash64("customer_id"), "groups")).drop("groups")
+    asked = placed.join(visits, "leaf").withColumn("group", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("groups") - 1))).drop("groups")
+    more = [side.repartition(tasks, "leaf", "group").groupBy("leaf", "group") for side in (asking, asked)]
+    found = begun.select("customer_id", "found").union(more[0].cogroup(more[1]).applyInPandas(other_leaf, f"customer_id string, found {_FOUND}"))
     best = found.groupBy("customer_id").agg(F.slice(F.array_sort(F.flatten(F.collect_list("found"))), 1, k).alias("best"))
-    return begun.join(best, "customer_id").select(
-        "customer_id", *[F.col("point")[i].alias(f) for i, f in enumerate(features)], F.col("best.point").alias("neighbours")
-    )
+    searched = begun.join(best, "customer_id").select("customer_id", "point", F.col("best.point").alias("neighbours"))
+    return searched.union(easy).select("customer_id", *[F.get("point", F.lit(i)).alias(f) for i, f in enumerate(features)], "neighbours")
 
 
 def _top_k_per_query(candidates: DataFrame, k: int) -> DataFrame:
     """The k best (distance, then neighbour id) candidates of every query, as
     feature arrays in that order.  A query has at most k candidates per
     projection, so every group here is small."""
-    from pyspark.sql import Window
-
     rank = F.row_number().over(Window.partitionBy("customer_id").orderBy("dist", "nbr_id"))
     top = candidates.withColumn("_r", rank).filter(F.col("_r") <= k)
     return top.groupBy("customer_id").agg(
@@ -137,94 +226,6 @@ def _top_k_per_query(candidates: DataFrame, k: int) -> DataFrame:
     )
 
 
-def chunked_exact_neighbours(
-    minority: DataFrame,
-    features: list[str],
-    reference_path: str,
-    n_rows: int,
-    chunk_rows: int,
-    k: int = NEIGHBOURS,
-) -> DataFrame:
-    """Exact k nearest other minority rows for a minority class of any size.
-
-    The minority rows are stored in ``ceil(n_rows / chunk_rows)`` hash chunks
-    (one folder each).  Every task of a ``mapInPandas`` pass reads the chunks
-    one after another and keeps, per query row, the k best of the rows seen so
-    far, ordered by exact squared distance and then neighbour id, as the
-    one-chunk search orders them.  Memory per task is one chunk; no query row
-    is copied and nothing is shuffled.
-    """
-    chunks = max(1, -(-n_rows // chunk_rows))
-    cols = ["customer_id", *features]
-    bucket = F.pmod(F.xxhash64(F.lit(SEED), F.col("customer_id")), F.lit(chunks)).cast("int")
-    minority.select(*cols, bucket.alias("_chunk")).write.mode("overwrite").partitionBy("_chunk").parquet(reference_path)
-    dim = len(features)
-
-    def chunk(c: int):
-        import pyarrow.parquet as pq
-
-        fs, p = _arrow_path(f"{reference_path.rstrip('/')}/_chunk={c}")
-        try:
-            ref = pq.read_table(p, filesystem=fs, columns=cols).to_pandas()
-        except OSError:  # an empty chunk has no folder
-            return None
-        return ref.sort_values("customer_id", kind="stable")
-
-    def nearest(pdf: pd.DataFrame) -> pd.DataFrame:
-        q = pdf[features].to_numpy(dtype=float)
-        qids = pdf["customer_id"].to_numpy()
-        best_d = np.full((len(q), 0), np.inf)
-        best_id = np.empty((len(q), 0), dtype=object)
-        best_v = np.empty((len(q), 0, dim))
-        for c in range(chunks):
-            ref = chunk(c)
-            if ref is None or len(ref) == 0:
-                continue
-            r = ref[features].to_numpy(dtype=float)
-            rids = ref["customer_id"].to_numpy()
-            idx = knn_block(q, qids, r, rids, k)
-            width = max((len(nb) for nb in idx), default=0)
-            cd = np.full((len(q), width), np.inf)
-            cid = np.full((len(q), width), "", dtype=object)
-            cv = np.zeros((len(q), width, dim))
-            for i, nb in enumerate(idx):
-                for slot, j in enumerate(nb):
-                    cd[i, slot] = float(((r[j] - q[i]) ** 2).sum())
-                    cid[i, slot] = rids[j]
-                    cv[i, slot] = r[j]
-            all_d = np.concatenate([best_d, cd], axis=1)
-            all_id = np.concatenate([best_id, cid], axis=1)
-            all_v = np.concatenate([best_v, cv], axis=1)
-            keep = [
-                sorted(range(all_d.shape[1]), key=lambda t, i=i: (all_d[i, t], all_id[i, t]))[:k]
-                for i in range(len(q))
-            ]
-            best_d = np.array([all_d[i, o] for i, o in enumerate(keep)]).reshape(len(q), -1)
-            best_id = np.array([all_id[i, o] for i, o in enumerate(keep)], dtype=object).reshape(len(q), -1)
-            best_v = np.array([all_v[i, o] for i, o in enumerate(keep)]).reshape(len(q), -1, dim)
-        out = pdf[cols].copy()
-        out["neighbours"] = [
-            [best_v[i, t].tolist() for t in range(best_d.shape[1]) if np.isfinite(best_d[i, t])]
-            for i in range(len(q))
-        ]
-        return out
-
-    def search(batches):
-        # Queries are gathered up to ``chunk_rows`` rows, so the chunks are read
-        # once per gathered group and memory stays at two chunks' worth.
-        group, size = [], 0
-        for pdf in batches:
-            group.append(pdf)
-            size += len(pdf)
-            if size >= chunk_rows:
-                yield nearest(pd.concat(group, ignore_index=True))
-                group, size = [], 0
-        if group:
-            yield nearest(pd.concat(group, ignore_index=True))
-
-    return minority.select(*cols).mapInPandas(search, _neighbour_schema(features))
-
-
 def approx_neighbours(
     minority: DataFrame,
     features: list[str],
@@ -304,7 +305,7 @@ def smote_balance(
     k: int = NEIGHBOURS,
     seed: int = SEED,
     approximate: bool = False,
-    slice_rows: int = SLICE_ROWS,
+    leaf_rows: int = LEAF_ROWS,
     block_rows: int = APPROX_BLOCK,
 ) -> DataFrame:
     """Train rows (``is_synthetic`` false) plus synthetic minority rows until
@@ -327,6 +328,6 @@ def smote_balance(
     if approximate:
         nb = approx_neighbours(minority, features, k, block_rows=block_rows, seed=seed)
     else:
-        nb = nearest_neighbours(minority, features, k, slice_rows)
+        nb = nearest_neighbours(minority, features, k, leaf_rows)
     synthetic = _synthesise(nb, features, n_maj - n_min, n_min, label, minority_class, seed, k)
     return original.unionByName(synthetic)
