@@ -310,6 +310,34 @@ def test_repeated_passages_keep_their_first_document(spark):
     assert passages.remove_repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_rows_lose_only_what_they_have_themselves(spark):
+    """Also where two rows share an id or have none."""
+    chance = np.random.default_rng(9)
+    own = lambda n: " ".join("".join(chance.choice(list("abcdefghij"), 6)) for _ in range(n))
+    passage, unique = own(80), own(200)
+    rows = [
+        (1, f"{own(9)} {passage}"), (2, f"{passage} {own(9)}"), (2, "short"), (2, unique), (3, None), (None, f"{own(5)} {passage}"),
+        (None, unique + " more"), (None, own(60)), (4, f"{own(3)} {passage}"), (4, f"{own(3)} {passage}"),
+    ]
+    docs = spark.createDataFrame([(i, t, 7, 7, 7) for i, t in rows], "doc_id bigint, text string, words_removed int, cut int, key int")
+    result = passages.remove_repeated_passages(docs)
+    assert result.columns == ["doc_id", "text", "cut", "key", "words_removed"]
+
+    def digests(text):
+        return {passages._digest(text.encode()[a:b]) for a, b in passages.chunks((text or "").encode())}
+
+    want = []
+    for i, text in rows:
+        earlier = [digests(t) for j, t in rows if t and j is not None and (i is None or j < i)]
+        repeated = digests(text or "") & set().union(*earlier)
+        new, removed = passages.without_repeats((text or "").encode(), repeated, passages.PASSAGE_WORDS)
+        want.append((i, new if removed else text, removed))
+    order = lambda row: tuple(map(str, row))
+    found = [tuple(row) for row in result.select("doc_id", "text", "words_removed").collect()]
+    assert sorted(found, key=order) == sorted(want, key=order)
+    assert {(2, "short", 0), (2, unique, 0), (None, rows[7][1], 0)} <= {*found} and sum(n > 50 for _, _, n in found) == 5
+
+
 def test_official_licence_notices(spark):
     gnu = "you can redistribute it and/or modify\n * it under the terms of the GNU {} Public License as published by\n * the Free Software Foundation{} of the License, or (at your option) any later version."
     texts = {

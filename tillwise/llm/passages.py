@@ -66,12 +66,13 @@ def chunks(text: bytes) -> list[tuple[int, int]]:
     return [*zip([0, *ends], ends[CHUNK_PIECES - 1 :] or ends[-1:])]
 
 
-def without_repeats(text: bytes, repeated: list[int], least_words: int) -> tuple[str, int]:
-    """The text without runs of repeated chunks that have at least
-    ``least_words`` words, and the number of words removed."""
+def without_repeats(text: bytes, repeated: set[int], least_words: int) -> tuple[str, int]:
+    """The text without runs of chunks whose digests are ``repeated``, if they have at
+    least ``least_words`` words, and the number of words removed."""
     spans: list[list[int]] = []
-    own = chunks(text)
-    for start, end in (own[i] for i in sorted(repeated)):
+    for start, end in chunks(text):
+        if _digest(text[start:end]) not in repeated:
+            continue
         if spans and start <= spans[-1][1]:
             spans[-1][1] = end
         else:
@@ -84,36 +85,44 @@ def without_repeats(text: bytes, repeated: list[int], least_words: int) -> tuple
     return b"".join([*kept, text[at:]]).decode(), removed
 
 
+def _digest(chunk: bytes) -> int:
+    return xxhash.xxh3_64_intdigest(chunk) - (1 << 63)
+
+
 @F.arrow_udf(T.ArrayType(T.LongType()))
 def _digests(texts: pa.Array) -> pa.Array:
-    found = [[xxhash.xxh3_64_intdigest(text[a:b]) - (1 << 63) for a, b in chunks(text)] for text in values(texts)]
-    return pa.array(found, pa.list_(pa.int64()))
+    return pa.array([[_digest(text[a:b]) for a, b in chunks(text)] for text in values(texts)], pa.list_(pa.int64()))
 
 
 def remove_repeated_passages(
     docs: DataFrame, least_words: int = PASSAGE_WORDS, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """``docs`` without passages that a document with a smaller ``key`` has too,
-    and with ``words_removed``.
+    and with ``words_removed`` (which replaces an input column of that name).
 
-    ``key`` names a document; rows that share one don't count as repetitions of
-    each other.  Null texts, and texts without such passages, stay as they are.
-    A passage without any white space is never cut.
+    ``key`` names a document.  Rows that share one don't count as repetitions of each
+    other, and each loses only what it has itself.  A document without a key comes
+    after all that have one.  Null texts, and texts without such passages, stay as they
+    are.  A passage without any white space is never cut.
     """
     ship_package(docs.sparkSession)
-    digests = docs.select(F.col(key).alias("key"), F.posexplode(_digests(F.col(text).cast("binary"))).alias("place", "digest"))
-    known = digests.groupBy("digest").agg(F.min("key").alias("first"), F.max("key").alias("last")).where("first < last")
-    repeated = digests.join(known.select("digest", "first"), "digest").where("key > first")
-    repeated = repeated.groupBy("key").agg(F.collect_set("place").alias("places"))
+    digests = docs.select(F.col(key).alias("key"), F.explode(_digests(F.col(text).cast("binary"))).alias("digest"))
+    known = digests.groupBy("digest").agg(F.min("key").alias("first"), F.max("key").alias("last"), F.count_if(F.col("key").isNull()).alias("unnamed"))
+    known = known.where("first < last or first is not null and unnamed > 0").select("digest", "first")
+    repeated = digests.join(known, "digest").where("key > first or key is null")
+    repeated = repeated.groupBy(F.col("key").alias("of")).agg(F.collect_set("digest").alias("repeated"))
 
     @F.arrow_udf("struct<text: string, words_removed: bigint>")
-    def cut(texts: pa.Array, places: pa.Array) -> pa.Array:
-        found = [without_repeats(t, p.as_py(), least_words) for t, p in zip(values(texts), places)]
+    def cut(texts: pa.Array, repeated: pa.Array) -> pa.Array:
+        found = [without_repeats(t, {*r.as_py()}, least_words) if len(r) else (None, 0) for t, r in zip(values(texts), repeated)]
         columns = [pa.array([row[0] for row in found], pa.string()), pa.array([row[1] for row in found], pa.int64())]
         return pa.StructArray.from_arrays(columns, ["text", "words_removed"])
 
-    joined = docs.join(repeated.withColumnsRenamed({"key": key, "places": "_places"}), key, "left")
-    places = F.coalesce("_places", F.array().cast("array<int>"))
-    joined = joined.withColumn("_cut", cut(F.col(text).cast("binary"), places))
-    result = F.when(F.col("_cut.words_removed") > 0, F.col("_cut.text")).otherwise(F.col(text))
-    return joined.withColumns({text: result, "words_removed": F.col("_cut.words_removed")}).select(*docs.columns, "words_removed")
+    row = F.col("row")
+    given = docs.select(F.struct("*").alias("row"), F.col(key).alias("key"))
+    joined = given.join(repeated, F.col("key").eqNullSafe(F.col("of")), "left")
+    found = cut(row[text].cast("binary"), F.coalesce("repeated", F.array().cast("array<bigint>")))
+    changed = joined.select("row", found.alias("cut"))
+    own = {c: row[c] for c in docs.columns if c != "words_removed"}
+    own[text] = F.when(F.col("cut.words_removed") > 0, F.col("cut.text")).otherwise(row[text])
+    return changed.select(*[value.alias(c) for c, value in own.items()], F.col("cut.words_removed").alias("words_removed"))
