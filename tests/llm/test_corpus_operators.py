@@ -353,6 +353,48 @@ def test_official_licence_notices(spark):
     assert by_id(licences.scan_licences(docs), "labels") == dict(enumerate(texts.values()))
 
 
+def brute_force_labels(text: str, counts: dict[str, int]) -> set[str]:
+    """Labels of all notices that fit somewhere, each tried at every stretch."""
+    words = " ".join(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.lower())).split()
+    found = set()
+    for number, (label, notice, _) in enumerate(licences.NOTICES):
+        wanted = [p[1:] for p in licences.postings(counts) if p[0] == number]
+        for first in range(-len(notice.split()) - 8, len(words) + 8):
+            if first % licences.SLACK:
+                continue
+            def there(token, place):
+                parts = token.split()
+                return any(words[i : i + len(parts)] == parts for i in range(max(0, first + place), first + place + 2 * licences.SLACK) if i < len(words))
+            rare = [there(token, place) for token, place, key in wanted if not key]
+            if sum(rare) >= licences.LEAST_SHARE * len(rare) and all(there(t, p) for t, p, key in wanted if key):
+                found.add(label)
+    return found
+
+
+def test_changed_notices(spark):
+    """Changed words don't hide a notice, another version or a missing key phrase does;
+    and no row gets the labels of another with its id."""
+    mit = "Permission is hereby granted, free of charge, to {} obtaining a copy of this {} and associated documentation files"
+    gpl = "GNU General Public License as published by the Free Software Foundation; either {} of the License"
+    texts = {
+        mit.format("any person", "software"): "mit", mit.format("every single human being", "program"): "mit",
+        mit.replace("hereby ", "").format("any person", "software"): "", gpl.format("version 3"): "gpl,gpl-3.0", gpl.format("edition 3"): "gpl",
+        gpl.format("version 3").replace("Free Software", "well-known Free Software"): "gpl,gpl-3.0", "nothing here": "",
+        "version 3 of the License is out. " + "word " * 40 + gpl.format("version 2"): "gpl,gpl-2.0",
+        "Redistribution, and use in source and compiled forms, with or without any modification, are permitted provided that conditions are met": "bsd",
+        # Ordinary texts, which make ordinary words common.
+        **{f"{i} any person may deal in the house without restriction, to have this and that of a following": "" for i in range(20)},
+    }
+    docs = spark.createDataFrame([(None if i % 2 else 7, t, "", "") for i, t in enumerate(texts)], SCHEMA)
+    rows = licences.scan_licences(docs).collect()
+    assert sorted((row.n_words, row.labels) for row in rows) == sorted((len(re.findall(r"[A-Za-z0-9]+", t)), labels) for t, labels in texts.items())
+    vocabulary = {word for _, notice, _ in licences.NOTICES for word in notice.split()}
+    held = [set(re.findall("[a-z0-9]+", t.lower())) & vocabulary for t in texts]
+    counts = {word: n for word in vocabulary if (n := sum(word in own for own in held))}
+    for text, labels in texts.items():
+        assert brute_force_labels(text, counts) == {*filter(None, labels.split(","))} - {"gpl"}
+
+
 def test_licences(spark):
     texts = {
         "Released under the MIT License.": (5, 1, 3, 3, "mit", "mit"),
