@@ -254,6 +254,27 @@ def test_secrets_are_replaced_whole(spark):
         assert sum(a == b for a, b in zip(made, secret) if a.isalnum()) < len(secret) / 2, found[i]
 
 
+def test_values_of_every_format_are_found(spark):
+    # Invented for this test; what stands in brackets is personal, the rest is not.
+    texts = [
+        "card [3782 822463 10005] ok", f"digest [{'0A1B2C3D' * 5}] ok", f"long [{'0a1b2c3d' * 20}] ok", "from [2001:db8::ff00:42:8329] at 12:30:45",
+        "from [2001:0db8:0000:0000:0000:ff00:0042:8329], std::a::b", "call [030 12345678] or [020 7946 0958] now", "Authorization: Bearer [abcDEF123-456_789.xyz]",
+        "ask [Dr. Anna Schmidt] and [Prof. Karl Meyer-Lang] soon", "pwd=[ab1] then", "password: \"[x1]\" then", "version 1.2.3.4 of Miss Universe", "the secret: nobody knows",
+        "host [10.1.2.3], Version: 10.1.2.3",
+    ]
+    docs = spark.createDataFrame([(i, re.sub(r"[\[\]]", "", t), "s", "l") for i, t in enumerate(texts)], SCHEMA)
+    docs = docs.withColumns({c: F.lit(5) for c in ("text_key", "stand_ins", "row")})
+    result = pii.replace_personal_data(docs, "key")
+    assert result.columns == docs.columns and result.where("text_key + stand_ins + row = 15").count() == len(texts)
+    found = by_id(result, "text")
+    for i, text in enumerate(texts):
+        parts = re.split(r"\[(.*?)\]", text)
+        fitting = re.fullmatch("(.+)".join(map(re.escape, parts[::2])), found[i])
+        assert fitting and not {*fitting.groups()} & {*parts[1::2]}, found[i]
+        for made, value in zip(fitting.groups(), parts[1::2]):
+            assert value[:3] in ("Dr.", "Pro", "10.") or len(made) == len(value) and re.sub(r"\w", "", made) == re.sub(r"\w", "", value), (made, value)
+
+
 def test_names_are_replaced_whole(spark):
     # These persons are made up for this test.
     names = [

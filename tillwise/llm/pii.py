@@ -42,24 +42,32 @@ PATTERNS = {
     # First, as a part of a password can look like one of the others.
     "password": (
         r"(?<=[=:\"' ])(?<=(?i:password|passwd|pwd|secret|token|api[_-]?key)[\"']? ?[=:] ?[\"']?)(?![\s\"'])"
-        r"(?:(?<=\")(?:[^\"\\\n]|\\.){6,}+(?=\")|(?<=')(?:[^'\\\n]|\\.){6,}+(?=')|" + _SECRET_SIGN + "{6,}+)"
+        # "The secret: nobody knows" is no secret.
+        r"(?!(?<=(?i:secret|token): )\p{L}++ \p{Ll})"
+        r"(?:(?<=\")(?:[^\"\\\n]|\\.)++(?=\")|(?<=')(?:[^'\\\n]|\\.)++(?=')|" + _SECRET_SIGN + "{4,}+|(?<==)" + _SECRET_SIGN + "{1,3}+)"
     ),
     "mail": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++",
-    "token": r"(?<![\p{L}\p{N}])(?:(?=[a-f]{0,31}\d)[\da-f]{32,128}|(?:AKIA|ASIA)[\dA-Z]{16}|gh[opsu]_[\dA-Za-z]{36})(?![\p{L}\p{N}])",
-    "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?!\.?\d)",
+    "token": r"(?<![\p{L}\p{N}])(?:(?=[a-f]{0,31}\d)[\da-f]{32,}+|(?=[A-F]{0,31}\d)[\dA-F]{32,}+|(?:AKIA|ASIA)[\dA-Z]{16}|gh[opsu]_[\dA-Za-z]{36})(?![\p{L}\p{N}])|(?<=[Bb]earer )[\w.~+/-]{16,}+=*",
+    "ip": r"(?<![\d.])(?<!(?i:version|release|build)[ :=]{1,2})(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?!\.?\d)",
+    "ip6": (
+        r"(?<![\w:.])(?=[a-fA-F:]{0,30}\d)(?:(?:[\da-fA-F]{1,4}:){7}[\da-fA-F]{1,4}"
+        r"|[\da-fA-F]{1,4}(?::[\da-fA-F]{1,4}){0,5}::(?:[\da-fA-F]{1,4}(?::[\da-fA-F]{1,4}){0,5})?)(?![\w:])"
+    ),
     "account": r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?: ?[\dA-Z]{4}){3,7}(?: ?[\dA-Z]{1,3})?(?![\p{L}\p{N}])",
-    "card": r"(?<![\p{L}\p{N}+-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\p{L}\p{N}])",
+    "card": r"(?<![\p{L}\p{N}+-])(?:\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}|3[47]\d{2}[ -]\d{6}[ -]\d{5})(?![\p{L}\p{N}])",
     "phone": (
         r"(?<![\p{L}\p{N}])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,5}(?:[ .-]?\d{2,5}){1,4}"
-        r"|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?!\d)"
+        r"|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4}|0\d{2,4}[ /-]\d{5,8}|0\d{2,3} \d{4} \d{4})(?!\d)"
     ),
     "id": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "woman": r"(?<!\p{L})(?:Mrs|Ms|Miss|Frau|Mme|Madame|Señora|Sra|Госпожа|г-жа)" + _NAME,
+    "woman": r"(?<!\p{L})(?:Mrs|Ms|Miss(?! (?:America|Earth|International|Universe|World)\b)|Frau|Mme|Madame|Señora|Sra|Госпожа|г-жа)" + _NAME,
     "man": r"(?<!\p{L})(?:Mr|Herr|Herrn|Monsieur|Señor|Sr|Господин|г-н)" + _NAME,
+    # These forms of address don't tell man and woman apart.
+    "person": r"(?<!\p{L})(?:Dr|Prof)" + _NAME,
 }
 ANY = "|".join(PATTERNS.values())
 #: Every value holds one of these, which is quick to see.
-HINT = r"[\d@=]|(?i:password|passwd|pwd|secret|token|key)[\"']? ?:|(?:Mrs|Ms|Miss|Frau|Mme|Madame|Señora|Sra|Госпожа|г-жа|Mr|Herr|Herrn|Monsieur|Señor|Sr|Господин|г-н)\.? \p{L}"
+HINT = r"[\d@=]|(?i:password|passwd|pwd|secret|token|key)[\"']? ?:|(?:Mrs|Ms|Miss|Frau|Mme|Madame|Señora|Sra|Госпожа|г-жа|Mr|Herr|Herrn|Monsieur|Señor|Sr|Господин|г-н|Dr|Prof)\.? \p{L}|[Bb]earer "
 WOMEN = ["Anna", "Clara", "Elena", "Emma", "Irene", "Julia", "Laura", "Lena", "Maria", "Marta", "Nina", "Olga", "Paula", "Rosa", "Sara", "Vera"]
 MEN = ["Adam", "Anton", "Boris", "Daniel", "David", "Emil", "Erik", "Felix", "Ivan", "Jonas", "Leon", "Martin", "Oskar", "Peter", "Robert", "Viktor"]
 #: Calling codes of countries; all others have three digits.
@@ -161,12 +169,13 @@ def _named(kind: Column, value: Column) -> Column:
         return (
             F.when(~word.rlike(r"^\p{Lu}"), F.lit("particle"))
             .when(word.rlike(r"^\p{Lu}(?:\.(?:-?\p{Lu}\.)*)?$"), F.lit("initials"))
-            .when((i == 0) & (F.size(words) > 1), kind).otherwise(F.lit("surname"))
+            .when((i == 0) & (F.size(words) > 1), F.when(kind != "person", kind).when(word.endswith("a"), "woman").otherwise("man"))
+            .otherwise(F.lit("surname"))
         )
 
     signs = F.array_join(F.regexp_extract_all(value, F.lit(_SIGN), F.lit(0)), "")
     entity = (
-        F.when((kind == "mail") | value.rlike(r"^[\dA-F]{32,}$"), F.lower(value))
+        F.when(kind.isin("mail", "ip6") | value.rlike(r"^[\dA-F]{32,}$"), F.lower(value))
         .when((kind == "phone") & ~value.startswith("+"), F.concat(F.lit("1"), signs))
         .when(kind.isin("phone", "card", "account"), signs).otherwise(value)
     )
@@ -177,7 +186,7 @@ def _named(kind: Column, value: Column) -> Column:
         F.when(entity.rlike(r"^[\da-f]{32,}$"), F.lit("token"))
         .when(~entity.rlike(r"[\p{L}\p{N}]"), F.lit("particle")).otherwise(kind)
     )
-    return F.when(kind.isin("woman", "man"), names).otherwise(F.array(F.struct(kind.alias("kind"), entity.alias("entity"))))
+    return F.when(kind.isin("woman", "man", "person"), names).otherwise(F.array(F.struct(kind.alias("kind"), entity.alias("entity"))))
 
 
 def _stand_in(key: str, kind: Column, entity: Column, attempt: Column) -> Column:
@@ -193,7 +202,10 @@ def _stand_in(key: str, kind: Column, entity: Column, attempt: Column) -> Column
         .when(kind == "surname", _name(entity, stream, attempt))
         .when(kind == "initials", _initials(key, entity)).when(kind == "particle", entity)
         .when(kind.isin("phone", "account"), rest)
-        .when(entity.rlike("^[\\da-f]+$") & (F.length(entity) <= 128), F.substring(stream, F.lit(1), F.length(entity)))
+        .when(kind == "ip6", F.array_join(F.transform(
+            F.split(entity, ""), lambda sign, i: F.when(sign == ":", sign).otherwise(F.substring(stream, i + 1, F.lit(1)))
+        ), ""))
+        .when(entity.rlike("^[\\da-f]+$"), F.substring(F.repeat(stream, F.ceil(F.length(entity) / 128).cast("int")), F.lit(1), F.length(entity)))
         # Later attempts are longer, as a value like "12****" has few others of its format.
         .otherwise(F.concat(_formatted(entity, stream), F.substring(stream, F.lit(1), F.greatest(attempt - 8, F.lit(0)))))
     )
@@ -210,7 +222,7 @@ def _written(kind: Column, value: Column, made: Column) -> Column:
     signs = F.split(F.when((kind == "phone") & ~value.startswith("+"), F.substring(one, 2, 1000)).otherwise(one), "")
     number = F.transform(F.split(value, _SIGN, -1), lambda part, i: F.concat(part, F.coalesce(F.get(signs, i), F.lit(""))))
     return (
-        F.when(kind.isin("woman", "man"), F.concat_ws(" ", F.substring_index(value, " ", 1), F.array_join(words, " ")))
+        F.when(kind.isin("woman", "man", "person"), F.concat_ws(" ", F.substring_index(value, " ", 1), F.array_join(words, " ")))
         .when(kind.isin("phone", "card", "account"), F.array_join(number, ""))
         .when(((kind == "mail") | value.rlike(r"^[\dA-F]{32,}$")) & (value == F.upper(value)), F.upper(one)).otherwise(one)
     )
@@ -246,7 +258,9 @@ def stand_ins(found: DataFrame, key: str) -> DataFrame:
 
 def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """``docs`` with the personal data in ``text`` replaced; columns and number
-    of rows stay, and so do texts without personal data and null texts."""
+    of rows stay, and so do texts without personal data and null texts.
+
+    Names are found after a form of address only."""
     ensure_checkpoint_dir(docs.sparkSession)
     concerned = F.coalesce(F.col(text).rlike(HINT) & F.col(text).rlike(ANY), F.lit(False))
     digest = F.md5(F.col(text).cast("binary"))
@@ -257,8 +271,8 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
         F.sort_array(F.collect_list(F.struct("place", "stand_in"))).alias("stand_ins")
     )
     between = F.transform(
-        F.split(text, ANY, -1), lambda part, i: F.concat(part, F.coalesce(F.get(F.col("stand_ins.stand_in"), i), F.lit("")))
+        F.split(F.col("row")[text], ANY, -1), lambda part, i: F.concat(part, F.coalesce(F.get(F.col("stand_ins.stand_in"), i), F.lit("")))
     )
-    changed = docs.where(concerned).withColumn("text_key", digest).join(found, "text_key")
-    changed = changed.withColumn(text, F.array_join(between, "")).select(*docs.columns)
-    return docs.where(~concerned).union(changed)
+    changed = docs.where(concerned).select(F.struct("*").alias("row"), digest.alias("text_key")).join(found, "text_key")
+    new = {c: F.col("row")[c] for c in docs.columns} | {text: F.array_join(between, "")}
+    return docs.where(~concerned).union(changed.select(*[value.alias(c) for c, value in new.items()]))
