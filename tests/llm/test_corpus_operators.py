@@ -95,6 +95,40 @@ def test_benchmark_windows(spark, set_bytes):
     assert decontaminate.decontaminate(docs, none).count() == 6
 
 
+@pytest.mark.parametrize("clash", [False, True])
+def test_all_benchmark_windows_are_found(spark, monkeypatch, clash):
+    """Few different words, so that windows repeat within and across items; and hashes
+    that are all alike."""
+    if clash:
+        monkeypatch.setattr(decontaminate, "_hashes", lambda words, starts, size: np.full(len(starts), 7, np.uint64))
+    chance = np.random.default_rng(11)
+    draw = lambda most: " ".join(chance.choice(["a", "b", "c"], chance.integers(0, most)))
+    items = [(i % 25, draw(9)) for i in range(30)]
+    known = decontaminate.WindowSet([(i, t.encode()) for i, t in items], 4)
+    for text in [draw(40) + " x " + draw(9) for _ in range(40)]:
+        words, hit, found = text.split(), set(), set()
+        for item, own in ((item, own.split()) for item, own in items):
+            size = min(4, len(own))
+            windows = {tuple(own[i : i + size]) for i in range(len(own) - size + 1)} if own else set()
+            for i in range(len(words)):
+                if tuple(words[i : i + size]) in windows:
+                    hit |= {*range(i, i + size)}
+                    found.add(item)
+        assert known.scan(text.encode()) == (len(words), sorted(hit), sorted(found))
+
+
+def test_one_word_may_be_a_whole_file(spark):
+    path = tokenizer_file("byte_bpe_50k.tiktoken")
+    with open(path, "rb") as lines:
+        data = lines.read()
+    ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, data.splitlines())}
+    library = tiktoken.Encoding("test", pat_str=byte_bpe.SPLIT, mergeable_ranks=ranks, special_tokens={})
+    letters = "".join(np.random.default_rng(3).choice(list("etaoinshrdluéß"), 300_000))
+    texts = [letters, "a" * 5000, letters[:2048], "é" * 1500]
+    found = byte_bpe.ByteEncoder(data).encode(t.encode() for t in texts)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [library.encode_ordinary(t) for t in texts]
+
+
 def brute_fingerprint(text: str | None) -> int:
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     shingles = [" ".join(words[i : i + 4]) for i in range(max(1, len(words) - 3))] if words else []

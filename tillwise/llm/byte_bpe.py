@@ -6,7 +6,7 @@ it with the next part; its root names the lowest rank and, among equal ranks,
 the leftmost place.  A merge changes three leaves and the nodes above them, so a
 piece of n bytes takes O(n log n) steps, also where one "word" is a whole file.
 All new pieces of a stretch of text are merged side by side, each in its own row
-of the same arrays.
+of the same arrays; a very long one has no company and is merged alone.
 """
 
 from __future__ import annotations
@@ -35,6 +35,8 @@ KEPT_PIECES = 1 << 18
 STRETCH = 1 << 20
 #: Tree leaves of the pieces that are merged side by side.
 LEAVES = 1 << 18
+#: Bytes from which a piece is merged alone.
+LONG_PIECE = 2048
 _NONE = np.int64(1 << 62)
 _PLACE = np.int64((1 << 32) - 1)
 
@@ -49,6 +51,7 @@ class MergeForest:
             for i in range(1, len(token)):
                 if (a := ranks.get(token[:i])) is not None and (b := ranks.get(token[i:])) is not None:
                     joined[a << 32 | b] = rank
+        self.table = joined
         self.pairs = np.array(sorted(joined), np.int64)
         self.joined = np.array([joined[pair] for pair in self.pairs.tolist()], np.int64)
 
@@ -105,6 +108,46 @@ class MergeForest:
         return [packed[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist())]
 
 
+    def merge_alone(self, piece: bytes) -> bytes:
+        """The same for one piece, one merge after the other."""
+        none, size = int(_NONE), len(piece)
+        leaves = 1 << (size - 1).bit_length()
+        ids = [*self.bytes[np.frombuffer(piece, np.uint8)].tolist(), -1]
+        after, before = [*range(1, size + 2)], [*range(-1, size + 1)]
+
+        def rank(a: int, b: int, place: int) -> int:
+            found = self.table.get(a << 32 | b) if b >= 0 else None
+            return none if found is None else found << 32 | place
+
+        tree = [none] * leaves + [rank(ids[i], ids[i + 1], i) for i in range(size)] + [none] * (leaves - size)
+        for node in range(leaves - 1, 0, -1):
+            tree[node] = min(tree[2 * node], tree[2 * node + 1])
+
+        def update(place: int, value: int) -> None:
+            node = leaves + place
+            tree[node] = value
+            while node > 1:
+                other = tree[node ^ 1]
+                node >>= 1
+                if other < value:
+                    value = other
+                if tree[node] == value:
+                    return
+                tree[node] = value
+
+        while (lowest := tree[1]) < none:
+            left, made = lowest & 0xFFFFFFFF, lowest >> 32
+            right = after[left]
+            stop = after[right]
+            ids[left], ids[right] = made, -1
+            after[left], before[stop] = stop, left
+            update(right, none)
+            update(left, rank(made, ids[stop], left))
+            if (prior := before[left]) >= 0:
+                update(prior, rank(ids[prior], made, prior))
+        return np.array([i for i in ids if i >= 0], "<u4").tobytes()
+
+
 class ByteEncoder:
     """Encodes and decodes by a rank file: lines of a base64 token and its id."""
 
@@ -123,6 +166,8 @@ class ByteEncoder:
         for piece in pieces:
             if (ids := self.whole.get(data := piece.encode())) is not None:
                 self.known[piece] = ids
+            elif len(data) >= LONG_PIECE:
+                self.known[piece] = self.forest.merge_alone(data)
             else:
                 unknown.append((len(data), data, piece))
         unknown.sort(reverse=True)

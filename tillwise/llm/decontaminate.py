@@ -3,8 +3,8 @@
 The items are cut into windows of ``n`` consecutive words (an item with fewer
 words is one window) and sent to all executors as a hash set.  Each document is
 read once: its words become word numbers of the benchmark's vocabulary, places
-where ``n`` known words follow each other are looked up in the set, and since
-the set holds the whole windows, every hit is an exact one.
+where ``n`` known words follow each other are looked up in the set, and every hit
+is compared with the words of the item.
 """
 
 from __future__ import annotations
@@ -30,32 +30,71 @@ _WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 
 
 class WindowSet:
-    """The windows of some benchmark items, as tuples of word numbers."""
+    """The windows of some benchmark items as sorted hashes of word numbers, with the
+    place of each window in the items' words, against which hits are checked.  Takes
+    about five times the size of the items' texts."""
 
     def __init__(self, items: list[tuple[int | None, bytes]], n: int = WINDOW):
         self.numbers: dict[bytes, int] = {}
-        self.windows: dict[bytes, set] = {}
-        lengths = set()
-        for item, text in items:
-            ids = np.array([self.numbers.setdefault(w, len(self.numbers) + 1) for w in plain_words(text)], np.uint32)
-            if size := min(n, len(ids)):
-                lengths.add(size)
-                for i in range(len(ids) - size + 1):
-                    self.windows.setdefault(ids[i : i + size].tobytes(), set()).add(item)
-        self.lengths = sorted(lengths)
+        self.items = [item for item, _ in items]
+        parts = [np.array([self.numbers.setdefault(w, len(self.numbers) + 1) for w in plain_words(text)], np.uint32) for _, text in items]
+        self.words = np.concatenate([*parts, np.empty(0, np.uint32)])
+        sizes = np.array([len(part) for part in parts], np.int64)
+        ends = np.cumsum(sizes)
+        self.tables = {}
+        for size in sorted({min(n, length) for length in sizes.tolist() if length}):
+            own = np.flatnonzero(np.minimum(sizes, n) == size)
+            starts = np.concatenate([np.arange(ends[i] - sizes[i], ends[i] - size + 1) for i in own])
+            owners = np.repeat(own, sizes[own] - size + 1)
+            keys = _hashes(self.words, starts, size)
+            order = np.lexsort((owners, keys))
+            keys, starts, owners = keys[order], starts[order].astype(np.int64), owners[order].astype(np.int32)
+            # Each key's first window stands for all that have the key, unless they differ.
+            first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+            group = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(keys))))
+            differs = np.flatnonzero(~_equal(self.words, starts, self.words, starts[first][group], size))
+            self.tables[size] = keys[first], starts[first], np.append(first, len(keys)), owners, (starts, {*group[differs].tolist()})
 
     def scan(self, text: bytes) -> tuple[int, list[int], list[int]]:
         """Number of words, places of the hit words, and items found."""
         words = plain_words(text)
         ids = np.fromiter(map(self.numbers.get, words, repeat(0)), np.uint32, len(words))
         unknown = np.concatenate([[0], np.cumsum(ids == 0)])
-        hit, items = np.zeros(len(words), bool), set()
-        for size in self.lengths:
-            for i in np.flatnonzero(unknown[size:] == unknown[:-size]):
-                if found := self.windows.get(ids[i : i + size].tobytes()):
-                    hit[i : i + size] = True
-                    items |= found
-        return len(words), np.flatnonzero(hit).tolist(), sorted(items - {None})
+        hit, found = np.zeros(len(words) + 1, np.int64), set()
+        for size, (keys, starts, bounds, owners, (places, mixed)) in self.tables.items():
+            at = np.flatnonzero(unknown[size:] == unknown[:-size])
+            if not len(at):
+                continue
+            own = _hashes(ids, at, size)
+            group = np.minimum(np.searchsorted(keys, own), len(keys) - 1)
+            same = (keys[group] == own) & _equal(ids, at, self.words, starts[group], size)
+            for g in np.unique(group[same]).tolist():
+                if g not in mixed:
+                    found.update(owners[bounds[g] : bounds[g + 1]].tolist())
+            for i in np.flatnonzero(np.isin(group, [*mixed]) & (keys[group] == own)) if mixed else ():
+                window = range(bounds[group[i]], bounds[group[i] + 1])
+                fitting = [k for k in window if (ids[at[i] : at[i] + size] == self.words[places[k] : places[k] + size]).all()]
+                found.update(owners[fitting].tolist())
+                same[i] = bool(fitting)
+            hit[at[same]] += 1
+            np.subtract.at(hit, at[same] + size, 1)
+        return len(words), np.flatnonzero(np.cumsum(hit[:-1]) > 0).tolist(), sorted({self.items[i] for i in found} - {None})
+
+
+def _hashes(words: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """A hash of the ``size`` words from each start."""
+    total = np.zeros(len(starts), np.uint64)
+    for i in range(size):
+        total = (total ^ words[starts + i]) * np.uint64(0x9E3779B97F4A7C15)
+        total ^= total >> np.uint64(29)
+    return total
+
+
+def _equal(a: np.ndarray, at: np.ndarray, b: np.ndarray, there: np.ndarray, size: int) -> np.ndarray:
+    same = np.ones(len(at), bool)
+    for i in range(size):
+        same &= a[at + i] == b[there + i]
+    return same
 
 
 def benchmark_hits(text: Column, benchmark: DataFrame, n: int = WINDOW, set_bytes: int = SET_BYTES) -> Column:
