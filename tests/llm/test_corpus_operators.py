@@ -95,6 +95,16 @@ def test_benchmark_windows(spark, set_bytes):
     assert decontaminate.decontaminate(docs, none).count() == 6
 
 
+def test_languages_of_documents_that_the_model_has_not_seen(spark):
+    docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = language.fit_languages(docs.where(~held_out))
+    guess = language.guess_language(F.col("text"), model, docs)
+    found = docs.where(held_out & F.col("lang").isNotNull()).select("lang", guess.alias("guess"))
+    right, n = found.agg(F.avg((F.col("lang") == F.col("guess.lang")).cast("int")), F.count("*")).first()
+    assert n > 100 and right >= 0.97
+
+
 @pytest.mark.parametrize("clash", [False, True])
 def test_all_benchmark_windows_are_found(spark, monkeypatch, clash):
     """Few different words, so that windows repeat within and across items; and hashes

@@ -13,7 +13,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,12 +21,8 @@ from tillwise.llm.words import values
 from tillwise.session import ship_package
 
 #: Labelled documents per language that a model is fitted on, on average.
-SAMPLE_DOCS = 2000
-#: Most frequent words per language that a model keeps.
-MODEL_WORDS = 30_000
+SAMPLE_DOCS = 1000
 LONGEST_GRAM = 4
-#: Times that an n-gram occurs in training at least.
-LEAST_GRAM_COUNT = 5
 UNKNOWN = "und"
 #: Scores of unseen words that a worker keeps at a time.
 KEPT_WORDS = 1 << 17
@@ -53,7 +49,7 @@ class LanguageModel:
 
     def __init__(self, counts: dict[str, dict[bytes, int]]):
         self.languages = sorted(counts)
-        self.words, self.word_rows = self._evidence([counts[lang] for lang in self.languages], 1)
+        self.words, self.word_rows = self._evidence([counts[lang] for lang in self.languages])
         self.grams = []
         for n in range(LONGEST_GRAM, 0, -1):
             seen: list[dict[str, int]] = [defaultdict(int) for _ in self.languages]
@@ -61,10 +57,10 @@ class LanguageModel:
                 for word, count in counts[lang].items():
                     for gram in _grams(word.decode(errors="replace"), n):
                         own[gram] += count
-            self.grams.append((n, *self._evidence(seen, LEAST_GRAM_COUNT)))
+            self.grams.append((n, *self._evidence(seen)))
 
-    def _evidence(self, seen: list[dict], least: int) -> tuple[dict, np.ndarray]:
-        keys = sorted({key for own in seen for key, count in own.items() if count >= least})
+    def _evidence(self, seen: list[dict]) -> tuple[dict, np.ndarray]:
+        keys = sorted({key for own in seen for key in own})
         counts = np.array([[own.get(key, 0) for own in seen] for key in keys], float).reshape(len(keys), len(seen))
         logs = np.log(counts + 0.5) - np.log([sum(own.values()) + 1 for own in seen])
         logs -= np.logaddexp.reduce(logs, axis=1, keepdims=True) if len(keys) else 0
@@ -119,14 +115,13 @@ class WordScorer:
 
 
 def fit_languages(
-    docs: DataFrame, sample_docs: int = SAMPLE_DOCS, words: int = MODEL_WORDS,
-    key: str = "doc_id", text: str = "text", lang: str = "lang",
+    docs: DataFrame, sample_docs: int = SAMPLE_DOCS, key: str = "doc_id", text: str = "text", lang: str = "lang"
 ) -> LanguageModel:
     """A model of the languages in ``lang``.
 
     Rows with a null text or language are left out.  Of each language about
     ``sample_docs`` documents are read, chosen by a hash of ``key``, so the
-    choice doesn't depend on order or partitions.
+    choice doesn't depend on order or partitions.  All their words count.
     """
     ship_package(docs.sparkSession)
     labelled = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
@@ -137,9 +132,8 @@ def fit_languages(
     drawn = labelled.where(F.pmod(F.xxhash64(F.col(key)), F.lit(1_000_000)) < share * 1_000_000)
     counted = drawn.select(F.col(lang).alias("lang"), F.explode(_split(F.col(text).cast("binary"))).alias("word"))
     counted = counted.groupBy("lang", "word").count()
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
     counts: dict[str, dict[bytes, int]] = {name: {} for name in sizes}
-    for row in counted.withColumn("place", place).where(F.col("place") <= words).collect():
+    for row in counted.collect():
         counts[row["lang"]][bytes(row["word"])] = row["count"]
     return LanguageModel(counts)
 
