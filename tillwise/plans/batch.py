@@ -1,22 +1,24 @@
 """The nightly analytics job and the storage round trip of its main tables.
 
-The job cleans the order export once, writes the cleaned lines as table
-``order_lines``, builds the customer table ``rfm`` from the stored lines and
-computes every chart table from stored data.  Each table is written with
-overwrite, so a rerun replaces the earlier tables instead of adding to them
-(only in a folder the library has marked as its own: an unmarked folder
-that already holds one of the tables is left alone),
-and every later step reads the stored table, so a lost executor costs a
-re-read of one table, not a rebuild of the lineage.
+The job writes the cleaned lines as table ``order_lines`` (cleaning the export
+unless another report has done so), builds the customer table ``rfm`` from the
+stored lines and computes the chart tables side by side from stored data.  Each
+table is written with overwrite, so a rerun replaces the earlier tables instead
+of adding to them (only in a folder the library has marked as its own: an
+unmarked folder that already holds one of the tables is left alone), and every
+later step reads the stored table, so a lost executor costs a re-read of one
+table, not a rebuild of the lineage.
 """
 
 from __future__ import annotations
 
+from multiprocessing.pool import ThreadPool
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.operators import cleaning, customers, rfm, sales
-from tillwise.plans.reports import order_export
+from tillwise.operators import customers, rfm, sales
+from tillwise.plans.reports import order_lines
 from tillwise.plans.store import exists, read_table, table_location, write_table
 from tillwise.session import ensure_checkpoint_dir
 from tillwise.sources import table_path
@@ -75,7 +77,7 @@ def _store(df: DataFrame, path: str, fmt: str = "parquet") -> tuple[DataFrame, i
 
 
 def write_cleaned_and_customers(
-    spark: SparkSession, raw: DataFrame, base: str, fmt: str = "parquet"
+    spark: SparkSession, cleaned: DataFrame, base: str, fmt: str = "parquet"
 ) -> dict[str, tuple[DataFrame, int]]:
     """Write ``order_lines`` and ``rfm`` below ``base``; return the stored tables
     with their row counts.
@@ -83,7 +85,7 @@ def write_cleaned_and_customers(
     The recency quintile edges are checked before the customer table is
     written, so a failed check leaves no customer table of this run behind.
     """
-    lines, n_lines = _store(cleaning.clean_order_lines(raw), f"{base}/order_lines", fmt)
+    lines, n_lines = _store(cleaned, f"{base}/order_lines", fmt)
     ensure_checkpoint_dir(spark)
     features = rfm.customer_features(lines).checkpoint()  # scoring reads them several times
     segments = rfm.rfm_segments(features)  # raises when the recency edges repeat
@@ -102,11 +104,16 @@ def order_analytics_batch(
     """
     base = base or table_location(spark, data_dir, "analytics")
     _claim(spark, base, ["order_lines", "rfm", *[name for name, _ in CHART_TABLES]])
-    stored = write_cleaned_and_customers(spark, order_export(spark, data_dir), base, fmt)
+    stored = write_cleaned_and_customers(spark, order_lines(spark, data_dir), base, fmt)
     lines, cust = stored["order_lines"][0], stored["rfm"][0]
     counts = [("order_lines", stored["order_lines"][1]), ("rfm", stored["rfm"][1])]
-    for name, build in CHART_TABLES:
-        counts.append((name, _store(build(lines, cust), f"{base}/{name}", fmt)[1]))
+
+    def chart(table: tuple) -> tuple[str, int]:
+        name, build = table
+        return name, _store(build(lines, cust), f"{base}/{name}", fmt)[1]
+
+    with ThreadPool(len(CHART_TABLES)) as charts:  # small tables, whose jobs leave cores idle
+        counts += charts.map(chart, CHART_TABLES)
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 
 
@@ -115,7 +122,7 @@ def roundtrip_sink(spark: SparkSession, data_dir: str, base: str | None = None)
     read back."""
     base = base or table_location(spark, data_dir, "roundtrip")
     _claim(spark, base, ["order_lines", "rfm"])
-    return write_cleaned_and_customers(spark, order_export(spark, data_dir), base)["order_lines"][0]
+    return write_cleaned_and_customers(spark, order_lines(spark, data_dir), base)["order_lines"][0]
 
 
 def _arriving(data_dir: str) -> str:
