@@ -6,7 +6,7 @@ it with the next part; its root names the lowest rank and, among equal ranks,
 the leftmost place.  A merge changes three leaves and the nodes above them, so a
 piece of n bytes takes O(n log n) steps, also where one "word" is a whole file.
 All new pieces of a stretch of text are merged side by side, each in its own row
-of the same arrays; a very long one has no company and is merged alone.
+of the same arrays; the few of an unusual length are merged one after the other.
 """
 
 from __future__ import annotations
@@ -35,8 +35,8 @@ KEPT_PIECES = 1 << 18
 STRETCH = 1 << 20
 #: Tree leaves of the pieces that are merged side by side.
 LEAVES = 1 << 18
-#: Bytes from which a piece is merged alone.
-LONG_PIECE = 2048
+#: Pieces of one size from which merging side by side pays.
+LEAST_ROWS = 12
 _NONE = np.int64(1 << 62)
 _PLACE = np.int64((1 << 32) - 1)
 
@@ -166,8 +166,6 @@ class ByteEncoder:
         for piece in pieces:
             if (ids := self.whole.get(data := piece.encode())) is not None:
                 self.known[piece] = ids
-            elif len(data) >= LONG_PIECE:
-                self.known[piece] = self.forest.merge_alone(data)
             else:
                 unknown.append((len(data), data, piece))
         unknown.sort(reverse=True)
@@ -175,7 +173,8 @@ class ByteEncoder:
         while at < len(unknown):
             leaves = 1 << (unknown[at][0] - 1).bit_length()
             part = [p for p in unknown[at : at + max(1, LEAVES // leaves)] if 2 * p[0] > leaves]
-            self.known.update(zip([p[2] for p in part], self.forest.merge([p[1] for p in part])))
+            merged = self.forest.merge([p[1] for p in part]) if len(part) >= LEAST_ROWS else [self.forest.merge_alone(p[1]) for p in part]
+            self.known.update(zip([p[2] for p in part], merged))
             at += len(part)
 
     def encode(self, texts: Iterable[bytes]) -> Iterator[bytes]:
