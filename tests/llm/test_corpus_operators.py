@@ -218,6 +218,8 @@ def test_vector_links_equal_brute_force(spark, monkeypatch, group_bytes):
 
     assert found == {i: (len(linked.get(i, ())), lowest(i), lowest(i) == i) for i, _, _ in rows}
     assert vector_links.near_duplicate_vectors(frame.limit(0)).count() == 0
+    same = {r.vec_id: r.component_id for r in vector_links.near_duplicate_vectors(frame, 1.0).collect()}
+    assert len(same) == len(rows) and all(same[i] == i for i in range(200)) and same[201] == same[200] == 0 != same[202]
 
 
 def test_url_rules(spark):

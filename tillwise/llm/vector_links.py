@@ -62,7 +62,7 @@ def grow(vectors: np.ndarray, members: np.ndarray, finest: float) -> Node:
     own centre.  Nodes of a radius up to ``finest`` have no children."""
     radius = float(distances(vectors[members], vectors[members[:1]]).max())
     children = []
-    if radius > finest:
+    if radius > max(finest, MARGIN):
         step, rest = 2.0 ** (math.ceil(math.log2(radius)) - 1), members
         while len(rest):
             near = distances(vectors[rest], vectors[rest[:1]])[:, 0] <= step
