@@ -103,6 +103,16 @@ def test_equal_rows_need_no_search(spark, monkeypatch):
         assert found[f"c{i:03d}"] == [points[j] for _, j in order[:5]]
 
 
+def test_approximate_neighbours_are_mostly_the_nearest(run):
+    """Blocks far smaller than the class, so that most rows are out of sight."""
+    rows = run.train().where("churned = 0").select("customer_id", *run.features)
+    exact = _neighbour_lists(S.nearest_neighbours(rows, run.features))
+    found = _neighbour_lists(S.approx_neighbours(rows, run.features, block_rows=20))
+    assert found.keys() == exact.keys() and len(exact) > 100
+    hits = sum(len({*found[c]} & {*exact[c]}) for c in exact)
+    assert hits >= 0.9 * sum(len({*near}) for near in exact.values())
+
+
 def test_smote_does_not_depend_on_the_leaves(run):
     whole, sliced = (S.smote_balance(run.train(), run.features, leaf_rows=n) for n in (10**6, 20))
     assert sorted(map(tuple, whole.collect())) == sorted(map(tuple, sliced.collect()))
