@@ -29,7 +29,9 @@ from pyspark.sql import functions as F
 
 #: Bins of a feature at most; features with fewer values have one bin each.
 BINS = 128
-ROWS_PER_TASK = 500_000
+#: An exchange between tasks takes about a quarter of a second, as long as the sums of
+#: so many rows.
+ROWS_PER_TASK = 2_000_000
 ROUNDS_PER_STAGE = 50
 #: Penalty on leaf values, and the second derivatives a leaf has at least.
 PENALTY = 1.0
