@@ -54,6 +54,15 @@ def test_no_variant_is_missed(spark):
     assert len(rows) == len(set(rows)) and set(rows) == all_pairs(customers, codes)
 
 
+def test_names_are_filed_once_and_never_copied_to_all(spark):
+    """The files of all names take far more room than the customers they come from."""
+    customers = spark.createDataFrame([("AGRA_S", "S", 2), ("AGRAA_S", "S", 1)], "customer_id string, state string, frequency bigint")
+    found = spelling_variants(customers, spark.createDataFrame([("AGRA_S", "1")], "customer_id string, ship_postal_code string"))
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("Generate explode") == 1
+    assert [tuple(row) for row in found.collect()] == [("AGRAA_S", "AGRA_S", 1, 2, 0)]
+
+
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
 def test_query(spark, request, folder):
     data_dir = request.getfixturevalue(folder)

@@ -4,12 +4,14 @@ Two names that differ by one edit are equal once that edit is taken out of both.
 each name is filed under what is left when a character is removed, and under what two
 neighbouring characters are when sorted; names to compare meet there, and no pair of
 names is ever formed otherwise.  Only the customer with the most orders of each file
-matters, since a customer is merged into the variant with the most orders.
+matters, since a customer is merged into the variant with the most orders.  A window
+finds it, since the files hold far more rows than the customer table, which a join
+would not know and copy them to the driver and every executor.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -51,20 +53,20 @@ def spelling_variants(customers: DataFrame, lines: DataFrame) -> DataFrame:
     # The smaller comes first: more orders, then the id.
     order = F.struct((-F.col("frequency")).alias("fewer"), "customer_id")
     filed = customers.select("state", order.alias("own"), F.explode(_files(city)).alias("file"))
-    first = filed.groupBy("state", "file").agg(F.min("own").alias("best"))
     # Whole names look among the shortened ones and the other way round.
-    other = F.when(F.col("file.kind") == "whole", "shortened").when(F.col("file.kind") == "shortened", "whole").otherwise(F.col("file.kind"))
-    asked = first.withColumn("file", F.struct(other.alias("kind"), "file.place", "file.rest"))
-    found = filed.join(asked, ["state", "file"]).where("best < own").groupBy("own").agg(F.min("best").alias("best"))
+    kind = F.col("file.kind")
+    place = F.when(kind == "whole", "shortened").otherwise(kind)
+    file = Window.partitionBy("state", place, "file.place", "file.rest")
+    whole, others = (F.min(F.when(side, F.col("own"))).over(file) for side in (kind == "whole", kind != "whole"))
+    best = F.when(kind == "shortened", whole).otherwise(others)
+    found = filed.select("own", best.alias("best")).where("best < own").groupBy("own").agg(F.min("best").alias("best"))
     pairs = found.select(
         "own.customer_id", F.col("best.customer_id").alias("merge_into"), (-F.col("own.fewer")).alias("orders"),
         (-F.col("best.fewer")).alias("merge_into_orders"),
     )
     postcode = F.regexp_replace("ship_postal_code", r"\.0$", "").alias("postcode")
     codes = lines.select("customer_id", postcode).where("postcode is not null").distinct()
-    shared = pairs.select("customer_id", "merge_into").join(codes, "customer_id").join(
-        codes.withColumnRenamed("customer_id", "merge_into"), ["merge_into", "postcode"]
-    ).groupBy("customer_id").agg(F.count("*").alias("shared"))
-    return pairs.join(shared, "customer_id", "left").select(
-        "*", F.coalesce("shared", F.lit(0)).cast("bigint").alias("shared_postcodes")
-    ).drop("shared")
+    same = codes.select(F.col("customer_id").alias("merge_into"), "postcode", F.lit(1).alias("same"))
+    return pairs.join(codes, "customer_id", "left").join(same, ["merge_into", "postcode"], "left").groupBy(
+        "customer_id", "merge_into", "orders", "merge_into_orders"
+    ).agg(F.count("same").alias("shared_postcodes"))
