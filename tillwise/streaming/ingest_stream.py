@@ -15,12 +15,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillwise.operators.cleaning import ORDER_LINE_COLUMNS, clean_order_lines, dropped_lines
 from tillwise.sources import ORDER_REPORT_COLUMNS, select_declared
+from tillwise.streaming.arrivals import arriving_files
 
 LINES, QUARANTINE = "lines", "quarantine"
 
 
 def run_order_ingest(
-    spark: SparkSession, source: str, output: str, progress: str, files_per_batch: int = 1
+    spark: SparkSession, source: str, output: str, progress: str, files_per_batch: int | None = None
 ) -> StreamingQuery:
     """Take in all parquet files that have arrived at ``source`` (a folder or a
     pattern) since the last run, then stop.  ``progress`` keeps what has been read."""
@@ -33,8 +34,7 @@ def run_order_ingest(
         finally:
             batch.unpersist()
 
-    schema = spark.read.parquet(source).schema
-    arriving = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    arriving = arriving_files(spark, source, spark.read.parquet(source).schema, files_per_batch)
     lines = select_declared(arriving, source, ORDER_REPORT_COLUMNS).dropDuplicates(["index"])
     writer = lines.writeStream.foreachBatch(store).option("checkpointLocation", progress)
     return writer.queryName("order_ingest").trigger(availableNow=True).start()
