@@ -54,6 +54,13 @@ def test_customers_lapse_and_return_without_touching_the_others(spark, tmp_path)
     assert arrive("4", "a", start + dt.timedelta(50)) == {"A_S": (11, 2, 0), "B_S": (2, 1, 0)}
 
 
+def test_small_files_share_a_batch(spark, odd_dir, tmp_path):
+    source, output, progress = (str(tmp_path / name) for name in ("in", "out", "progress"))
+    order_export(spark, odd_dir).repartition(5).write.parquet(source)
+    C.run_customer_stream(spark, source, output, progress).awaitTermination()
+    assert list(C.finished_parts(spark, f"{output}/{C.CHANGES}")) == [0]
+
+
 def test_query(spark, small_dir):
     want = customer_features(clean_order_lines(order_export(spark, small_dir)))
     assert as_rows(batch.customer_table_stream(spark, small_dir)) == as_rows(want)
