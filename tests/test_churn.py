@@ -246,3 +246,10 @@ def test_stream_scores_each_request_once_across_restarts(spark, small_dir):
         assert all(abs(got[k] - batch[k]) < 1e-12 for k in got)
     finally:
         shutil.rmtree(work, ignore_errors=True)
+
+
+def test_small_request_files_share_a_batch(spark, small_dir, tmp_path):
+    source, output, progress = (str(tmp_path / name) for name in ("in", "out", "progress"))
+    read_score_requests(spark, table_path(small_dir, "score_requests")).repartition(5).write.parquet(source)
+    run_scoring_stream(spark, source, churn_jobs.saved_bundle(spark, small_dir), output, progress).awaitTermination()
+    assert os.listdir(os.path.join(output, "scored")) == ["batch_id=0"]
