@@ -72,6 +72,9 @@ STATES = [
     (" tamil nadu ", "TAMIL NADU"),
     ("Goa\t", "GOA"),
     ("\u00a0goa\u2003", "GOA"),  # no-break space and em space are white space too
+    ("\u3000\u2028\x85\x0b new\u00a0delhi\u1680\u200a\u202f\u205f\r\n", "NEW\u00a0DELHI"),
+    ("\u200bgoa\ufeff", "\u200bGOA\ufeff"),  # zero-width characters are no white space
+    ("\t\u2003", ""),
     ("straße", "STRASSE"),
     (None, None),
 ]
