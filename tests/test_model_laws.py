@@ -78,3 +78,11 @@ def test_the_comparison_holds_the_metrics_of_each_models_scores(spark, small_dir
 def test_models_without_the_defining_features_still_tell_something(spark, small_dir):
     found = churn_jobs.churn_model_no_leak(spark, small_dir).collect()
     assert {row.features_used for row in found} == {9} and all(0.5 < row.roc_auc < 1 for row in found)
+
+
+def test_large_parts_are_spread_before_the_forest_holds_them(spark):
+    rows = spark.range(1000).coalesce(1)
+    spread = M.spread(rows, most=100)
+    assert spread.rdd.getNumPartitions() == 10
+    assert sorted(row.id for row in spread.collect()) == list(range(1000))
+    assert M.spread(rows, most=1000).rdd.getNumPartitions() == 1
