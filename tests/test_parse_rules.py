@@ -40,6 +40,11 @@ NUMBERS = [
     ("NaN", 0.0),
     ("Infinity", 0.0),
     ("1e999", 0.0),
+    ("9" * 400, 0.0),
+    ("-12.", -12.0),
+    ("+7", 7.0),
+    ("3\n", 3.0),
+    ("3\u0085", 3.0),
     ("1,200", 0.0),
     ("", 0.0),
     (None, 0.0),
@@ -50,6 +55,9 @@ MONEY = [
     ("2.675", Decimal("2.68")),
     ("-0.125", Decimal("-0.13")),
     ("399.00", Decimal("399.00")),
+    ("399.00\u00a0", Decimal("399.00")),
+    ("399.00\u2028", Decimal("399.00")),
+    ("12345678901234567.00", Decimal("0.00")),
     ("1,200.00", Decimal("0.00")),
     ("₹12.00", Decimal("0.00")),
     ("NaN", Decimal("0.00")),
@@ -60,6 +68,9 @@ TITLES = [
     ("t-shirt", "T-Shirt"),
     ("SET", "Set"),
     ("3xl", "3Xl"),
+    ("crop  top", "Crop  Top"),
+    ("KURTA\n", "Kurta"),
+    ("éCRU top", "Écru Top"),
     ("o'neil", "O'Neil"),
     ("  ethnic dress  ", "Ethnic Dress"),
     ("western dress", "Western Dress"),
@@ -75,6 +86,9 @@ STATES = [
     ("\u3000\u2028\x85\x0b new\u00a0delhi\u1680\u200a\u202f\u205f\r\n", "NEW\u00a0DELHI"),
     ("\u200bgoa\ufeff", "\u200bGOA\ufeff"),  # zero-width characters are no white space
     ("\t\u2003", ""),
+    ("goa\u00a0", "GOA"),
+    ("\x7fgoa", "\x7fGOA"),
+    ("g", "G"),
     ("straße", "STRASSE"),
     (None, None),
 ]
