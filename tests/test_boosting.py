@@ -52,6 +52,23 @@ def test_tasks_together_grow_the_tree_of_one_task(spark, monkeypatch):
         assert all(np.allclose(x, y) for x, y in zip(one, other))
 
 
+def test_tasks_exchange_only_what_the_next_splits_need():
+    random = np.random.default_rng(3)
+    data, slope = random.integers(0, 8, (500, 4)).astype(np.uint8), random.normal(size=500)
+    allowed, sizes = np.array([False, True, True, False]), []
+
+    def add_up(sums):
+        sizes.append(len(sums))
+        return sums
+
+    tree = B.grow(data, slope, np.ones(500), np.ones(500, bool), allowed, 8, 1, add_up)
+    # Two derivatives of 8 bins per node and feature, and a row count per node; leaves need one feature.
+    assert sizes == [2 * 3 * 8 + 1, 2 * (2 * 8 + 1)]
+    assert tree.feature[0] in (1, 2)
+    left = data[:, tree.feature[0]] <= tree.bin[0]
+    assert np.allclose(tree.value[1:], [-slope[side].sum() / (side.sum() + B.PENALTY) for side in (left, ~left)])
+
+
 def test_spark_scores_as_the_trees_do(spark, tmp_path):
     rows = [(float(a), float(b), int(a + b > 9)) for a in range(10) for b in range(10)]
     train = spark.createDataFrame(rows, "a double, b double, churned int")
